@@ -31,22 +31,21 @@ def _col(c: Column | str) -> Column:
 def split_fields(col: Column | str, sep: str = "\t") -> Column:
     """Split text on a literal separator and drop trailing empty fields.
 
-    This is the JVM ``String.split`` rule: ``"a\\tb\\t"`` gives ``[a, b]``
-    while inner empty fields stay, and an empty input gives one empty field.
-    A null input gives null.
+    This is the JVM ``String.split`` rule: ``"a\\tb\\t"`` gives ``[a, b]``,
+    inner empty fields stay, a line of separators only gives no field and an
+    empty input gives one empty field.  A null input gives null.
     """
     import re
 
-    parts = F.split(_col(col), re.escape(sep), -1)
-    # Index of the last non-empty field (0 when all are empty).
-    last = F.aggregate(
+    c = _col(col)
+    parts = F.split(c, re.escape(sep), -1)
+    # Number of fields up to the last non-empty one.
+    keep = F.aggregate(
         F.transform(parts, lambda x, i: F.when(x != "", i + 1).otherwise(0)),
         F.lit(0),
         lambda acc, x: F.greatest(acc, x),
     )
-    return F.when(_col(col).isNull(), F.lit(None)).when(
-        last == 0, F.array(F.lit(""))
-    ).otherwise(F.slice(parts, 1, last))
+    return F.when(c == "", F.array(F.lit(""))).otherwise(F.slice(parts, 1, keep))
 
 
 def trim_control(col: Column | str) -> Column:
