@@ -16,6 +16,11 @@ from adpulse.functions.scalar import time_parts
 from adpulse.sources.feeds import CLICK_KEY, TOTALS_KEY
 
 
+def count_per(df: DataFrame, keys: list[str], out: str = "clicks") -> DataFrame:
+    """Rows per key."""
+    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
+
+
 def click_counts(clicks: DataFrame, batch_col: str | None = "batch_start") -> DataFrame:
     """Clicks per (batch, date, ip, user, ad, province, city).
 

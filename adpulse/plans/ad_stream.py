@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adpulse.plans.ad_reports import CLICKS_CTE as _CLICKS_CTE
 from adpulse.sources.feeds import click_events
 from adpulse.sources.tables import load_table
 from adpulse.streaming import ad_pipeline as pipe
@@ -48,3 +49,51 @@ def stream_top_ads(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-minute counts per ad of the clicks that passed the blacklist."""
     return replay(spark, base_dir).trend
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): the same tables from the landed feed.
+
+_STREAM_CTE = f"""WITH {_CLICKS_CTE},
+open_clicks AS (SELECT * FROM clicks WHERE user_id NOT IN (SELECT user_id FROM ad_blocklist)),
+counts AS (SELECT batch_start, click_date, ip, user_id, ad_id, province, city, count(*) AS clicks
+           FROM open_clicks GROUP BY ALL),
+valid AS (SELECT * FROM counts WHERE clicks <= 1),
+per_batch AS (SELECT user_id, click_date, ad_id, batch_start, sum(clicks) AS n FROM valid GROUP BY ALL),
+base AS (SELECT user_id, click_date, ad_id, sum(clicks) AS base FROM ad_click_ledger GROUP BY ALL),
+run AS (SELECT p.user_id, p.batch_start,
+               coalesce(b.base, 0) + sum(p.n) OVER (PARTITION BY p.user_id, p.click_date, p.ad_id
+                 ORDER BY p.batch_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total
+        FROM per_batch p LEFT JOIN base b USING (user_id, click_date, ad_id)),
+added AS (SELECT user_id, min(batch_start) AS added_batch FROM run WHERE total > 50 GROUP BY user_id),
+passing AS (SELECT o.* FROM open_clicks o LEFT JOIN added a USING (user_id)
+            WHERE a.added_batch IS NULL OR o.batch_start <= a.added_batch),
+counted AS (SELECT v.* FROM valid v LEFT JOIN added a USING (user_id)
+            WHERE a.added_batch IS NULL OR v.batch_start <= a.added_batch),
+stream_totals AS (SELECT click_date, ad_id, province, city, count(*) AS clicks FROM passing GROUP BY ALL)"""
+
+STREAM_BLACKLIST_SQL = f"{_STREAM_CTE}\nSELECT user_id, added_batch FROM added"
+
+STREAM_LEDGER_SQL = f"""{_STREAM_CTE}
+SELECT click_date, ip, user_id, ad_id, province, city, CAST(sum(clicks) AS BIGINT) AS clicks FROM (
+  SELECT click_date, ip, user_id, ad_id, province, city, clicks FROM ad_click_ledger
+  UNION ALL SELECT click_date, ip, user_id, ad_id, province, city, clicks FROM counted
+) GROUP BY ALL"""
+
+STREAM_CITY_TOTALS_SQL = f"""{_STREAM_CTE}
+SELECT click_date, ad_id, province, city, CAST(clicks AS BIGINT) AS clicks FROM stream_totals
+UNION ALL
+SELECT t.click_date, t.ad_id, t.province, t.city, t.clicks FROM ad_city_totals t
+WHERE NOT EXISTS (SELECT 1 FROM stream_totals s WHERE s.click_date = t.click_date AND s.ad_id = t.ad_id
+                  AND s.province = t.province AND s.city = t.city)"""
+
+STREAM_TOP_ADS_SQL = f"""{_STREAM_CTE},
+per_ad AS (SELECT click_date, province, ad_id, sum(clicks) AS clicks FROM stream_totals GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY click_date, province ORDER BY clicks DESC, ad_id) AS rank FROM per_ad)
+SELECT click_date, province, ad_id, CAST(clicks AS BIGINT) AS clicks, CAST(rank AS INTEGER) AS rank
+FROM ranked WHERE rank <= 5"""
+
+STREAM_TREND_SQL = f"""{_STREAM_CTE}
+SELECT click_date, CAST(hour(ts) AS INTEGER) AS hour, CAST(minute(ts) AS INTEGER) AS minute, ad_id,
+       CAST(count(*) AS BIGINT) AS clicks
+FROM passing GROUP BY ALL"""
