@@ -20,6 +20,19 @@ TOTALS_KEY = ["click_date", "ad_id", "province", "city"]
 BATCH_SECONDS = 10
 
 
+# Redelivered copies share their arrival time, so on a stream the
+# de-duplication state only needs to outlive a short arrival-time delay.
+STREAM_DEDUPE_DELAY = "1 minute"
+
+
+def drop_copies(df: DataFrame, key: str, time_col: str = "arrival_ts") -> DataFrame:
+    """One row per ``key``.  On a stream the state is bounded by a watermark
+    on ``time_col`` instead of growing with every key ever seen."""
+    if df.isStreaming:
+        return df.withWatermark(time_col, STREAM_DEDUPE_DELAY).dropDuplicatesWithinWatermark([key])
+    return df.dropDuplicates([key])
+
+
 def click_events(feed: DataFrame, keep: list[str] | None = None,
                  with_batch: bool = False, dedupe: bool = True) -> DataFrame:
     """Valid clicks of the ad-click feed, one per message id.
@@ -48,13 +61,17 @@ def click_events(feed: DataFrame, keep: list[str] | None = None,
     if with_batch:
         cols["batch_start"] = arrival_batch("arrival_ts", BATCH_SECONDS)
         cols["arrival_ts"] = F.col("arrival_ts")
+    if feed.isStreaming:
+        cols["arrival_ts"] = F.col("arrival_ts")
     names = keep or list(cols)
     if "msg_id" not in names:
         names = ["msg_id", *names]
+    if feed.isStreaming and "arrival_ts" not in names:
+        names = [*names, "arrival_ts"]
     out = clicks.select(*[cols[n].alias(n) for n in names])
     # Copies of one message are identical rows, so keeping one per msg_id
     # keeps exactly the delivered clicks.
-    return out.dropDuplicates(["msg_id"]) if dedupe else out
+    return drop_copies(out, "msg_id") if dedupe else out
 
 
 def ad_click_line(feed: DataFrame) -> Column:
@@ -162,4 +179,4 @@ def parse_user_log(lines: DataFrame, value_col: str = "value",
 
 def distinct_log_lines(log: DataFrame) -> DataFrame:
     """One row per log offset: redeliveries are identical copies."""
-    return log.dropDuplicates(["log_offset"])
+    return drop_copies(log, "log_offset")
