@@ -22,7 +22,8 @@ from adpulse.sinks.writers import preview
 
 BATCH = "10 seconds"
 # How long a logical batch stays open for stragglers before its counts are
-# final; landed feeds arrive in arrival order.
+# final when nothing else set a watermark; landed feeds arrive in arrival
+# order.
 BATCH_GRACE = "10 seconds"
 DENIED_NAMES = ["hadoop", "mahout"]
 VIEW_QUERY = "SELECT * FROM user_log WHERE action = 'view'"
@@ -74,9 +75,10 @@ def batch_token_counts(log_stream: DataFrame) -> DataFrame:
     tokens = lines.where(F.col("value").isNotNull()).select(
         "arrival_ts", F.explode(split_fields("value", "\t")).alias("token")
     )
+    # The de-duplication above already put a watermark on arrival_ts; the
+    # batch windows close on that same watermark.
     return (
-        tokens.withWatermark("arrival_ts", BATCH_GRACE)
-        .groupBy(batch_window().alias("b"), "token")
+        tokens.groupBy(batch_window().alias("b"), "token")
         .agg(F.count(F.lit(1)).alias("count"))
         .select(F.col("b.start").alias("batch_start"), "token", "count")
     )
@@ -96,8 +98,7 @@ def clicks_per_batch(feed_stream: DataFrame) -> DataFrame:
     """Distinct messages received per logical batch, valid or not."""
     msgs = drop_copies(feed_stream.select("msg_id", "arrival_ts"), "msg_id")
     return (
-        msgs.withWatermark("arrival_ts", BATCH_GRACE)
-        .groupBy(batch_window().alias("b"))
+        msgs.groupBy(batch_window().alias("b"))
         .agg(F.count(F.lit(1)).alias("records"))
         .select(F.col("b.start").alias("batch_start"), "records")
     )
