@@ -78,35 +78,37 @@ def _stage(df: DataFrame, url: str, staging: str, properties, column_types) -> N
     writer.jdbc(url, staging, mode="overwrite", properties=properties or {})
 
 
-def _on(keys: list[str]) -> str:
-    return " AND ".join(f"t.{k} = s.{k}" for k in keys)
-
-
 def merge_statements(table: str, staging: str, cols: list[str], keys: list[str], mode: str,
-                     value: str | None = None) -> list[str]:
+                     value: str | None = None, quote: str = '"') -> list[str]:
     """SQL that merges ``staging`` into ``table``.
 
     ``upsert`` overwrites matched rows, ``accumulate`` adds ``value`` to
     matched rows, ``replace_groups`` deletes every group (``keys``) present in
-    the staging table and inserts the staged rows.
+    the staging table and inserts the staged rows.  Column names are quoted
+    with ``quote`` because Spark's JDBC writer creates them quoted, keeping
+    their case.
     """
-    insert_cols = ", ".join(cols)
-    insert_vals = ", ".join(f"s.{c}" for c in cols)
+    def q(c: str) -> str:
+        return f"{quote}{c}{quote}"
+
+    insert_cols = ", ".join(q(c) for c in cols)
+    insert_vals = ", ".join(f"s.{q(c)}" for c in cols)
     if mode == "replace_groups":
-        match = " AND ".join(f"s.{k} = {table}.{k}" for k in keys)
+        match = " AND ".join(f"s.{q(k)} = {table}.{q(k)}" for k in keys)
         return [
             f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {match})",
             f"INSERT INTO {table} ({insert_cols}) SELECT {insert_cols} FROM {staging}",
         ]
     others = [c for c in cols if c not in keys]
     if mode == "upsert":
-        sets = ", ".join(f"{c} = s.{c}" for c in others)
+        sets = ", ".join(f"{q(c)} = s.{q(c)}" for c in others)
     elif mode == "accumulate":
-        sets = f"{value} = t.{value} + s.{value}"
+        sets = f"{q(value)} = t.{q(value)} + s.{q(value)}"
     else:
         raise ValueError(f"unknown merge mode {mode!r}")
+    on = " AND ".join(f"t.{q(k)} = s.{q(k)}" for k in keys)
     return [
-        f"MERGE INTO {table} t USING {staging} s ON {_on(keys)} "
+        f"MERGE INTO {table} t USING {staging} s ON {on} "
         f"WHEN MATCHED THEN UPDATE SET {sets} "
         f"WHEN NOT MATCHED THEN INSERT ({insert_cols}) VALUES ({insert_vals})"
     ]
@@ -114,11 +116,12 @@ def merge_statements(table: str, staging: str, cols: list[str], keys: list[str],
 
 def jdbc_merge(df: DataFrame, url: str, table: str, keys: list[str], mode: str, value: str | None = None,
                properties: dict[str, str] | None = None, column_types: str | None = None,
-               batch_log: str | None = None, query: str | None = None, batch_id: int | None = None) -> bool:
+               batch_log: str | None = None, query: str | None = None, batch_id: int | None = None,
+               quote: str = '"') -> bool:
     """Stage ``df`` and merge it into ``table`` in one transaction."""
     staging = f"{table}_STAGE"
     _stage(df, url, staging, properties, column_types)
-    statements = merge_statements(table, staging, df.columns, keys, mode, value)
+    statements = merge_statements(table, staging, df.columns, keys, mode, value, quote)
     return execute(df.sparkSession, url, statements, properties, batch_log, query, batch_id)
 
 
