@@ -78,16 +78,23 @@ def top_ads_excluding_heavy(spark: SparkSession, base_dir: str, n: int = TOP_N,
     """Top ``n`` ads per day and province after removing every click of the
     users who clicked one ad more than ``threshold`` times on one day.
 
-    One aggregate per (user, date, ad, province) feeds both the offender
-    test and the ranking, so the feed is scanned and de-duplicated once;
-    Spark reuses that exchange for both branches.
+    The feed is scanned and de-duplicated once.  Clicks are counted per
+    (user, date, ad, province), map-side combined, so a bot's clicks shrink
+    to a handful of rows.  Those rows are hash-partitioned by user, and two
+    windows on that one partitioning give each user's daily per-ad total and
+    their worst day; no join back to the clicks is needed.
     """
     clicks = click_events(_feed(spark, base_dir), keep=["click_date", "user_id", "ad_id", "province"])
     per_user = clicks.groupBy("user_id", "click_date", "ad_id", "province").agg(
         F.count(F.lit(1)).alias("clicks")
     )
-    heavy = ads.heavy_clickers(ads.daily_ad_counts(per_user, "clicks"), threshold)
-    kept = ads.exclude_listed(per_user, heavy, "user_id")
+    daily = F.sum("clicks").over(Window.partitionBy("user_id", "click_date", "ad_id"))
+    flagged = (
+        per_user.repartition("user_id")
+        .withColumn("daily", daily)
+        .withColumn("worst_day", F.max("daily").over(Window.partitionBy("user_id")))
+    )
+    kept = flagged.where(F.col("worst_day") <= threshold)
     return ads.top_ads_by_province(kept, n)
 
 

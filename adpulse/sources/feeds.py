@@ -26,11 +26,17 @@ STREAM_DEDUPE_DELAY = "1 minute"
 
 
 def drop_copies(df: DataFrame, key: str, time_col: str = "arrival_ts") -> DataFrame:
-    """One row per ``key``.  On a stream the state is bounded by a watermark
-    on ``time_col`` instead of growing with every key ever seen."""
+    """One row per ``key``, for feeds whose rows with equal ``key`` are copies.
+
+    On a table this is a hash ``distinct`` over the (projected) columns:
+    copies are identical, so it keeps exactly one row per key, and the
+    shuffle is on the whole row, which spreads a hot user or ad evenly.  On a
+    stream the state is bounded by a watermark on ``time_col`` instead of
+    growing with every key ever seen.
+    """
     if df.isStreaming:
         return df.withWatermark(time_col, STREAM_DEDUPE_DELAY).dropDuplicatesWithinWatermark([key])
-    return df.dropDuplicates([key])
+    return df.distinct()
 
 
 def click_events(feed: DataFrame, keep: list[str] | None = None,

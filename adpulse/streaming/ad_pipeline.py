@@ -37,6 +37,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from adpulse.functions.scalar import time_parts
 from adpulse.operators import adclicks as ads
 from adpulse.operators import merge
 from adpulse.sources.feeds import CLICK_KEY, TOTALS_KEY, click_events
@@ -99,17 +100,13 @@ def first_offending_batch(valid_counts: DataFrame, ledger: DataFrame,
     ``valid_counts`` are burst-filtered per-batch key counts of users not yet
     listed.  They are summed per (user, date, ad, batch); the stored ledger
     total of each touched (user, date, ad) is the starting point of a running
-    sum over the batches.
+    sum over the batches.  The window runs over per-batch aggregates of one
+    (user, date, ad), so its size is bounded by the number of batches.
     """
     per_batch = valid_counts.groupBy("user_id", "click_date", "ad_id", "batch_start").agg(
         F.sum("clicks").alias("n")
     )
-    touched = per_batch.select("user_id", "click_date", "ad_id").distinct()
-    base = (
-        ledger.join(touched, on=["user_id", "click_date", "ad_id"], how="left_semi")
-        .groupBy("user_id", "click_date", "ad_id")
-        .agg(F.sum("clicks").alias("base"))
-    )
+    base = ledger.groupBy("user_id", "click_date", "ad_id").agg(F.sum("clicks").alias("base"))
     running = F.sum("n").over(
         Window.partitionBy("user_id", "click_date", "ad_id")
         .orderBy("batch_start")
@@ -125,19 +122,39 @@ def first_offending_batch(valid_counts: DataFrame, ledger: DataFrame,
     )
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the cluster's checkpoint folder (lineage cut)."""
+    from adpulse.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def apply_batches(clicks: DataFrame, state: PipelineState, max_clicks: int = MAX_CLICKS,
-                  threshold: int = THRESHOLD, n: int = TOP_N) -> PipelineState:
+                  threshold: int = THRESHOLD, n: int = TOP_N,
+                  materialize=checkpointed) -> PipelineState:
     """Apply a run of logical batches of typed clicks to ``state``.
 
     ``clicks`` come from :func:`adpulse.sources.feeds.click_events` with
     ``batch_start``.  Returns the state after the last batch.
+
+    The clicks that pass the stored blacklist are counted once per
+    (batch, click key, minute) and that table is materialized with
+    ``materialize``; the burst rule, the offender search, the ledger, the
+    totals and the trend are all derived from it, so the feed is scanned and
+    de-duplicated once however many tables are built.
     """
     open_clicks = ads.exclude_listed(clicks, state.listed, "user_id")
-    counts = ads.click_counts(open_clicks, "batch_start")
+    minute_ms = F.col("click_ms") - F.pmod(F.col("click_ms"), F.lit(60_000))
+    grains = materialize(
+        open_clicks.groupBy("batch_start", *CLICK_KEY, minute_ms.alias("minute_ms"))
+        .agg(F.count(F.lit(1)).alias("clicks"))
+    )
+    counts = grains.groupBy("batch_start", *CLICK_KEY).agg(F.sum("clicks").alias("clicks"))
     valid = ads.drop_bursts(counts, max_clicks)
-    offenders = first_offending_batch(valid, state.ledger, threshold)
+    offenders = materialize(first_offending_batch(valid, state.ledger, threshold))
 
-    # A click counts when its user was not listed at the start of its batch.
+    # A row counts when its user was not listed at the start of its batch.
     def still_open(df: DataFrame) -> DataFrame:
         tagged = df.join(offenders, on="user_id", how="left")
         return tagged.where(
@@ -145,12 +162,16 @@ def apply_batches(clicks: DataFrame, state: PipelineState, max_clicks: int = MAX
         ).drop("added_batch")
 
     counted = still_open(valid)
-    passing = still_open(open_clicks)
+    passing = still_open(grains)
 
     ledger = merge.accumulate(state.ledger, counted.select(*CLICK_KEY, "clicks"), CLICK_KEY)
-    fresh_totals = ads.city_totals(passing)
+    fresh_totals = passing.groupBy(*TOTALS_KEY).agg(F.sum("clicks").alias("clicks"))
     totals = merge.accumulate(state.totals, fresh_totals, TOTALS_KEY)
-    trend = merge.accumulate(state.trend, ads.minute_trend(passing), ["click_date", "hour", "minute", "ad_id"])
+    day, hour, minute = time_parts("minute_ms")
+    fresh_trend = passing.groupBy(
+        day.alias("click_date"), hour.alias("hour"), minute.alias("minute"), "ad_id"
+    ).agg(F.sum("clicks").alias("clicks"))
+    trend = merge.accumulate(state.trend, fresh_trend, ["click_date", "hour", "minute", "ad_id"])
 
     touched = fresh_totals.select("click_date", "province").distinct()
     touched_totals = totals.join(touched, on=["click_date", "province"], how="left_semi")
@@ -194,8 +215,18 @@ def process_micro_batch(feed_batch: DataFrame, batch_id: int, store, fallback: P
         return False
     clicks = click_events(feed_batch, with_batch=True)
     state = load_state(store, fallback)
-    new_state = apply_batches(clicks, state, max_clicks, threshold, n)
-    return store.commit(batch_id, new_state.tables())
+    held: list[DataFrame] = []
+
+    def persist(df: DataFrame) -> DataFrame:
+        held.append(df.persist())
+        return held[-1]
+
+    try:
+        new_state = apply_batches(clicks, state, max_clicks, threshold, n, materialize=persist)
+        return store.commit(batch_id, new_state.tables())
+    finally:
+        for df in held:
+            df.unpersist()
 
 
 def start_ad_pipeline(feed_stream: DataFrame, store, fallback: PipelineState, checkpoint: str,
