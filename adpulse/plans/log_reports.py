@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.scalar import arrival_batch, greet, split_fields, trim_control
 from adpulse.operators import relational as rel
-from adpulse.sources.feeds import distinct_log_lines, parse_user_log as parse_lines
+from adpulse.sources.feeds import distinct_log_lines, flag_user_log_lines, line_counts
+from adpulse.sources.feeds import parse_user_log as parse_lines
 from adpulse.sources.tables import load_table
 
 # Names rejected by the name filter, compared after trimming, case-sensitive.
@@ -41,6 +42,13 @@ def user_log_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     return bad
 
 
+def user_log_line_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row: how many distinct log lines parse (``valid``) and how many go
+    to the quarantine (``invalid``)."""
+    lines = distinct_log_lines(_log(spark, base_dir).select("log_offset", "value"))
+    return line_counts(flag_user_log_lines(lines, "value"))
+
+
 def user_log_views(spark: SparkSession, base_dir: str, view_name: str = "user_log") -> DataFrame:
     """Parsed log rows registered as a table and filtered with SQL to exact
     'view' actions."""
@@ -122,6 +130,13 @@ p AS (
 SELECT log_offset, log_date, make_timestamp(ms * 1000) AS ts, user_id, page_id, channel, action
 FROM p WHERE n = 6 AND log_date IS NOT NULL AND ms IS NOT NULL AND user_id IS NOT NULL AND page_id IS NOT NULL"""
 
+USER_LOG_QUARANTINE_SQL = f"""SELECT log_offset, value AS raw FROM (SELECT DISTINCT log_offset, value FROM user_log_lines)
+WHERE log_offset NOT IN (SELECT log_offset FROM ({PARSE_USER_LOG_SQL}))"""
+
+USER_LOG_LINE_COUNTS_SQL = f"""SELECT
+  (SELECT CAST(count(*) AS BIGINT) FROM ({PARSE_USER_LOG_SQL})) AS valid,
+  (SELECT CAST(count(*) AS BIGINT) FROM ({USER_LOG_QUARANTINE_SQL})) AS invalid"""
+
 USER_LOG_VIEWS_SQL = f"SELECT * FROM ({PARSE_USER_LOG_SQL}) WHERE action = 'view'"
 
 BATCH_TOKEN_COUNTS_SQL = f"""WITH lines AS (

@@ -96,16 +96,13 @@ def _whole_number(field: Column, data_type: str) -> Column:
     return F.when(field.rlike(_WHOLE), field.try_cast(data_type))
 
 
-def parse_ad_clicks(lines: DataFrame, line_col: str = "line",
-                    carry: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Parse tab-separated ad-click lines.
+def flag_ad_click_lines(lines: DataFrame, line_col: str = "line",
+                        carry: list[str] | None = None) -> DataFrame:
+    """Parsed fields of tab-separated ad-click lines plus a ``valid`` flag.
 
     A valid line has exactly six fields once trailing empty fields are
     dropped: epoch ms, ip, user id, ad id, province and city; the numbers are
-    whole and fit their types and the texts are non-empty.  Returns
-    ``(clicks, quarantine)``: typed clicks with ``ts`` and ``click_date``, and
-    the invalid lines with their raw text.  ``carry`` columns (such as a
-    message id) are passed through to both.
+    whole and fit their types and the texts are non-empty.
     """
     carry = carry or []
     f = split_fields(line_col, "\t")
@@ -129,7 +126,19 @@ def parse_ad_clicks(lines: DataFrame, line_col: str = "line",
         & (F.col("province") != "")
         & (F.col("city") != "")
     )
-    flagged = parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
+    return parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
+
+
+def parse_ad_clicks(lines: DataFrame, line_col: str = "line",
+                    carry: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Parse tab-separated ad-click lines (see :func:`flag_ad_click_lines`).
+
+    Returns ``(clicks, quarantine)``: typed clicks with ``ts`` and
+    ``click_date``, and the invalid lines with their raw text.  ``carry``
+    columns (such as a message id) are passed through to both.
+    """
+    carry = carry or []
+    flagged = flag_ad_click_lines(lines, line_col, carry)
     clicks = flagged.where("valid").select(
         *carry,
         F.timestamp_millis("click_ms").alias("ts"),
@@ -140,18 +149,26 @@ def parse_ad_clicks(lines: DataFrame, line_col: str = "line",
     return clicks, quarantine
 
 
+def line_counts(flagged: DataFrame) -> DataFrame:
+    """One row with the number of ``valid`` and ``invalid`` flagged lines,
+    counted in one pass."""
+    return flagged.agg(
+        F.count_if(F.col("valid")).alias("valid"), F.count_if(~F.col("valid")).alias("invalid")
+    )
+
+
 USER_LOG_COLUMNS = ["log_offset", "log_date", "ts", "user_id", "page_id", "channel", "action"]
 
 
-def parse_user_log(lines: DataFrame, value_col: str = "value",
-                   carry: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Parse user-log lines ``date TAB ms TAB user TAB page TAB channel TAB action TAB``.
+def flag_user_log_lines(lines: DataFrame, value_col: str = "value",
+                        carry: list[str] | None = None) -> DataFrame:
+    """Parsed fields of user-log lines plus a ``valid`` flag.
 
-    Trailing empty fields are dropped, so a missing final tab is accepted.
-    A valid line has six fields, a ``yyyy-MM-dd`` date, whole numbers fitting
-    bigint for the time and user and fitting int for the page.  Channel and
-    action are kept as sent.  Returns ``(rows, quarantine)``; ``carry``
-    columns (such as the offset) go to both.  Works on streams too.
+    Lines look like ``date TAB ms TAB user TAB page TAB channel TAB action
+    TAB``.  Trailing empty fields are dropped, so a missing final tab is
+    accepted.  A valid line has six fields, a ``yyyy-MM-dd`` date, whole
+    numbers fitting bigint for the time and user and fitting int for the
+    page.  Null lines are invalid.
     """
     carry = carry or []
     f = split_fields(value_col, "\t")
@@ -174,7 +191,18 @@ def parse_user_log(lines: DataFrame, value_col: str = "value",
         & F.col("user_id").isNotNull()
         & F.col("page_id").isNotNull()
     )
-    flagged = parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
+    return parsed.withColumn("valid", F.coalesce(valid, F.lit(False)))
+
+
+def parse_user_log(lines: DataFrame, value_col: str = "value",
+                   carry: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Parse user-log lines into typed rows (see :func:`flag_user_log_lines`).
+
+    Channel and action are kept as sent.  Returns ``(rows, quarantine)``;
+    ``carry`` columns (such as the offset) go to both.  Works on streams too.
+    """
+    carry = carry or []
+    flagged = flag_user_log_lines(lines, value_col, carry)
     rows = flagged.where("valid").select(
         *carry, "log_date", F.timestamp_millis("ms").alias("ts"),
         "user_id", "page_id", "channel", "action",
