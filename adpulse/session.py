@@ -34,8 +34,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder of the cluster.
 
     The folder comes from ``spark.checkpoint.dir`` (or an earlier
-    ``setCheckpointDir``).  Only when neither is set, as in a local session,
-    a fresh local folder is created and registered.
+    ``setCheckpointDir``).  Only a local-mode session without one gets a
+    fresh local folder; on a cluster a missing setting is an error, because a
+    machine-local folder is not visible to other executors and does not
+    survive their loss.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -43,6 +45,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = tempfile.mkdtemp(prefix="adpulse-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
