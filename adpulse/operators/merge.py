@@ -10,6 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Spark 4 can plan a union of two children hash-partitioned on the same keys
+# as a partition-wise zip; when adaptive execution then coalesces the two
+# shuffles to different sizes the zip fails.  The merges below produce such
+# unions, so they turn the partition-aware union off for their session.
+_UNION_PARTITIONING = "spark.sql.unionOutputPartitioning"
+
+
+def union_all(first: DataFrame, *more: DataFrame) -> DataFrame:
+    """Union by column name, safe for co-partitioned inputs under AQE."""
+    first.sparkSession.conf.set(_UNION_PARTITIONING, "false")
+    out = first
+    for df in more:
+        out = out.unionByName(df)
+    return out
+
 
 def accumulate(stored: DataFrame, increments: DataFrame, keys: list[str],
                value: str = "clicks") -> DataFrame:
@@ -20,7 +35,7 @@ def accumulate(stored: DataFrame, increments: DataFrame, keys: list[str],
     map-side and a hot key never piles up on one side of a join.
     """
     cols = [*keys, value]
-    both = stored.select(*cols).unionByName(increments.select(*cols))
+    both = union_all(stored.select(*cols), increments.select(*cols))
     return both.groupBy(*keys).agg(F.sum(value).cast("long").alias(value))
 
 
@@ -29,7 +44,7 @@ def upsert(stored: DataFrame, fresh: DataFrame, keys: list[str]) -> DataFrame:
     are inserted; other stored rows stay."""
     cols = stored.columns
     kept = stored.join(fresh.select(*keys), on=keys, how="left_anti")
-    return kept.select(*cols).unionByName(fresh.select(*cols))
+    return union_all(kept.select(*cols), fresh.select(*cols))
 
 
 def replace_groups(stored: DataFrame, fresh: DataFrame, group_keys: list[str]) -> DataFrame:
@@ -38,7 +53,7 @@ def replace_groups(stored: DataFrame, fresh: DataFrame, group_keys: list[str]) -
     cols = stored.columns
     groups = fresh.select(*group_keys).distinct()
     kept = stored.join(groups, on=group_keys, how="left_anti")
-    return kept.select(*cols).unionByName(fresh.select(*cols))
+    return union_all(kept.select(*cols), fresh.select(*cols))
 
 
 def append_new(stored: DataFrame, candidates: DataFrame, key: str) -> DataFrame:

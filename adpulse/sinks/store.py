@@ -9,7 +9,12 @@ again after a failure.  The store gives it that:
   that record exists, none of the new versions is visible, so the tables of a
   batch change together or not at all.
 * ``is_committed(batch_id)`` lets the job skip a batch it already applied.
-* ``read(name)`` returns the version named by the latest commit.
+* ``read(name)`` returns the contents named by the latest commits.
+
+A table may be *partitioned* by a column (such as the click date).  Then a
+commit carries only the partitions the batch changed, in full, and earlier
+versions of the other partitions stay in place, so the write cost of a batch
+follows the dates it touched instead of the size of the table.
 
 All reads and writes go through Spark, so the root can be any Hadoop-
 compatible shared path (HDFS, object stores) visible to every executor.
@@ -17,10 +22,34 @@ compatible shared path (HDFS, object stores) visible to every executor.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _COMMITS = "_commits"
+_LOG_SCHEMA = (
+    "query string, batch_id long, table string, path string, part_col string, "
+    "part_value string, schema string"
+)
+
+
+def _partition_values(spark: SparkSession, path: str, col: str) -> list[str]:
+    """Partition values present in a freshly written folder, from its file
+    listing (no data is read)."""
+    try:
+        files = spark.read.parquet(path).inputFiles()
+    except Exception as err:  # a batch that touched no partition wrote no file
+        if "UNABLE_TO_INFER_SCHEMA" in str(err) or "PATH_NOT_FOUND" in str(err):
+            return []
+        raise
+    values = set()
+    for path in files:
+        for piece in path.split("/"):
+            if piece.startswith(f"{col}="):
+                values.add(piece[len(col) + 1:])
+    return sorted(values)
 
 
 class TableStore:
@@ -33,48 +62,82 @@ class TableStore:
 
     def _commit_log(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(f"{self.root}/{_COMMITS}").where(
-                F.col("query") == self.query
-            )
+            log = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/{_COMMITS}")
         except Exception as err:  # the log does not exist before the first commit
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return None
             raise
-
-    def _latest(self) -> dict[str, str]:
-        log = self._commit_log()
-        if log is None:
-            return {}
-        # The log has one row per (batch, table): a few rows per micro-batch.
-        latest = log.groupBy("table").agg(F.max_by("path", "batch_id").alias("path"))
-        return {r["table"]: r["path"] for r in latest.collect()}
+        return log.where(F.col("query") == self.query)
 
     def last_batch(self) -> int | None:
         log = self._commit_log()
-        if log is None:
-            return None
-        return log.agg(F.max("batch_id")).first()[0]
+        return None if log is None else log.agg(F.max("batch_id")).first()[0]
 
     def is_committed(self, batch_id: int) -> bool:
         log = self._commit_log()
         return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
 
     def read(self, name: str) -> DataFrame | None:
-        path = self._latest().get(name)
-        return self.spark.read.parquet(path) if path else None
+        """The current contents of table ``name`` (None before its first commit)."""
+        log = self._commit_log()
+        if log is None:
+            return None
+        # The log holds a few rows per batch and partition: small metadata.
+        rows = log.where(F.col("table") == name).collect()
+        if not rows:
+            return None
+        last = max(rows, key=lambda r: r["batch_id"])
+        schema = T.StructType.fromJson(json.loads(last["schema"]))
+        if last["part_col"] is None:
+            return self.spark.read.schema(schema).parquet(last["path"])
+        col = last["part_col"]
+        latest: dict[str, tuple[int, str]] = {}
+        for r in rows:
+            value = r["part_value"]
+            if value is not None and r["batch_id"] >= latest.get(value, (-1, ""))[0]:
+                latest[value] = (r["batch_id"], r["path"])
+        by_folder: dict[str, list[str]] = {}
+        for value, (_, path) in latest.items():
+            by_folder.setdefault(path, []).append(f"{path}/{col}={value}")
+        # One read per version folder, restricted to the partitions it still owns.
+        parts = [
+            self.spark.read.schema(schema).option("basePath", folder).parquet(*sorted(paths))
+            for folder, paths in sorted(by_folder.items())
+        ]
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        out = parts[0]
+        for part in parts[1:]:
+            out = out.unionByName(part)
+        return out.select(*schema.fieldNames())
 
-    def commit(self, batch_id: int, tables: dict[str, DataFrame]) -> bool:
+    def commit(self, batch_id: int, tables: dict[str, DataFrame],
+               partition_by: dict[str, str] | None = None) -> bool:
         """Write ``tables`` as the state after ``batch_id``; False if the batch
-        was committed before (nothing is written then)."""
+        was committed before (nothing is written then).
+
+        For a table named in ``partition_by``, the DataFrame holds the full
+        new contents of the partitions it touches; other partitions keep
+        their earlier versions.
+        """
         if self.is_committed(batch_id):
             return False
+        partition_by = partition_by or {}
         records = []
         for name, df in tables.items():
             path = f"{self.root}/{name}/batch={batch_id}"
+            schema = df.schema.json()
+            col = partition_by.get(name)
             # Overwrite: a retry of a batch that failed before its commit
             # replaces the partial files of the earlier attempt.
-            df.write.mode("overwrite").parquet(path)
-            records.append((self.query, int(batch_id), name, path))
-        log = self.spark.createDataFrame(records, "query string, batch_id long, table string, path string")
+            if col is None:
+                df.write.mode("overwrite").parquet(path)
+                records.append((self.query, int(batch_id), name, path, None, None, schema))
+                continue
+            df.write.mode("overwrite").partitionBy(col).parquet(path)
+            values = _partition_values(self.spark, path, col)
+            records.append((self.query, int(batch_id), name, path, col, None, schema))
+            records += [(self.query, int(batch_id), name, path, col, v, schema) for v in values]
+        log = self.spark.createDataFrame(records, _LOG_SCHEMA)
         log.coalesce(1).write.mode("append").parquet(f"{self.root}/{_COMMITS}")
         return True

@@ -68,6 +68,8 @@ class PipelineState:
     totals: DataFrame
     ranking: DataFrame
     trend: DataFrame
+    # Click dates the last applied batches could change (None for a loaded state).
+    dates: DataFrame | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -178,9 +180,10 @@ def apply_batches(clicks: DataFrame, state: PipelineState, max_clicks: int = MAX
     fresh_ranking = ads.top_ads_by_province(touched_totals, n)
     ranking = merge.replace_groups(state.ranking, fresh_ranking, ["click_date", "province"])
 
-    added = state.added.unionByName(offenders.select("user_id", "added_batch"))
-    listed = state.listed.unionByName(offenders.select("user_id"))
-    return PipelineState(listed, added, ledger, totals, ranking, trend)
+    added = merge.union_all(state.added, offenders.select("user_id", "added_batch"))
+    listed = merge.union_all(state.listed, offenders.select("user_id"))
+    dates = grains.select("click_date").distinct()
+    return PipelineState(listed, added, ledger, totals, ranking, trend, dates)
 
 
 def stored_totals_view(stored: DataFrame, stream_totals: DataFrame) -> DataFrame:
@@ -192,6 +195,8 @@ def stored_totals_view(stored: DataFrame, stream_totals: DataFrame) -> DataFrame
 # Live stream.
 
 STATE_TABLES = ["listed", "added", "ledger", "totals", "ranking", "trend"]
+# Tables stored by click date: a batch rewrites only the dates it touched.
+DATED_TABLES = {"ledger": "click_date", "totals": "click_date", "ranking": "click_date", "trend": "click_date"}
 
 
 def load_state(store, fallback: PipelineState) -> PipelineState:
@@ -214,7 +219,8 @@ def process_micro_batch(feed_batch: DataFrame, batch_id: int, store, fallback: P
     if store.is_committed(batch_id):
         return False
     clicks = click_events(feed_batch, with_batch=True)
-    state = load_state(store, fallback)
+    first = store.last_batch() is None
+    state = fallback if first else load_state(store, fallback)
     held: list[DataFrame] = []
 
     def persist(df: DataFrame) -> DataFrame:
@@ -223,7 +229,14 @@ def process_micro_batch(feed_batch: DataFrame, batch_id: int, store, fallback: P
 
     try:
         new_state = apply_batches(clicks, state, max_clicks, threshold, n, materialize=persist)
-        return store.commit(batch_id, new_state.tables())
+        tables = new_state.tables()
+        if not first:
+            # Only the dates this batch touched change; the semi-join on the
+            # partition column lets Spark prune the stored dates it reads.
+            dates = persist(new_state.dates)
+            for name in DATED_TABLES:
+                tables[name] = tables[name].join(dates, on="click_date", how="left_semi")
+        return store.commit(batch_id, tables, partition_by=DATED_TABLES)
     finally:
         for df in held:
             df.unpersist()

@@ -114,3 +114,18 @@ def test_jdbc_failure_rolls_back(spark, derby):
     with pytest.raises(Exception):
         jdbc.execute(spark, derby, ["DELETE FROM T", "INSERT INTO NO_SUCH_TABLE VALUES (1)"])
     assert len(read_jdbc(spark, derby, "T").collect()) == 1
+
+
+def test_store_partitioned_commits_touch_only_their_dates(spark, workdir):
+    import datetime as dt
+
+    store = TableStore(spark, f"{workdir}/store", "dated")
+    d1, d2, d3 = dt.date(2026, 3, 1), dt.date(2026, 3, 2), dt.date(2026, 3, 3)
+    schema = "click_date date, k string, clicks long"
+    part = {"ledger": "click_date"}
+    store.commit(0, {"ledger": spark.createDataFrame([(d1, "x", 1), (d2, "y", 2)], schema)}, part)
+    store.commit(1, {"ledger": spark.createDataFrame([(d2, "y", 5), (d3, "z", 1)], schema)}, part)
+    store.commit(2, {"ledger": spark.createDataFrame([], schema)}, part)
+    got = store.read("ledger")
+    assert got.schema.simpleString() == "struct<click_date:date,k:string,clicks:bigint>"
+    assert _rows(got) == [(d1, "x", 1), (d2, "y", 5), (d3, "z", 1)]
