@@ -23,6 +23,7 @@ compatible shared path (HDFS, object stores) visible to every executor.
 from __future__ import annotations
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,37 +54,45 @@ def _partition_values(spark: SparkSession, path: str, col: str) -> list[str]:
 
 
 class TableStore:
-    """Versioned Parquet tables under ``root``."""
+    """Versioned Parquet tables under ``root``.
+
+    One store (root and query name) has one writer: the streaming query that
+    owns it.  The writer keeps the small commit log in driver memory after
+    reading it once, so a micro-batch costs no extra Spark jobs for
+    bookkeeping.
+    """
 
     def __init__(self, spark: SparkSession, root: str, query: str = "default"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.query = query
-
-    def _commit_log(self) -> DataFrame | None:
-        try:
-            log = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/{_COMMITS}")
-        except Exception as err:  # the log does not exist before the first commit
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return None
-            raise
-        return log.where(F.col("query") == self.query)
+        self._log: list | None = None
+
+    def _log_rows(self) -> list:
+        if self._log is None:
+            try:
+                log = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/{_COMMITS}")
+                self._log = [r.asDict() for r in log.where(F.col("query") == self.query).collect()]
+            except Exception as err:  # the log does not exist before the first commit
+                if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+                    raise
+                self._log = []
+        return self._log
+
+    def refresh(self) -> None:
+        """Forget the cached commit log (to see commits of another process)."""
+        self._log = None
 
     def last_batch(self) -> int | None:
-        log = self._commit_log()
-        return None if log is None else log.agg(F.max("batch_id")).first()[0]
+        rows = self._log_rows()
+        return max((r["batch_id"] for r in rows), default=None)
 
     def is_committed(self, batch_id: int) -> bool:
-        log = self._commit_log()
-        return log is not None and log.where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        return any(r["batch_id"] == batch_id for r in self._log_rows())
 
     def read(self, name: str) -> DataFrame | None:
         """The current contents of table ``name`` (None before its first commit)."""
-        log = self._commit_log()
-        if log is None:
-            return None
-        # The log holds a few rows per batch and partition: small metadata.
-        rows = log.where(F.col("table") == name).collect()
+        rows = [r for r in self._log_rows() if r["table"] == name]
         if not rows:
             return None
         last = max(rows, key=lambda r: r["batch_id"])
@@ -112,19 +121,25 @@ class TableStore:
         return out.select(*schema.fieldNames())
 
     def commit(self, batch_id: int, tables: dict[str, DataFrame],
-               partition_by: dict[str, str] | None = None) -> bool:
+               partition_by: dict[str, str] | None = None,
+               partition_values: dict[str, list[str]] | None = None) -> bool:
         """Write ``tables`` as the state after ``batch_id``; False if the batch
         was committed before (nothing is written then).
 
         For a table named in ``partition_by``, the DataFrame holds the full
         new contents of the partitions it touches; other partitions keep
-        their earlier versions.
+        their earlier versions.  ``partition_values`` may list exactly the
+        partitions written (as folder text); otherwise they are taken from
+        the written files.
+        The tables are written concurrently, then one commit record makes
+        them visible together.
         """
         if self.is_committed(batch_id):
             return False
         partition_by = partition_by or {}
-        records = []
-        for name, df in tables.items():
+        partition_values = partition_values or {}
+
+        def write(name: str, df: DataFrame) -> list:
             path = f"{self.root}/{name}/batch={batch_id}"
             schema = df.schema.json()
             col = partition_by.get(name)
@@ -132,12 +147,19 @@ class TableStore:
             # replaces the partial files of the earlier attempt.
             if col is None:
                 df.write.mode("overwrite").parquet(path)
-                records.append((self.query, int(batch_id), name, path, None, None, schema))
-                continue
+                return [(self.query, int(batch_id), name, path, None, None, schema)]
             df.write.mode("overwrite").partitionBy(col).parquet(path)
-            values = _partition_values(self.spark, path, col)
-            records.append((self.query, int(batch_id), name, path, col, None, schema))
-            records += [(self.query, int(batch_id), name, path, col, v, schema) for v in values]
+            values = partition_values.get(name)
+            if values is None:
+                values = _partition_values(self.spark, path, col)
+            head = [(self.query, int(batch_id), name, path, col, None, schema)]
+            return head + [(self.query, int(batch_id), name, path, col, str(v), schema) for v in values]
+
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            written = list(pool.map(lambda item: write(*item), tables.items()))
+        records = [rec for recs in written for rec in recs]
         log = self.spark.createDataFrame(records, _LOG_SCHEMA)
         log.coalesce(1).write.mode("append").parquet(f"{self.root}/{_COMMITS}")
+        fields = _LOG_SCHEMA.replace(",", "").split()[0::2]
+        self._log_rows().extend(dict(zip(fields, rec)) for rec in records)
         return True

@@ -225,6 +225,7 @@ def process_micro_batch(feed_batch: DataFrame, batch_id: int, store, fallback: P
 
     def persist(df: DataFrame) -> DataFrame:
         held.append(df.persist())
+        held[-1].count()  # materialize once, before the tables read it concurrently
         return held[-1]
 
     try:
