@@ -46,30 +46,38 @@ def click_trend_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     return ads.sliding_trend_from_minutes(minute_counts(clicks), 30, 5)
 
 
-def batch_watermarks(clicks: DataFrame, delay_ms: int = WATERMARK_MS) -> DataFrame:
+def batch_watermarks(clicks: DataFrame, delay_ms: int = WATERMARK_MS,
+                     prior_max_ms: int | None = None) -> DataFrame:
     """The event-time watermark in force while each logical batch runs.
 
     For batch ``b`` it is the largest click time seen in the batches before
-    ``b``, minus ``delay_ms``; null for the first batch.  The window runs over
-    one row per arrival interval (a week of 10-second batches is 60,480
+    ``b`` (and ``prior_max_ms``, the largest seen before these batches),
+    minus ``delay_ms``; null while nothing has been seen.  The window runs
+    over one row per arrival interval (a week of 10-second batches is 60,480
     rows), not over clicks.
     """
     per_batch = clicks.groupBy("batch_start").agg(F.max("click_ms").alias("max_ms"))
     before = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
-    return per_batch.select(
-        "batch_start", (F.max("max_ms").over(before) - delay_ms).alias("watermark_ms")
-    )
+    seen = F.greatest(F.max("max_ms").over(before), F.lit(prior_max_ms).cast("long"))
+    return per_batch.select("batch_start", (seen - delay_ms).alias("watermark_ms"))
+
+
+def sane_clicks(clicks: DataFrame) -> DataFrame:
+    """Clicks not stamped after their own arrival (clock errors are ignored)."""
+    return clicks.where(F.col("ts") <= F.col("arrival_ts"))
 
 
-def watermarked_minutes(clicks: DataFrame, delay_ms: int = WATERMARK_MS) -> DataFrame:
-    """Per-minute clicks per ad as a watermarked stream would keep them.
+def watermarked_minutes(clicks: DataFrame, delay_ms: int = WATERMARK_MS,
+                        prior_max_ms: int | None = None) -> DataFrame:
+    """Per-minute clicks per ad as a watermarked stream keeps them.
 
-    A click whose minute closed before the watermark in force for its batch
-    is late and dropped; clicks time-stamped after their own arrival (clock
-    errors) are ignored.
+    A click whose minute closed at or before the watermark in force for its
+    batch is late and dropped; clicks stamped after their own arrival are
+    ignored.  ``prior_max_ms`` carries the watermark over from earlier
+    batches, so a stream can apply this to each micro-batch in turn.
     """
-    sane = clicks.where(F.col("ts") <= F.col("arrival_ts"))
-    marks = batch_watermarks(sane, delay_ms)
+    sane = sane_clicks(clicks)
+    marks = batch_watermarks(sane, delay_ms, prior_max_ms)
     minute_ms = F.col("click_ms") - F.pmod(F.col("click_ms"), F.lit(60_000))
     kept = sane.join(marks, on="batch_start", how="inner").where(
         F.col("watermark_ms").isNull() | (minute_ms + 60_000 > F.col("watermark_ms"))

@@ -124,11 +124,22 @@ def click_trend(feed_stream: DataFrame, length: str = "30 minutes", slide: str =
 
 
 def watermarked_minute_trend(feed_stream: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Per-minute clicks per ad with a watermark on click time: clicks for a
-    minute that closed before the watermark are dropped.  Clicks stamped after
-    their own arrival are ignored."""
-    clicks = click_events(feed_stream, keep=["ts", "ad_id", "arrival_ts"])
+    """Per-minute clicks per ad with Spark's native watermark on click time.
+
+    State of closed minutes is dropped.  Spark filters late rows against the
+    watermark of the batch before the previous one, so a late click can
+    still be counted one batch after its minute closed; use
+    :func:`start_watermarked_trend` for the exact rule.  Clicks stamped after
+    their own arrival are ignored.
+    """
+    clicks = click_events(feed_stream, keep=["ts", "ad_id", "arrival_ts"], dedupe=False)
+    # Copies share their click time, so they are dropped within the same
+    # click-time watermark that closes the minutes.
     sane = clicks.where(F.col("ts") <= F.col("arrival_ts")).withWatermark("ts", delay)
+    if sane.isStreaming:
+        sane = sane.dropDuplicatesWithinWatermark(["msg_id"])
+    else:
+        sane = sane.dropDuplicates(["msg_id"])
     return (
         sane.groupBy(F.window("ts", "1 minute").alias("w"), "ad_id")
         .agg(F.count(F.lit(1)).alias("clicks"))
@@ -136,6 +147,54 @@ def watermarked_minute_trend(feed_stream: DataFrame, delay: str = "10 minutes")
     )
 
 
+WATERMARK_SCHEMA = "max_ms long"
+MINUTE_KEY = ["window_start", "window_end", "ad_id"]
+
+
+def apply_watermarked_batch(feed_batch: DataFrame, batch_id: int, store, delay_ms: int = 10 * 60_000) -> bool:
+    """Add one micro-batch to the stored per-minute trend under the exact
+    watermark rule, exactly once.
+
+    The largest sane click time seen so far is stored with the counts, so
+    the watermark survives restarts and advances per logical batch inside
+    the micro-batch.
+    """
+    from adpulse.operators import merge
+    from adpulse.plans.click_streams import sane_clicks, watermarked_minutes
+
+    if store.is_committed(batch_id):
+        return False
+    spark = feed_batch.sparkSession
+    clicks = click_events(feed_batch, keep=["click_ms", "ts", "ad_id", "batch_start", "arrival_ts"],
+                          with_batch=True).persist()
+    try:
+        stored_mark = store.read("watermark")
+        prior = stored_mark.first()["max_ms"] if stored_mark is not None else None
+        fresh = watermarked_minutes(clicks, delay_ms, prior)
+        trend = store.read("trend")
+        if trend is not None:
+            fresh = merge.accumulate(trend, fresh, MINUTE_KEY)
+        seen = sane_clicks(clicks).agg(F.max("click_ms")).first()[0]
+        marks = [m for m in (prior, seen) if m is not None]
+        mark = spark.createDataFrame([(max(marks) if marks else None,)], WATERMARK_SCHEMA)
+        return store.commit(batch_id, {"trend": fresh, "watermark": mark})
+    finally:
+        clicks.unpersist()
+
+
+def start_watermarked_trend(feed_stream: DataFrame, store, checkpoint: str, delay_ms: int = 10 * 60_000,
+                            available_now: bool = False):
+    """Checkpointed per-minute trend with the exact watermark rule: a click of
+    logical batch ``b`` counts unless its minute ended at or before the
+    largest click time of the earlier batches minus ``delay_ms``."""
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        apply_watermarked_batch(batch, batch_id, store, delay_ms)
+
+    writer = feed_stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=BATCH)
+    return writer.start()
+
+
 def denylist_filter(name_stream: DataFrame, denied: list[str] | None = None) -> DataFrame:
     """Trimmed names without the denied ones.  The number of rejected lines
     of each batch is reported as the observed metric ``denied``."""

@@ -106,3 +106,69 @@ def test_view_stream_sql_per_batch(spark, sf0001, workdir):
     q.awaitTermination()
     got = spark.read.parquet(f"{workdir}/views").drop("batch_id")
     assert rows_of_spark(got) == rows_of_spark(log_reports.user_log_views(spark, sf0001))
+
+
+def test_watermarked_trend_stream_drops_late_minutes(spark, workdir):
+    """Five logical batches, one file each: late clicks for closed minutes
+    are dropped exactly as the landed-table replay states."""
+    import os
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    t0 = dt.datetime(2026, 3, 2, 12, 0, 0, tzinfo=dt.timezone.utc)
+    def ms(d):
+        return int(d.timestamp() * 1000)
+
+    # Made-up clicks: (batch, click time); arrival is the batch start.
+    plan = [
+        (0, t0 + dt.timedelta(minutes=0, seconds=5)),
+        (0, t0 + dt.timedelta(minutes=30)),          # moves the watermark to 12:20
+        (1, t0 + dt.timedelta(minutes=5)),           # minute 12:05 closed: late
+        (1, t0 + dt.timedelta(minutes=25)),          # still open
+        (2, t0 + dt.timedelta(minutes=19, seconds=59)),  # window ends 12:20: late
+        (2, t0 + dt.timedelta(minutes=20)),          # kept
+        (3, t0 + dt.timedelta(hours=2)),             # clock ahead of arrival: ignored
+        (4, t0 + dt.timedelta(minutes=21)),          # kept (watermark still 12:20)
+    ]
+    landing = f"{workdir}/landing"
+    os.makedirs(landing)
+    for b in range(5):
+        rows = [r for r in enumerate(plan) if r[1][0] == b]
+        arrival = t0 + dt.timedelta(minutes=40, seconds=10 * b)
+        table = pa.table({
+            "msg_id": pa.array([k for k, _ in rows], pa.int64()),
+            "arrival_ts": pa.array([arrival] * len(rows), pa.timestamp("us", tz="UTC")),
+            "click_ms": pa.array([ms(t) for _, (_, t) in rows], pa.int64()),
+            "ip": pa.array(["10.0.0.1"] * len(rows)),
+            "user_id": pa.array([1] * len(rows), pa.int64()),
+            "ad_id": pa.array([7] * len(rows), pa.int32()),
+            "province": pa.array(["P"] * len(rows)),
+            "city": pa.array(["C"] * len(rows)),
+        })
+        path = f"{landing}/part-{b}.parquet"
+        pq.write_table(table, path)
+        os.utime(path, (1_000_000 + b, 1_000_000 + b))
+    feed = spark.read.parquet(landing)
+    from adpulse.sources.feeds import click_events
+
+    expected = rows_of_spark(click_streams.watermarked_minutes(
+        click_events(feed, keep=["click_ms", "ts", "ad_id", "batch_start", "arrival_ts"], with_batch=True)))
+    minutes = sorted(r[0][11:16] for r in expected)
+    assert minutes == ["12:00", "12:20", "12:21", "12:25", "12:30"]
+
+    from adpulse.sinks.store import TableStore
+
+    store = TableStore(spark, f"{workdir}/store", "trend")
+
+    def run(max_files):
+        stream = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", max_files).parquet(landing)
+        jobs.start_watermarked_trend(stream, store, f"{workdir}/ckpt", available_now=True).awaitTermination()
+
+    run(1)
+    assert rows_of_spark(store.read("trend")) == expected
+    # The same files in two micro-batches give the same minutes.
+    store2 = TableStore(spark, f"{workdir}/store2", "trend")
+    stream = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 3).parquet(landing)
+    jobs.start_watermarked_trend(stream, store2, f"{workdir}/ckpt2", available_now=True).awaitTermination()
+    assert rows_of_spark(store2.read("trend")) == expected
