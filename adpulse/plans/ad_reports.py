@@ -167,7 +167,7 @@ def parity_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names).
+# The same results stated as SQL, for DuckDB with the tables registered as views.
 
 CLICKS_CTE = """
 clicks AS (

@@ -86,7 +86,7 @@ def blacklist_append(spark: SparkSession, base_dir: str, store: TableStore | Non
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# The same results stated as SQL, for DuckDB over the same tables.
 
 LEDGER_ACCUMULATE_MERGE_SQL = f"""WITH {_CLICKS_CTE}
 SELECT click_date, ip, user_id, ad_id, province, city, CAST(sum(clicks) AS BIGINT) AS clicks FROM (

@@ -52,7 +52,7 @@ def stream_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): the same tables from the landed feed.
+# The same tables stated as SQL over the landed feed, for DuckDB.
 
 _STREAM_CTE = f"""WITH {_CLICKS_CTE},
 open_clicks AS (SELECT * FROM clicks WHERE user_id NOT IN (SELECT user_id FROM ad_blocklist)),

@@ -108,7 +108,7 @@ def ad_clicks_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# The same results stated as SQL, for DuckDB over the same tables.
 
 RUNNING_CLICK_TOTALS_SQL = f"""WITH {CLICKS_CTE}
 SELECT click_date, ad_id, province, city, CAST(count(*) AS BIGINT) AS clicks FROM clicks GROUP BY ALL"""

@@ -75,7 +75,7 @@ def kmeans_assign(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# The same results stated as SQL, for DuckDB over the same tables.
 
 _CLEAN_FRIENDS = """cleaned AS (
   SELECT DISTINCT owner, f AS friend FROM (SELECT owner, unnest(friends) AS f FROM friend_lists)

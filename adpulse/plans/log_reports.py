@@ -107,7 +107,7 @@ def zip_by_position(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# The same results stated as SQL, for DuckDB over the same tables.
 
 # Field list of a line under the JVM split rule: trailing empty fields
 # dropped, an empty line is one empty field, a line of tabs has none.

@@ -110,7 +110,7 @@ def typed_sum(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# The same results stated as SQL, for DuckDB over the same tables.
 
 _T = "regexp_replace({c}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g')"
 _CLEAN = (
