@@ -155,9 +155,12 @@ def with_positions(df: DataFrame, order_by: list[str], out: str = "position",
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count the range shuffle uses the cluster's
+    # spark.sql.shuffle.partitions and adaptive execution merges small
+    # neighbouring ranges, which keeps their order.
+    ranged = df.repartitionByRange(partitions, *order_by) if partitions else df.repartitionByRange(*order_by)
     numbered = (
-        df.repartitionByRange(n, *order_by)
+        ranged
         .sortWithinPartitions(*order_by)
         .withColumn("_row_id", F.monotonically_increasing_id())
         .checkpoint(eager=True)

@@ -45,8 +45,12 @@ def _first_points_as_centers(points: DataFrame, k: int = K) -> list[list[float]]
 
 
 def _fitted_centers(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[list[float]]]:
-    points = _points(spark, base_dir).cache()
-    model = km.kmeans_fit(points, K, MAX_ITER, SEED)
+    points = _points(spark, base_dir)
+    cached = points.persist()
+    try:
+        model = km.kmeans_fit(cached, K, MAX_ITER, SEED)
+    finally:
+        cached.unpersist()
     return points, km.model_centers(model)
 
 
