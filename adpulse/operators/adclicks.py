@@ -192,16 +192,19 @@ def sliding_trend_from_minutes(minutes: DataFrame, length_minutes: int = 30,
 
 
 def approx_distinct_users(clicks: DataFrame, keys: list[str] | None = None,
-                          rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct users per key (default date and ad).
-
-    ``rsd`` is the relative standard deviation of the sketch; 0.01 keeps
-    estimates within a few percent while each task still holds only one
-    fixed-size sketch per key.
+                          lg_config_k: int = 14) -> DataFrame:
+    """Estimated distinct users per key (default date and ad) from
+    HyperLogLog sketches.
+
+    Each task keeps one mergeable sketch of at most ``2**lg_config_k``
+    registers per key, whatever the click volume.  Small groups stay in the
+    sketch's exact list mode, so they are counted exactly; with
+    ``lg_config_k=14`` large groups have a relative standard error of about
+    0.8%.  Works in streaming aggregations too.
     """
     keys = keys or ["click_date", "ad_id"]
     return clicks.groupBy(*keys).agg(
-        F.approx_count_distinct("user_id", rsd).cast("long").alias("users")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).cast("long").alias("users")
     )
 
 

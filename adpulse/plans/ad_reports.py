@@ -105,7 +105,7 @@ def province_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_distinct_users_per_ad(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Estimated distinct users per (date, ad) from HyperLogLog++ sketches."""
+    """Estimated distinct users per (date, ad) from HyperLogLog sketches."""
     clicks = click_events(_feed(spark, base_dir), keep=["click_date", "ad_id", "user_id"], dedupe=False)
     # Distinct counting is insensitive to redelivered copies, so no
     # de-duplicating shuffle is needed here.

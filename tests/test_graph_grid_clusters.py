@@ -114,7 +114,7 @@ def test_kmeans_assign_and_cost_brute_force(spark, odd_dir):
     assert math.isclose(km.kmeans_cost(points, centers).first()[0], cost, rel_tol=1e-9)
 
 
-@pytest.mark.parametrize("which", ["sf0.01", "sf0.1"])
+@pytest.mark.parametrize("which", ["sf0.001", "odd", "sf0.01", "sf0.1"])
 def test_approx_distinct_users_error_bounds(spark, data_dir, which):
     base = f"{data_dir}/{which}"
     approx = ad_reports.approx_distinct_users_per_ad(spark, base)
