@@ -22,14 +22,13 @@ def _inside(rows: Column, cols: Column | int) -> Column:
 def interior_cells(cells: DataFrame, rows: int | None = None, cols: int = 100) -> DataFrame:
     """Cells strictly inside the grid border, unchanged.
 
-    Without ``rows`` the grid height is 1 + the largest ``i``; that single
-    number is computed by a global aggregate and joined back as a one-row
-    broadcast, so it never passes through the driver.
+    Without ``rows`` the grid height is 1 + the largest ``i``, a scalar
+    subquery: Spark computes it once with a map-side combined aggregate and
+    applies it as a filter at the scan.
     """
     if rows is not None:
         return cells.where(_inside(F.lit(rows), cols))
-    sized = cells.crossJoin(F.broadcast(grid_rows(cells)))
-    return sized.where(_inside(F.col("rows"), cols)).drop("rows")
+    return cells.where(_inside(grid_rows(cells).scalar(), cols))
 
 
 def spread_to_neighbours(cells: DataFrame, rows: int | None = None, cols: int = 100) -> DataFrame:

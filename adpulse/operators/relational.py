@@ -67,10 +67,16 @@ def cartesian(left: DataFrame, right: DataFrame, max_right_rows: int | None = No
 
     The output is the product of the two sizes, so this is meant for a
     bounded right side such as a dimension.  With ``max_right_rows`` the right
-    side is counted first and broadcast only when it is within the bound;
-    otherwise Spark's partitioned product is used.
+    side is counted first; when it is within the bound and has one column,
+    it becomes one array computed once as a scalar subquery, and each left
+    row fans out over it in place, with no join.  Otherwise Spark's
+    partitioned product is used.
     """
     if max_right_rows is not None and right.count() <= max_right_rows:
+        if len(right.columns) == 1:
+            name = right.columns[0]
+            values = right.agg(F.collect_list(name)).scalar()
+            return left.select("*", F.explode(values).alias(name))
         return left.crossJoin(F.broadcast(right))
     return left.crossJoin(right)
 

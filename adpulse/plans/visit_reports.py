@@ -102,11 +102,12 @@ def typed_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     visits = load_table(spark, base_dir, "page_visits")
     cells = load_table(spark, base_dir, "grid_cells")
     listed = load_table(spark, base_dir, "ad_blocklist")
-    a = visits.agg(typed_sum_expr(visits, "metric").alias("metric_sum"))
-    b = cells.agg(typed_sum_expr(cells, "value").alias("value_sum"))
-    c = listed.agg(typed_sum_expr(listed, "added_at").alias("added_at_sum"))
-    # Three one-row aggregates side by side.
-    return a.crossJoin(b).crossJoin(c)
+    # Three global aggregates as scalar subqueries of one row.
+    return spark.range(1).select(
+        visits.agg(typed_sum_expr(visits, "metric")).scalar().alias("metric_sum"),
+        cells.agg(typed_sum_expr(cells, "value")).scalar().alias("value_sum"),
+        listed.agg(typed_sum_expr(listed, "added_at")).scalar().alias("added_at_sum"),
+    )
 
 
 # ---------------------------------------------------------------------------
