@@ -71,6 +71,26 @@ def ensure_batch_log(spark: SparkSession, url: str, batch_log: str,
             raise
 
 
+def is_logged(spark: SparkSession, url: str, batch_log: str, query: str, batch_id: int,
+              properties: dict[str, str] | None = None) -> bool:
+    """Whether ``(query, batch_id)`` is in the batch log already."""
+    conn = _connection(spark, url, properties)
+    try:
+        rs = conn.createStatement().executeQuery(
+            f"SELECT COUNT(*) FROM {batch_log} WHERE query_name = '{query}' AND batch_id = {int(batch_id)}"
+        )
+        rs.next()
+        return rs.getLong(1) > 0
+    finally:
+        conn.close()
+
+
+def stage(df: DataFrame, url: str, staging: str, properties: dict[str, str] | None = None,
+          column_types: str | None = None) -> None:
+    """Write ``df`` from the executors into a fresh staging table."""
+    _stage(df, url, staging, properties, column_types)
+
+
 def _stage(df: DataFrame, url: str, staging: str, properties, column_types) -> None:
     writer = df.write
     if column_types:
@@ -79,22 +99,33 @@ def _stage(df: DataFrame, url: str, staging: str, properties, column_types) -> N
 
 
 def merge_statements(table: str, staging: str, cols: list[str], keys: list[str], mode: str,
-                     value: str | None = None, quote: str = '"') -> list[str]:
+                     value: str | None = None, quote: str = '"',
+                     text_keys: list[str] | tuple = ()) -> list[str]:
     """SQL that merges ``staging`` into ``table``.
 
     ``upsert`` overwrites matched rows, ``accumulate`` adds ``value`` to
     matched rows, ``replace_groups`` deletes every group (``keys``) present in
-    the staging table and inserts the staged rows.  Column names are quoted
+    the staging table and inserts the staged rows, and ``insert`` appends
+    the staged rows.  Column names are quoted
     with ``quote`` because Spark's JDBC writer creates them quoted, keeping
-    their case.
+    their case.  Keys in ``text_keys`` are compared with a sentinel appended,
+    so trailing spaces count even where the database pads strings when it
+    compares them.
     """
     def q(c: str) -> str:
         return f"{quote}{c}{quote}"
 
+    def same(a: str, b: str, k: str) -> str:
+        if k in text_keys:
+            return f"({a}.{q(k)} || '|') = ({b}.{q(k)} || '|')"
+        return f"{a}.{q(k)} = {b}.{q(k)}"
+
     insert_cols = ", ".join(q(c) for c in cols)
     insert_vals = ", ".join(f"s.{q(c)}" for c in cols)
+    if mode == "insert":
+        return [f"INSERT INTO {table} ({insert_cols}) SELECT {insert_cols} FROM {staging}"]
     if mode == "replace_groups":
-        match = " AND ".join(f"s.{q(k)} = {table}.{q(k)}" for k in keys)
+        match = " AND ".join(same("s", table, k) for k in keys)
         return [
             f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {match})",
             f"INSERT INTO {table} ({insert_cols}) SELECT {insert_cols} FROM {staging}",
@@ -106,7 +137,7 @@ def merge_statements(table: str, staging: str, cols: list[str], keys: list[str],
         sets = f"{q(value)} = t.{q(value)} + s.{q(value)}"
     else:
         raise ValueError(f"unknown merge mode {mode!r}")
-    on = " AND ".join(f"t.{q(k)} = s.{q(k)}" for k in keys)
+    on = " AND ".join(same("t", "s", k) for k in keys)
     return [
         f"MERGE INTO {table} t USING {staging} s ON {on} "
         f"WHEN MATCHED THEN UPDATE SET {sets} "
@@ -121,10 +152,15 @@ def jdbc_merge(df: DataFrame, url: str, table: str, keys: list[str], mode: str,
     """Stage ``df`` and merge it into ``table`` in one transaction."""
     staging = f"{table}_STAGE"
     _stage(df, url, staging, properties, column_types)
-    statements = merge_statements(table, staging, df.columns, keys, mode, value, quote)
+    statements = merge_statements(table, staging, df.columns, keys, mode, value, quote, text_columns(df))
     return execute(df.sparkSession, url, statements, properties, batch_log, query, batch_id)
 
 
+def text_columns(df: DataFrame) -> list[str]:
+    """Names of the string columns of ``df``."""
+    return [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]
+
+
 def jdbc_upsert(df: DataFrame, url: str, table: str, keys: list[str], **kw) -> bool:
     """Insert new keys and overwrite existing ones."""
     return jdbc_merge(df, url, table, keys, "upsert", **kw)

@@ -70,6 +70,8 @@ class PipelineState:
     trend: DataFrame
     # Click dates the last applied batches could change (None for a loaded state).
     dates: DataFrame | None = None
+    # What the last applied batches added: increments per table.
+    deltas: dict[str, DataFrame] | None = None
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -166,7 +168,8 @@ def apply_batches(clicks: DataFrame, state: PipelineState, max_clicks: int = MAX
     counted = still_open(valid)
     passing = still_open(grains)
 
-    ledger = merge.accumulate(state.ledger, counted.select(*CLICK_KEY, "clicks"), CLICK_KEY)
+    ledger_increments = counted.groupBy(*CLICK_KEY).agg(F.sum("clicks").cast("long").alias("clicks"))
+    ledger = merge.accumulate(state.ledger, ledger_increments, CLICK_KEY)
     fresh_totals = passing.groupBy(*TOTALS_KEY).agg(F.sum("clicks").alias("clicks"))
     totals = merge.accumulate(state.totals, fresh_totals, TOTALS_KEY)
     day, hour, minute = time_parts("minute_ms")
@@ -183,7 +186,14 @@ def apply_batches(clicks: DataFrame, state: PipelineState, max_clicks: int = MAX
     added = merge.union_all(state.added, offenders.select("user_id", "added_batch"))
     listed = merge.union_all(state.listed, offenders.select("user_id"))
     dates = grains.select("click_date").distinct()
-    return PipelineState(listed, added, ledger, totals, ranking, trend, dates)
+    deltas = {
+        "ledger": ledger_increments,
+        "totals": fresh_totals,
+        "trend": fresh_trend,
+        "ranking": fresh_ranking,
+        "added": offenders.select("user_id", "added_batch"),
+    }
+    return PipelineState(listed, added, ledger, totals, ranking, trend, dates, deltas)
 
 
 def stored_totals_view(stored: DataFrame, stream_totals: DataFrame) -> DataFrame:
@@ -257,3 +267,131 @@ def start_ad_pipeline(feed_stream: DataFrame, store, fallback: PipelineState, ch
     writer = feed_stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "10 seconds"}))
     return writer.start()
+
+
+# ---------------------------------------------------------------------------
+# Live stream into a JDBC database.
+
+@dataclass
+class JdbcTables:
+    """Names of the maintained tables in the database."""
+
+    blacklist: str = "BLACKLIST"
+    ledger: str = "AD_CLICKED"
+    totals: str = "AD_CLICKED_COUNT"
+    ranking: str = "AD_PROVINCE_TOP"
+    trend: str = "AD_CLICKED_TREND"
+    batch_log: str = "BATCH_LOG"
+
+
+# Text columns of the staged tables, declared as VARCHAR so the database can
+# compare them as keys.
+JDBC_COLUMN_TYPES = {
+    "ledger": "ip VARCHAR(256), province VARCHAR(1024), city VARCHAR(1024)",
+    "totals": "province VARCHAR(1024), city VARCHAR(1024)",
+    "ranking": "province VARCHAR(1024)",
+    "trend": None,
+    "added": None,
+}
+
+
+def load_jdbc_state(spark: SparkSession, url: str, names: JdbcTables,
+                    properties: dict[str, str] | None = None) -> PipelineState:
+    """The pipeline state as it stands in the database (read afresh)."""
+    from adpulse.sources.connectors import read_jdbc
+
+    def read(table: str) -> DataFrame:
+        return read_jdbc(spark, url, table, properties)
+
+    return PipelineState(
+        listed=read(names.blacklist).select("user_id").distinct(),
+        added=read(names.blacklist).select("user_id", "added_batch"),
+        ledger=read(names.ledger),
+        totals=read(names.totals),
+        ranking=read(names.ranking),
+        trend=read(names.trend),
+    )
+
+
+def process_micro_batch_jdbc(feed_batch: DataFrame, batch_id: int, url: str,
+                             names: JdbcTables | None = None, properties: dict[str, str] | None = None,
+                             query: str = "ad_pipeline", max_clicks: int = MAX_CLICKS,
+                             threshold: int = THRESHOLD, n: int = TOP_N) -> bool:
+    """Apply one micro-batch to the database tables exactly once.
+
+    The blacklist, ledger, totals and ranking are read from the database for
+    every batch.  The batch's increments are written by the executors to
+    staging tables; then one transaction adds the ledger, totals and trend
+    increments, replaces the touched ranking groups, appends the new
+    offenders and logs the batch id.  A batch already logged is skipped.
+    """
+    from adpulse.sinks import jdbc
+
+    names = names or JdbcTables()
+    spark = feed_batch.sparkSession
+    if jdbc.is_logged(spark, url, names.batch_log, query, batch_id, properties):
+        return False
+    clicks = click_events(feed_batch, with_batch=True)
+    held: list[DataFrame] = []
+
+    def persist(df: DataFrame) -> DataFrame:
+        held.append(df.persist())
+        held[-1].count()
+        return held[-1]
+
+    try:
+        state = load_jdbc_state(spark, url, names, properties)
+        deltas = apply_batches(clicks, state, max_clicks, threshold, n, materialize=persist).deltas
+        targets = {
+            "ledger": (names.ledger, CLICK_KEY, "accumulate", "clicks"),
+            "totals": (names.totals, TOTALS_KEY, "accumulate", "clicks"),
+            "trend": (names.trend, ["click_date", "hour", "minute", "ad_id"], "accumulate", "clicks"),
+            "ranking": (names.ranking, ["click_date", "province"], "replace_groups", None),
+            "added": (names.blacklist, ["user_id"], "insert", None),
+        }
+        statements = []
+        for name, (table, keys, mode, value) in targets.items():
+            staging = f"{table}_STAGE"
+            jdbc.stage(deltas[name], url, staging, properties, JDBC_COLUMN_TYPES[name])
+            statements += jdbc.merge_statements(table, staging, deltas[name].columns, keys, mode, value,
+                                                text_keys=jdbc.text_columns(deltas[name]))
+        return jdbc.execute(spark, url, statements, properties, names.batch_log, query, batch_id)
+    finally:
+        for df in held:
+            df.unpersist()
+
+
+def start_ad_pipeline_jdbc(feed_stream: DataFrame, url: str, checkpoint: str, names: JdbcTables | None = None,
+                           properties: dict[str, str] | None = None, trigger: dict | None = None, **kw):
+    """Start the checkpointed pipeline maintaining its tables in a database."""
+    def on_batch(batch_df: DataFrame, batch_id: int) -> None:
+        process_micro_batch_jdbc(batch_df, batch_id, url, names, properties, **kw)
+
+    writer = feed_stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
+
+
+def create_jdbc_tables(spark: SparkSession, url: str, blocklist: DataFrame, ledger: DataFrame,
+                       names: JdbcTables | None = None, properties: dict[str, str] | None = None) -> None:
+    """Create the maintained tables from the stored blacklist and ledger.
+
+    Stored blacklist rows get a null ``added_batch``; totals, ranking and
+    trend start empty.  Text key columns are declared ``VARCHAR``.
+    """
+    from adpulse.sinks import jdbc
+
+    names = names or JdbcTables()
+
+    def write(df: DataFrame, table: str, types: str | None) -> None:
+        writer = df.write
+        if types:
+            writer = writer.option("createTableColumnTypes", types)
+        writer.jdbc(url, table, mode="overwrite", properties=properties or {})
+
+    listed = blocklist.select("user_id", F.lit(None).cast("timestamp").alias("added_batch"))
+    write(listed, names.blacklist, None)
+    write(ledger.select(*CLICK_KEY, "clicks"), names.ledger, JDBC_COLUMN_TYPES["ledger"])
+    write(spark.createDataFrame([], TOTALS_SCHEMA), names.totals, JDBC_COLUMN_TYPES["totals"])
+    write(spark.createDataFrame([], RANKING_SCHEMA), names.ranking, JDBC_COLUMN_TYPES["ranking"])
+    write(spark.createDataFrame([], TREND_SCHEMA), names.trend, None)
+    jdbc.ensure_batch_log(spark, url, names.batch_log, properties)

@@ -109,3 +109,36 @@ def test_live_stream_with_restart_matches_replay(spark, data_dir, workdir):
     for table in want:
         assert got[table] == want[table], table
     assert len(want["added"]) > 0
+
+
+def test_jdbc_pipeline_matches_replay(spark, data_dir, workdir):
+    import uuid
+
+    from pyspark.sql import functions as F
+
+    from adpulse.sources.connectors import read_jdbc
+
+    base = f"{data_dir}/sf0.001"
+    url = f"jdbc:derby:memory:pipe{uuid.uuid4().hex[:8]};create=true"
+    names = pipe.JdbcTables()
+    blocklist = load_table(spark, base, "ad_blocklist")
+    pipe.create_jdbc_tables(spark, url, blocklist, load_table(spark, base, "ad_click_ledger"), names)
+    feed = load_table(spark, base, "ad_click_feed")
+    cuts = [dt.datetime(2026, 3, 4, 12, tzinfo=dt.timezone.utc), dt.datetime(2026, 3, 6, 12, tzinfo=dt.timezone.utc)]
+    slices = [feed.where(F.col("arrival_ts") < cuts[0]),
+              feed.where((F.col("arrival_ts") >= cuts[0]) & (F.col("arrival_ts") < cuts[1])),
+              feed.where(F.col("arrival_ts") >= cuts[1])]
+    for b, part in enumerate(slices):
+        assert pipe.process_micro_batch_jdbc(part, b, url, names, threshold=3)
+    assert not pipe.process_micro_batch_jdbc(slices[2], 2, url, names, threshold=3)
+
+    want = _state_dicts(_replay(spark, base, 3))
+    added = read_jdbc(spark, url, names.blacklist).where("added_batch IS NOT NULL")
+    assert {r.user_id: r.added_batch for r in added.collect()} == want["added"]
+    ledger = read_jdbc(spark, url, names.ledger)
+    assert {tuple(r[:6]): r[6] for r in ledger.collect()} == want["ledger"]
+    totals = read_jdbc(spark, url, names.totals)
+    assert {tuple(r[:4]): r[4] for r in totals.collect()} == want["totals"]
+    trend = read_jdbc(spark, url, names.trend)
+    assert {tuple(r[:4]): r[4] for r in trend.collect()} == want["trend"]
+    assert sorted(tuple(r) for r in read_jdbc(spark, url, names.ranking).collect()) == want["ranking"]

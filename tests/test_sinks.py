@@ -129,3 +129,12 @@ def test_store_partitioned_commits_touch_only_their_dates(spark, workdir):
     got = store.read("ledger")
     assert got.schema.simpleString() == "struct<click_date:date,k:string,clicks:bigint>"
     assert _rows(got) == [(d1, "x", 1), (d2, "y", 5), (d3, "z", 1)]
+
+
+def test_jdbc_merge_keys_keep_trailing_spaces(spark, derby):
+    rows = spark.createDataFrame([("P", 1)], "k string, clicks long")
+    jdbc.jdbc_append(rows, derby, "PADDED", column_types=TYPES)
+    inc = spark.createDataFrame([("P ", 5)], "k string, clicks long")
+    jdbc.jdbc_accumulate(inc, derby, "PADDED", ["k"], "clicks", column_types=TYPES)
+    got = sorted((r["k"], r["clicks"]) for r in read_jdbc(spark, derby, "PADDED").collect())
+    assert got == [("P", 1), ("P ", 5)]
