@@ -66,6 +66,16 @@ def shared_ips(spark: SparkSession, base_dir: str, min_users: int = 2) -> DataFr
     return ads.shared_ips(clicks, min_users)
 
 
+def shared_ips_hourly(spark: SparkSession, base_dir: str, min_users: int = 2) -> DataFrame:
+    """IPs used by at least ``min_users`` accounts within one UTC clock hour,
+    a finer period that catches farms rotating accounts within a day."""
+    clicks = click_events(_feed(spark, base_dir), keep=["ts", "ip", "user_id"])
+    hourly = ads.shared_ips(clicks, min_users, period="1 hour")
+    return hourly.select(
+        F.col("period.start").alias("hour_start"), "ip", "users", "clicks"
+    )
+
+
 def top_ads_by_province(spark: SparkSession, base_dir: str, n: int = TOP_N) -> DataFrame:
     """Top ``n`` ads per day and province over all clicks."""
     clicks = click_events(_feed(spark, base_dir), keep=["click_date", "ad_id", "province"])
@@ -204,6 +214,11 @@ SHARED_IPS_SQL = f"""WITH {CLICKS_CTE}
 SELECT click_date, ip, CAST(count(DISTINCT user_id) AS BIGINT) AS users, CAST(count(*) AS BIGINT) AS clicks
 FROM clicks GROUP BY click_date, ip HAVING count(DISTINCT user_id) >= 2"""
 
+SHARED_IPS_HOURLY_SQL = f"""WITH {CLICKS_CTE}
+SELECT make_timestamp((click_ms // 3600000) * 3600000000) AS hour_start, ip,
+       CAST(count(DISTINCT user_id) AS BIGINT) AS users, CAST(count(*) AS BIGINT) AS clicks
+FROM clicks GROUP BY 1, 2 HAVING count(DISTINCT user_id) >= 2"""
+
 TOP_ADS_BY_PROVINCE_SQL = f"""WITH {CLICKS_CTE},
 per_ad AS (SELECT click_date, province, ad_id, count(*) AS clicks FROM clicks GROUP BY ALL),
 ranked AS (SELECT *, row_number() OVER (PARTITION BY click_date, province ORDER BY clicks DESC, ad_id) AS rank FROM per_ad)

@@ -25,6 +25,37 @@ def replay(spark: SparkSession, base_dir: str) -> pipe.PipelineState:
     return pipe.apply_batches(clicks, state)
 
 
+def stream_rejected_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clicks the stream keeps out of the ledger, with the reason.
+
+    ``listed``: the user was blacklisted when the click's batch began (on
+    the stored list, or added by the stream in an earlier batch).
+    ``burst``: the click's per-batch key had more than the allowed clicks.
+    """
+    from pyspark.sql import functions as F
+
+    from adpulse.sources.feeds import CLICK_KEY
+
+    clicks = click_events(load_table(spark, base_dir, "ad_click_feed"), with_batch=True)
+    stored = load_table(spark, base_dir, "ad_blocklist").select("user_id").distinct().withColumn("stored", F.lit(True))
+    added = replay(spark, base_dir).added
+    tagged = clicks.join(stored, on="user_id", how="left").join(added, on="user_id", how="left")
+    listed = F.coalesce(F.col("stored"), F.lit(False)) | F.coalesce(F.col("batch_start") > F.col("added_batch"), F.lit(False))
+    out = tagged.withColumn("is_listed", listed)
+    open_rows = out.where(~F.col("is_listed"))
+    # Burst keys come from a map-side combined count joined back on the key,
+    # so a hot key's rows can be split across tasks by the skew-join rule.
+    keys = ["batch_start", *CLICK_KEY]
+    burst_keys = (
+        open_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("key_clicks"))
+        .where(F.col("key_clicks") > pipe.MAX_CLICKS).select(*keys)
+    )
+    bursts = open_rows.join(burst_keys, on=keys, how="left_semi").select(
+        "msg_id", "batch_start", "user_id", F.lit("burst").alias("reason"))
+    banned = out.where(F.col("is_listed")).select("msg_id", "batch_start", "user_id", F.lit("listed").alias("reason"))
+    return banned.unionByName(bursts)
+
+
 def stream_blacklist(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users the stream adds to the blacklist, with the batch that added them."""
     return replay(spark, base_dir).added
@@ -72,6 +103,16 @@ counted AS (SELECT v.* FROM valid v LEFT JOIN added a USING (user_id)
             WHERE a.added_batch IS NULL OR v.batch_start <= a.added_batch),
 stream_totals AS (SELECT click_date, ad_id, province, city, count(*) AS clicks FROM passing GROUP BY ALL)"""
 
+STREAM_REJECTED_CLICKS_SQL = f"""{_STREAM_CTE},
+tagged AS (SELECT c.*, (c.user_id IN (SELECT user_id FROM ad_blocklist))
+                       OR coalesce(c.batch_start > a.added_batch, false) AS is_listed
+           FROM clicks c LEFT JOIN added a USING (user_id)),
+open_keyed AS (SELECT t.*, count(*) OVER (PARTITION BY batch_start, click_date, ip, user_id, ad_id, province, city) AS n
+               FROM tagged t WHERE NOT is_listed)
+SELECT msg_id, batch_start, user_id, 'listed' AS reason FROM tagged WHERE is_listed
+UNION ALL
+SELECT msg_id, batch_start, user_id, 'burst' AS reason FROM open_keyed WHERE n > 1"""
+
 STREAM_BLACKLIST_SQL = f"{_STREAM_CTE}\nSELECT user_id, added_batch FROM added"
 
 STREAM_LEDGER_SQL = f"""{_STREAM_CTE}
