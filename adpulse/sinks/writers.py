@@ -56,9 +56,10 @@ def write_kafka(df: DataFrame, brokers: str | list[str], topic: str, stream: boo
     return None
 
 
-def encode_user_log(rows: DataFrame) -> DataFrame:
+def encode_user_log(rows: DataFrame, carry: list[str] | None = None) -> DataFrame:
     """Parsed user-log rows as messages: a fresh random UUID key and the wire
-    line ``date TAB ms TAB user TAB page TAB channel TAB action TAB``."""
+    line ``date TAB ms TAB user TAB page TAB channel TAB action TAB``.
+    ``carry`` columns are kept beside the message."""
     fields = [
         F.date_format("log_date", "yyyy-MM-dd"),
         F.unix_millis("ts").cast("string"),
@@ -68,4 +69,4 @@ def encode_user_log(rows: DataFrame) -> DataFrame:
         F.col("action"),
     ]
     value = F.concat(*[F.concat(F.coalesce(f, F.lit("")), F.lit("\t")) for f in fields])
-    return rows.select(F.expr("uuid()").alias("msg_key"), value.alias("value"))
+    return rows.select(*(carry or []), F.expr("uuid()").alias("msg_key"), value.alias("value"))

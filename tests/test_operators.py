@@ -162,3 +162,42 @@ def test_time_helpers_are_utc(spark):
     day, hour, minute = scalar.time_parts("ms")
     r = df.select(day, hour, minute, *scalar.format_event_time(F.timestamp_millis("ms"))).first()
     assert (str(r[0]), r[1], r[2], r[3], r[4]) == ("2026-03-03", 0, 0, "2026-03-03", 1772496000123)
+
+
+def test_publish_encoding_round_trips_tab_terminated_lines(spark, sf001):
+    from adpulse.sinks.writers import encode_user_log
+    from adpulse.sources.feeds import distinct_log_lines, parse_user_log
+
+    lines = distinct_log_lines(spark.read.parquet(f"{sf001}/user_log_lines.parquet").select("log_offset", "value"))
+    rows, _ = parse_user_log(lines, "value", carry=["log_offset"])
+    messages = encode_user_log(rows, carry=["log_offset"]).join(
+        lines.withColumnRenamed("value", "line"), "log_offset")
+    tab_ended = messages.where(F.col("line").endswith("\t"))
+    assert tab_ended.count() > 0
+    assert tab_ended.where(F.col("value") != F.col("line")).count() == 0
+    keys = messages.select("msg_key")
+    assert keys.where(~F.col("msg_key").rlike("^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$")).count() == 0
+    assert keys.distinct().count() == messages.count()
+
+
+def test_small_relational_helpers(spark, capsys):
+    from adpulse.sinks.writers import preview
+
+    df = spark.createDataFrame([(1, "a,b", "7"), (1, "a,b", "x"), (2, None, "9")], "k int, s string, n string")
+    assert rel.count_rows(df).first()[0] == 3
+    assert sorted(tuple(r) for r in rel.distinct_keys(df, ["k", "s"]).collect()) == [(1, "a,b"), (2, None)]
+    assert rel.project(df, 0, "n").columns == ["k", "n"]
+    got = rel.run_sql(spark, "SELECT k, count(*) AS c FROM t GROUP BY k ORDER BY k", t=df).collect()
+    assert [tuple(r) for r in got] == [(1, 2), (2, 1)]
+    row = df.select(
+        scalar.join_fields("|", "k", "s"),
+        scalar.to_number("n", "int"),
+        scalar.field_at(scalar.split_fields("s", ","), 1),
+        scalar.field_at(scalar.split_fields("s", ","), 5),
+    ).collect()
+    assert [tuple(r) for r in row] == [("1|a,b", 7, "b", None), ("1|a,b", None, "b", None), ("2|", 9, None, None)]
+    with pytest.raises(Exception):
+        df.select(scalar.to_number("n", "int", on_error="fail")).collect()
+    assert [tuple(r) for r in rel.sum_by_key(df.withColumn("v", F.lit(2)), ["k"], "v").orderBy("k").collect()] == [(1, 4), (2, 2)]
+    preview(df, 2)
+    assert "only showing top 2 rows" in capsys.readouterr().out
