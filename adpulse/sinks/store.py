@@ -163,3 +163,17 @@ class TableStore:
         fields = _LOG_SCHEMA.replace(",", "").split()[0::2]
         self._log_rows().extend(dict(zip(fields, rec)) for rec in records)
         return True
+
+    def compact(self, batch_id: int, name: str, partition_col: str | None = None) -> bool:
+        """Rewrite the current contents of ``name`` as one version under
+        ``batch_id``.
+
+        Reads of a partitioned table union one scan per version folder that
+        still owns a partition; compacting writes every partition into one
+        new folder, so later reads scan one folder.  The contents do not
+        change.
+        """
+        current = self.read(name)
+        if current is None:
+            return False
+        return self.commit(batch_id, {name: current}, {name: partition_col} if partition_col else None)

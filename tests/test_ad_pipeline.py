@@ -142,3 +142,25 @@ def test_jdbc_pipeline_matches_replay(spark, data_dir, workdir):
     trend = read_jdbc(spark, url, names.trend)
     assert {tuple(r[:4]): r[4] for r in trend.collect()} == want["trend"]
     assert sorted(tuple(r) for r in read_jdbc(spark, url, names.ranking).collect()) == want["ranking"]
+
+
+def test_jdbc_pipeline_as_a_stream(spark, data_dir, workdir):
+    import uuid
+
+    from adpulse.sources.connectors import read_jdbc
+
+    base = f"{data_dir}/sf0.001"
+    url = f"jdbc:derby:memory:stream{uuid.uuid4().hex[:8]};create=true"
+    pipe.create_jdbc_tables(spark, url, load_table(spark, base, "ad_blocklist"),
+                            load_table(spark, base, "ad_click_ledger"))
+    cuts = [dt.datetime(2026, 3, 5, 12, tzinfo=dt.timezone.utc)]
+    land_in_slices(f"{base}/ad_click_feed.parquet", f"{workdir}/landing", cuts)
+    schema = load_table(spark, base, "ad_click_feed").schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{workdir}/landing")
+    q = pipe.start_ad_pipeline_jdbc(stream, url, f"{workdir}/ckpt", trigger={"availableNow": True}, threshold=3)
+    q.awaitTermination()
+    want = _state_dicts(_replay(spark, base, 3))
+    ledger = read_jdbc(spark, url, pipe.JdbcTables().ledger)
+    assert {tuple(r[:6]): r[6] for r in ledger.collect()} == want["ledger"]
+    added = read_jdbc(spark, url, pipe.JdbcTables().blacklist).where("added_batch IS NOT NULL")
+    assert {r.user_id: r.added_batch for r in added.collect()} == want["added"]

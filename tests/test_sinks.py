@@ -138,3 +138,19 @@ def test_jdbc_merge_keys_keep_trailing_spaces(spark, derby):
     jdbc.jdbc_accumulate(inc, derby, "PADDED", ["k"], "clicks", column_types=TYPES)
     got = sorted((r["k"], r["clicks"]) for r in read_jdbc(spark, derby, "PADDED").collect())
     assert got == [("P", 1), ("P ", 5)]
+
+
+def test_store_compaction_keeps_contents(spark, workdir):
+    import datetime as dt
+
+    store = TableStore(spark, f"{workdir}/store", "compact")
+    schema = "click_date date, k string, clicks long"
+    part = {"t": "click_date"}
+    for b in range(3):
+        day = dt.date(2026, 3, 1) + dt.timedelta(days=b)
+        store.commit(b, {"t": spark.createDataFrame([(day, "x", b)], schema)}, part)
+    before = _rows(store.read("t"))
+    assert store.compact(3, "t", "click_date")
+    after = store.read("t")
+    assert _rows(after) == before
+    assert len({f.rsplit("/", 2)[0] for f in after.inputFiles()}) == 1
