@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.functions.scalar import arrival_batch, greet, split_fields, trim_control
+from adpulse.functions.scalar import arrival_batch, greet, split_fields
 from adpulse.operators import relational as rel
 from adpulse.sources.feeds import distinct_log_lines, flag_user_log_lines, line_counts
 from adpulse.sources.feeds import parse_user_log as parse_lines

@@ -3,7 +3,6 @@ foreachBatch stream with restarts and repeated batches, and the small
 feedback scenario."""
 
 import datetime as dt
-import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 

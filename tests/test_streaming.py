@@ -172,3 +172,28 @@ def test_watermarked_trend_stream_drops_late_minutes(spark, workdir):
     stream = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 3).parquet(landing)
     jobs.start_watermarked_trend(stream, store2, f"{workdir}/ckpt2", available_now=True).awaitTermination()
     assert rows_of_spark(store2.read("trend")) == expected
+
+
+def test_view_and_denylist_streams_resume_after_a_stop(spark, sf0001, workdir):
+    logs_in, names_in = f"{workdir}/logs", f"{workdir}/names"
+    logs = _stream(spark, sf0001, "user_log_lines", logs_in, only=[0])
+    names = _stream(spark, sf0001, "name_feed", names_in, only=[0])
+
+    def run(logs, names):
+        jobs.user_log_views(spark, logs, f"{workdir}/views", f"{workdir}/v-ckpt", show_rows=0,
+                            available_now=True).awaitTermination()
+        jobs.start_stream(jobs.denylist_filter(names), f"{workdir}/n-ckpt", "parquet", f"{workdir}/kept",
+                          available_now=True).awaitTermination()
+
+    run(logs, names)
+    first_views = spark.read.parquet(f"{workdir}/views").count()
+    for table, landing in [("user_log_lines", logs_in), ("name_feed", names_in)]:
+        land_in_slices(f"{sf0001}/{table}.parquet", landing, CUTS, only=[1, 2])
+    logs = spark.readStream.schema(load_table(spark, sf0001, "user_log_lines").schema).parquet(logs_in)
+    names = spark.readStream.schema(load_table(spark, sf0001, "name_feed").schema).parquet(names_in)
+    run(logs, names)
+    views = spark.read.parquet(f"{workdir}/views").drop("batch_id")
+    assert 0 < first_views < views.count()
+    assert rows_of_spark(views) == rows_of_spark(log_reports.user_log_views(spark, sf0001))
+    kept = spark.read.parquet(f"{workdir}/kept")
+    assert rows_of_spark(kept) == rows_of_spark(log_reports.denylist_filter(spark, sf0001))
