@@ -201,3 +201,16 @@ def test_small_relational_helpers(spark, capsys):
     assert [tuple(r) for r in rel.sum_by_key(df.withColumn("v", F.lit(2)), ["k"], "v").orderBy("k").collect()] == [(1, 4), (2, 2)]
     preview(df, 2)
     assert "only showing top 2 rows" in capsys.readouterr().out
+
+
+def test_top_ads_ties_break_by_ad_and_never_add_rows(spark):
+    from adpulse.operators import adclicks as ads
+
+    d = "2026-03-02"
+    # Six ads tie at 5 clicks in one province; another province has two ads.
+    rows = [(d, a, "P", "C", 5) for a in [9, 3, 7, 1, 5, 2]] + [(d, 4, "Q", "C", 2), (d, 8, "Q", "D", 3)]
+    totals = spark.createDataFrame(rows, "click_date string, ad_id int, province string, city string, clicks long")
+    totals = totals.withColumn("click_date", F.to_date("click_date"))
+    got = sorted((r.province, r.rank, r.ad_id, r.clicks) for r in ads.top_ads_by_province(totals, 5).collect())
+    assert got == [("P", 1, 1, 5), ("P", 2, 2, 5), ("P", 3, 3, 5), ("P", 4, 5, 5), ("P", 5, 7, 5),
+                   ("Q", 1, 8, 3), ("Q", 2, 4, 2)]
