@@ -37,20 +37,16 @@ _LOG_SCHEMA = (
 
 
 def _partition_values(spark: SparkSession, path: str, col: str) -> list[str]:
-    """Partition values present in a freshly written folder, from its file
-    listing (no data is read)."""
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except Exception as err:  # a batch that touched no partition wrote no file
-        if "UNABLE_TO_INFER_SCHEMA" in str(err) or "PATH_NOT_FOUND" in str(err):
-            return []
-        raise
-    values = set()
-    for path in files:
-        for piece in path.split("/"):
-            if piece.startswith(f"{col}="):
-                values.add(piece[len(col) + 1:])
-    return sorted(values)
+    """Partition values present in a freshly written folder, from a listing
+    of its sub-folders through the Hadoop file system (no Spark job)."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    prefix = f"{col}="
+    names = [status.getPath().getName() for status in fs.listStatus(folder) if status.isDirectory()]
+    return sorted(name[len(prefix):] for name in names if name.startswith(prefix))
 
 
 class TableStore:
@@ -148,7 +144,9 @@ class TableStore:
             if col is None:
                 df.write.mode("overwrite").parquet(path)
                 return [(self.query, int(batch_id), name, path, None, None, schema)]
-            df.write.mode("overwrite").partitionBy(col).parquet(path)
+            # One writer per partition value: a batch adds one file per date
+            # instead of one per task and date, so later reads open few files.
+            df.repartition(col).write.mode("overwrite").partitionBy(col).parquet(path)
             values = partition_values.get(name)
             if values is None:
                 values = _partition_values(self.spark, path, col)

@@ -170,7 +170,9 @@ def apply_batches(clicks: DataFrame, state: PipelineState, max_clicks: int = MAX
 
     ledger_increments = counted.groupBy(*CLICK_KEY).agg(F.sum("clicks").cast("long").alias("clicks"))
     ledger = merge.accumulate(state.ledger, ledger_increments, CLICK_KEY)
-    fresh_totals = passing.groupBy(*TOTALS_KEY).agg(F.sum("clicks").alias("clicks"))
+    # The batch's totals feed the totals, the touched groups and the ranking;
+    # they are small (one row per key the batch touched) and computed once.
+    fresh_totals = materialize(passing.groupBy(*TOTALS_KEY).agg(F.sum("clicks").alias("clicks")))
     totals = merge.accumulate(state.totals, fresh_totals, TOTALS_KEY)
     day, hour, minute = time_parts("minute_ms")
     fresh_trend = passing.groupBy(
@@ -180,7 +182,7 @@ def apply_batches(clicks: DataFrame, state: PipelineState, max_clicks: int = MAX
 
     touched = fresh_totals.select("click_date", "province").distinct()
     touched_totals = totals.join(touched, on=["click_date", "province"], how="left_semi")
-    fresh_ranking = ads.top_ads_by_province(touched_totals, n)
+    fresh_ranking = materialize(ads.top_ads_by_province(touched_totals, n))
     ranking = merge.replace_groups(state.ranking, fresh_ranking, ["click_date", "province"])
 
     added = merge.union_all(state.added, offenders.select("user_id", "added_batch"))
@@ -234,8 +236,9 @@ def process_micro_batch(feed_batch: DataFrame, batch_id: int, store, fallback: P
     held: list[DataFrame] = []
 
     def persist(df: DataFrame) -> DataFrame:
+        # Lazy: the concurrent table writes share the cached blocks, and a
+        # task that finds a block being computed waits for it.
         held.append(df.persist())
-        held[-1].count()  # materialize once, before the tables read it concurrently
         return held[-1]
 
     try:
@@ -244,7 +247,7 @@ def process_micro_batch(feed_batch: DataFrame, batch_id: int, store, fallback: P
         if not first:
             # Only the dates this batch touched change; the semi-join on the
             # partition column lets Spark prune the stored dates it reads.
-            dates = persist(new_state.dates)
+            dates = new_state.dates
             for name in DATED_TABLES:
                 tables[name] = tables[name].join(dates, on="click_date", how="left_semi")
         return store.commit(batch_id, tables, partition_by=DATED_TABLES)
