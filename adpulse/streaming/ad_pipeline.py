@@ -136,7 +136,7 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 def apply_batches(clicks: DataFrame, state: PipelineState, max_clicks: int = MAX_CLICKS,
                   threshold: int = THRESHOLD, n: int = TOP_N,
-                  materialize=checkpointed) -> PipelineState:
+                  materialize=checkpointed, share=None) -> PipelineState:
     """Apply a run of logical batches of typed clicks to ``state``.
 
     ``clicks`` come from :func:`adpulse.sources.feeds.click_events` with
@@ -146,8 +146,11 @@ def apply_batches(clicks: DataFrame, state: PipelineState, max_clicks: int = MAX
     (batch, click key, minute) and that table is materialized with
     ``materialize``; the burst rule, the offender search, the ledger, the
     totals and the trend are all derived from it, so the feed is scanned and
-    de-duplicated once however many tables are built.
+    de-duplicated once however many tables are built.  ``share`` (default:
+    none) is applied to the small per-batch totals and ranking that several
+    tables read; a live micro-batch persists them.
     """
+    share = share or (lambda df: df)
     open_clicks = ads.exclude_listed(clicks, state.listed, "user_id")
     minute_ms = F.col("click_ms") - F.pmod(F.col("click_ms"), F.lit(60_000))
     grains = materialize(
@@ -172,7 +175,7 @@ def apply_batches(clicks: DataFrame, state: PipelineState, max_clicks: int = MAX
     ledger = merge.accumulate(state.ledger, ledger_increments, CLICK_KEY)
     # The batch's totals feed the totals, the touched groups and the ranking;
     # they are small (one row per key the batch touched) and computed once.
-    fresh_totals = materialize(passing.groupBy(*TOTALS_KEY).agg(F.sum("clicks").alias("clicks")))
+    fresh_totals = share(passing.groupBy(*TOTALS_KEY).agg(F.sum("clicks").alias("clicks")))
     totals = merge.accumulate(state.totals, fresh_totals, TOTALS_KEY)
     day, hour, minute = time_parts("minute_ms")
     fresh_trend = passing.groupBy(
@@ -182,7 +185,7 @@ def apply_batches(clicks: DataFrame, state: PipelineState, max_clicks: int = MAX
 
     touched = fresh_totals.select("click_date", "province").distinct()
     touched_totals = totals.join(touched, on=["click_date", "province"], how="left_semi")
-    fresh_ranking = materialize(ads.top_ads_by_province(touched_totals, n))
+    fresh_ranking = share(ads.top_ads_by_province(touched_totals, n))
     ranking = merge.replace_groups(state.ranking, fresh_ranking, ["click_date", "province"])
 
     added = merge.union_all(state.added, offenders.select("user_id", "added_batch"))
@@ -242,7 +245,7 @@ def process_micro_batch(feed_batch: DataFrame, batch_id: int, store, fallback: P
         return held[-1]
 
     try:
-        new_state = apply_batches(clicks, state, max_clicks, threshold, n, materialize=persist)
+        new_state = apply_batches(clicks, state, max_clicks, threshold, n, materialize=persist, share=persist)
         tables = new_state.tables()
         if not first:
             # Only the dates this batch touched change; the semi-join on the
@@ -344,7 +347,7 @@ def process_micro_batch_jdbc(feed_batch: DataFrame, batch_id: int, url: str,
 
     try:
         state = load_jdbc_state(spark, url, names, properties)
-        deltas = apply_batches(clicks, state, max_clicks, threshold, n, materialize=persist).deltas
+        deltas = apply_batches(clicks, state, max_clicks, threshold, n, materialize=persist, share=persist).deltas
         targets = {
             "ledger": (names.ledger, CLICK_KEY, "accumulate", "clicks"),
             "totals": (names.totals, TOTALS_KEY, "accumulate", "clicks"),
