@@ -56,6 +56,25 @@ def stream_rejected_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     return banned.unionByName(bursts)
 
 
+def stream_offender_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each user the stream blacklists, the (date, ad) whose ledger total
+    exceeded the limit in the batch that added them, with that total."""
+    from pyspark.sql import functions as F
+
+    from adpulse.operators import adclicks as ads
+
+    clicks = click_events(load_table(spark, base_dir, "ad_click_feed"), with_batch=True)
+    stored = load_table(spark, base_dir, "ad_blocklist")
+    ledger = load_table(spark, base_dir, "ad_click_ledger")
+    valid = ads.drop_bursts(ads.click_counts(ads.exclude_listed(clicks, stored, "user_id")), pipe.MAX_CLICKS)
+    totals = pipe.running_daily_totals(valid, ledger)
+    added = replay(spark, base_dir).added
+    crossing = totals.join(added, on="user_id", how="inner").where(
+        (F.col("batch_start") == F.col("added_batch")) & (F.col("total") > pipe.THRESHOLD)
+    )
+    return crossing.select("user_id", "added_batch", "click_date", "ad_id", F.col("total").cast("long"))
+
+
 def stream_blacklist(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users the stream adds to the blacklist, with the batch that added them."""
     return replay(spark, base_dir).added
@@ -113,6 +132,15 @@ SELECT msg_id, batch_start, user_id, 'listed' AS reason FROM tagged WHERE is_lis
 UNION ALL
 SELECT msg_id, batch_start, user_id, 'burst' AS reason FROM open_keyed WHERE n > 1"""
 
+STREAM_OFFENDER_DAYS_SQL = f"""{_STREAM_CTE},
+daily AS (SELECT p.user_id, p.click_date, p.ad_id, p.batch_start,
+                 coalesce(b.base, 0) + sum(p.n) OVER (PARTITION BY p.user_id, p.click_date, p.ad_id
+                   ORDER BY p.batch_start ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS total
+          FROM per_batch p LEFT JOIN base b USING (user_id, click_date, ad_id))
+SELECT d.user_id, a.added_batch, d.click_date, d.ad_id, CAST(d.total AS BIGINT) AS total
+FROM daily d JOIN added a ON d.user_id = a.user_id AND d.batch_start = a.added_batch
+WHERE d.total > 50"""
+
 STREAM_BLACKLIST_SQL = f"{_STREAM_CTE}\nSELECT user_id, added_batch FROM added"
 
 STREAM_LEDGER_SQL = f"""{_STREAM_CTE}

@@ -96,15 +96,13 @@ def initial_state(spark: SparkSession, blocklist: DataFrame, ledger: DataFrame)
     )
 
 
-def first_offending_batch(valid_counts: DataFrame, ledger: DataFrame,
-                          threshold: int = THRESHOLD) -> DataFrame:
-    """Per user, the first batch after which a (date, ad) ledger total
-    exceeds ``threshold``: ``(user_id, added_batch)``.
+def running_daily_totals(valid_counts: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Ledger total of each (user, date, ad) after every batch that touched it.
 
     ``valid_counts`` are burst-filtered per-batch key counts of users not yet
     listed.  They are summed per (user, date, ad, batch); the stored ledger
-    total of each touched (user, date, ad) is the starting point of a running
-    sum over the batches.  The window runs over per-batch aggregates of one
+    total of the (user, date, ad) is the starting point of a running sum over
+    the batches.  The window runs over per-batch aggregates of one
     (user, date, ad), so its size is bounded by the number of batches.
     """
     per_batch = valid_counts.groupBy("user_id", "click_date", "ad_id", "batch_start").agg(
@@ -116,9 +114,17 @@ def first_offending_batch(valid_counts: DataFrame, ledger: DataFrame,
         .orderBy("batch_start")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    totals = per_batch.join(base, on=["user_id", "click_date", "ad_id"], how="left").select(
-        "user_id", "batch_start", (F.coalesce(F.col("base"), F.lit(0)) + running).alias("total")
+    return per_batch.join(base, on=["user_id", "click_date", "ad_id"], how="left").select(
+        "user_id", "click_date", "ad_id", "batch_start",
+        (F.coalesce(F.col("base"), F.lit(0)) + running).alias("total"),
     )
+
+
+def first_offending_batch(valid_counts: DataFrame, ledger: DataFrame,
+                          threshold: int = THRESHOLD) -> DataFrame:
+    """Per user, the first batch after which a (date, ad) ledger total
+    exceeds ``threshold``: ``(user_id, added_batch)``."""
+    totals = running_daily_totals(valid_counts, ledger)
     return (
         totals.where(F.col("total") > threshold)
         .groupBy("user_id")
