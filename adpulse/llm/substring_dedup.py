@@ -121,17 +121,20 @@ def _shared_windows(texts: DataFrame, lengths: list[int], level: int) -> DataFra
             owners = np.repeat(np.arange(len(texts)), [len(f) for f in found])
             windows = np.concatenate([*found, np.zeros(0, np.uint64)])
             first, several = _first_of_each(windows, owners)
-            # Rows that are settled already go to any task; the others meet by window.
-            meet = np.where(owners == first, windows, _mixed(windows + owners.astype(np.uint64)))
-            yield _columns(meet=meet.view(np.int64), window=windows.view(np.int64), doc_id=ids[owners], several=several)
+            # One document asks for each window; where a second has it, the answer is known.
+            asks = owners == first
+            yield _columns(meet=windows[asks].view(np.int64), doc_id=ids[owners[asks]], window=np.zeros(asks.sum(), np.int64))
+            known, owners = windows[several], owners[several]
+            yield _columns(meet=_mixed(known + owners.astype(np.uint64)).view(np.int64), doc_id=ids[owners], window=known.view(np.int64))
 
-    met = texts.mapInArrow(send, "meet long, window long, doc_id long, several boolean")
-    rows = F.count("*").over(Window.partitionBy("meet"))
-    return met.withColumn("rows", rows).where("several OR rows > 1").groupBy("doc_id").agg(F.collect_list("window").alias("shared"))
+    met = texts.mapInArrow(send, "meet long, doc_id long, window long")
+    window = F.when(F.col("window") != 0, F.col("window")).when(F.col("rows") > 1, F.col("meet"))
+    return met.withColumn("rows", F.count("*").over(Window.partitionBy("meet"))).where("window != 0 OR rows > 1").groupBy("doc_id").agg(
+        F.collect_list(window).alias("shared"))
 
 
 def _repeated_runs(texts: DataFrame, lengths: list[int]) -> DataFrame:
-    """For each document, the places (start, stop) of words in runs that an earlier document has."""
+    """For each document, what an earlier document has: stretches of words, and hashes of single runs."""
     run, last = lengths[-1], len(lengths) - 1
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,20 +151,21 @@ def _repeated_runs(texts: DataFrame, lengths: list[int]) -> DataFrame:
             places = np.concatenate([*places, np.zeros(0, np.int64)])
             first, _ = _first_of_each(windows, owners)
             settled = ids[first] < ids[owners] if len(owners) else np.zeros(0, bool)
-            yield _columns(meet=windows[~settled].view(np.int64), doc_id=ids[owners[~settled]], start=places[~settled],
-                           stop=places[~settled] + run, settled=np.zeros((~settled).sum(), bool))
+            asks, at = np.unique(windows[~settled], return_index=True)
+            nowhere = np.zeros(len(asks), np.int64)
+            yield _columns(meet=asks.view(np.int64), doc_id=ids[owners[~settled][at]], start=nowhere, stop=nowhere)
             # Neighbouring runs that are settled become one stretch.
             owners, places = owners[settled], places[settled]
             begins = np.flatnonzero(np.r_[True, (np.diff(places) != 1) | (np.diff(owners) != 0)]) if len(places) else places
             ends = np.r_[begins[1:], len(places)].astype(np.int64)[:len(begins)] - 1
             spread = _mixed(ids[owners[begins]].astype(np.uint64) * ODD + places[begins].astype(np.uint64))
-            yield _columns(meet=spread.view(np.int64), doc_id=ids[owners[begins]], start=places[begins],
-                           stop=places[ends] + run, settled=np.ones(len(begins), bool))
+            yield _columns(meet=spread.view(np.int64), doc_id=ids[owners[begins]], start=places[begins], stop=places[ends] + run)
 
-    met = texts.mapInArrow(send, "meet long, doc_id long, start long, stop long, settled boolean")
-    earliest = F.min("doc_id").over(Window.partitionBy("meet"))
-    return met.withColumn("earliest", earliest).where("settled OR earliest < doc_id").groupBy("doc_id").agg(
-        F.collect_list("start").alias("starts"), F.collect_list("stop").alias("stops"))
+    met = texts.mapInArrow(send, "meet long, doc_id long, start long, stop long")
+    earliest, placed = F.min("doc_id").over(Window.partitionBy("meet")), F.col("stop") > 0
+    return met.withColumn("earliest", earliest).where("stop > 0 OR earliest < doc_id").groupBy("doc_id").agg(
+        F.collect_list(F.when(placed, F.col("start"))).alias("starts"), F.collect_list(F.when(placed, F.col("stop"))).alias("stops"),
+        F.collect_list(F.when(~placed, F.col("meet"))).alias("runs"))
 
 
 def remove_repeated_passages(docs: DataFrame, run: int = 13) -> DataFrame:
@@ -183,9 +187,13 @@ def remove_repeated_passages(docs: DataFrame, run: int = 13) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, removed, kept = [], [], []
-            for text, starts, stops in zip(raw_texts(batch), batch.column("starts").to_pylist(), batch.column("stops").to_pylist()):
+            marks = (batch.column(name).to_pylist() for name in ("starts", "stops", "runs"))
+            for text, starts, stops, runs in zip(raw_texts(batch), *marks):
                 words = text.split()
                 counts.append(len(words))
+                if runs:
+                    found = np.isin(window_hashes(words, lengths)[-1], np.array(runs, np.int64).view(np.uint64))
+                    starts, stops = [*starts, *np.flatnonzero(found)], [*stops, *np.flatnonzero(found) + run]
                 if starts:
                     edges = np.zeros(len(words) + 1, np.int64)
                     np.add.at(edges, np.minimum(starts, len(words)), 1)
