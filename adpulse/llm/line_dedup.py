@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from adpulse.llm import cuckoo
-from adpulse.llm.shared import given_id, keyed, raw_texts, scratch_folder
+from adpulse.llm.shared import given_id, keyed, raw_texts, scratch_folder, stored
 
 SPACE = b" \t\n\v\f\r"
 BROADCAST_BYTES = 64 << 20
@@ -162,7 +162,9 @@ class LineIndex:
         shortest = self.shortest
         if not self.changes:
             self.add(docs.limit(0))
-        repeated = self.references(docs, self._known()).join(self.counts(), "line").where("doc_id != last")
+        # Counts are stored, so that Spark can split the tasks of a very frequent line in this join.
+        counts = stored(self.counts(), "line-counts")
+        repeated = self.references(docs, self._known()).join(counts, "line").where("doc_id != last")
         drops = repeated.groupBy("doc_id").agg(F.collect_set("line").alias("drops"))
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
