@@ -8,12 +8,13 @@ to groups of three, two and one.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,49 +31,58 @@ def letter_groups(word: str, size: int) -> list[str]:
     return [marked[i:i + size] for i in range(len(marked) - size + 1)]
 
 
-def _log_shares(counts: dict[str, np.ndarray], languages: int) -> dict[str, np.ndarray]:
-    """Smoothed log frequency of each entry in each language."""
-    totals = sum(counts.values(), np.zeros(languages))
-    return {entry: np.log((n + 0.5) / (totals + 0.5 * len(counts))) for entry, n in counts.items()}
+@dataclass
+class LogShares:
+    """Smoothed log frequencies: one row of ``scores`` for each entry, one column for each language."""
+
+    rows: dict[str, int]
+    scores: np.ndarray
+
+    @classmethod
+    def count(cls, entries: Iterable[str], counts: np.ndarray) -> LogShares:
+        """``counts`` has a row for each of ``entries``, which may repeat."""
+        rows: dict[str, int] = {}
+        places = [rows.setdefault(entry, len(rows)) for entry in entries]
+        totals = np.zeros((len(rows), counts.shape[1]))
+        np.add.at(totals, places, counts)
+        return cls(rows, np.log((totals + 0.5) / (totals.sum(axis=0) + 0.5 * len(rows))).astype(np.float32))
 
 
 @dataclass
 class LanguageModel:
-    """Log frequencies of words and, by length, of letter groups, in the order of ``languages``."""
+    """Scores of words and, by length, of letter groups, in the order of ``languages``."""
 
     languages: list[str]
-    words: dict[str, np.ndarray]
-    groups: list[dict[str, np.ndarray]]
+    words: LogShares
+    groups: list[LogShares]
 
     @classmethod
-    def from_counts(cls, counts: list[tuple[str, str, int]]) -> LanguageModel:
-        """Build a model from (language, word, count)."""
-        languages = sorted({language for language, _, _ in counts})
-        words: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
-        for language, word, n in counts:
-            words[word][languages.index(language)] += n
+    def from_counts(cls, counts: pd.DataFrame) -> LanguageModel:
+        """Build a model from the columns ``language``, ``word`` and ``n``."""
+        languages = sorted(counts["language"].unique())
+        columns = np.searchsorted(languages, counts["language"]) if languages else []
+        table = np.zeros((len(counts), len(languages)))
+        table[np.arange(len(counts)), columns] = counts["n"]
         groups = []
         for size in range(1, LONGEST_GROUP + 1):
-            found: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(len(languages)))
-            for word, n in words.items():
-                for group in letter_groups(word, size):
-                    found[group] += n
-            groups.append(_log_shares(found, len(languages)))
-        return cls(languages, _log_shares(words, len(languages)), groups)
+            found = [letter_groups(word, size) for word in counts["word"]]
+            owners = np.repeat(np.arange(len(found)), [len(f) for f in found])
+            groups.append(LogShares.count((g for f in found for g in f), table[owners]))
+        return cls(languages, LogShares.count(counts["word"], table), groups)
 
     def back_off(self, word: str) -> np.ndarray:
         """Mean score of the longest letter groups of which any is known."""
         for size in range(LONGEST_GROUP, 0, -1):
-            known = [self.groups[size - 1][g] for g in letter_groups(word, size) if g in self.groups[size - 1]]
+            level = self.groups[size - 1]
+            known = [level.rows[g] for g in letter_groups(word, size) if g in level.rows]
             if known:
-                return np.mean(known, axis=0)
-        return np.zeros(len(self.languages))
+                return level.scores[known].mean(axis=0)
+        return np.zeros(len(self.languages), np.float32)
 
     def predictor(self):
         """A function from a text to its language and the probability of that language."""
-        row_of = {word: i for i, word in enumerate(self.words)}
-        scores = np.array([*self.words.values()]).reshape(-1, len(self.languages))
-        back_off = lru_cache(200_000)(self.back_off)
+        row_of, scores = self.words.rows, self.words.scores
+        back_off = lru_cache(100_000)(self.back_off)
 
         def predict(text: str | None) -> tuple[str, float]:
             words = LETTERS.findall((text or "").lower())
@@ -81,7 +91,7 @@ class LanguageModel:
                 return UNKNOWN, 0.0
             rows = [row_of.get(word, -1) for word in words]
             seen = np.array(rows)
-            total = scores[seen[seen >= 0]].sum(axis=0)
+            total = scores[seen[seen >= 0]].sum(axis=0, dtype=np.float64)
             for word, row in zip(words, rows):
                 if row < 0:
                     total = total + back_off(word)
@@ -102,7 +112,7 @@ def learn_languages(docs: DataFrame, language: str = "lang", sample: int = 20_00
     labelled = docs.select(F.col(language).alias("language"), "text").where("language IS NOT NULL AND text IS NOT NULL")
     rows = labelled.count()
     if not rows:
-        return LanguageModel([], {}, [{} for _ in range(LONGEST_GROUP)])
+        return LanguageModel.from_counts(pd.DataFrame({"language": [], "word": [], "n": []}))
     chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(2**31)) < int(2**31 * min(1.0, sample / rows)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,20 +128,20 @@ def learn_languages(docs: DataFrame, language: str = "lang", sample: int = 20_00
     counts = stored(chosen.mapInArrow(count, "language string, word string, n long").groupBy("language", "word").agg(
         F.sum("n").alias("n")), "word-counts")
     names = [r["language"] for r in counts.select("language").distinct().collect()]
-    top = [r for name in names for r in counts.where(F.col("language") == name).orderBy(F.desc("n"), "word").limit(vocabulary).collect()]
-    return LanguageModel.from_counts([(r["language"], r["word"], r["n"]) for r in top])
+    return LanguageModel.from_counts(pd.concat([
+        counts.where(F.col("language") == name).orderBy(F.desc("n"), "word").limit(vocabulary).toPandas() for name in names]))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1) to ``docs``, judging whole texts.
+def identify_languages(docs: DataFrame, model: LanguageModel, names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """Add ``lang_pred`` and ``score`` (0 to 1), or so ``names``, to ``docs``, judging whole texts.
 
     A null text or one without any letter is ``und`` with score 0.  Columns of
     those names that ``docs`` already has are replaced.
     """
     spark: SparkSession = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)  # bounded by the vocabulary of the model
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    fields = ", ".join(f"`{name}` {kind}" for name, kind in docs.select(*kept).dtypes)
+    kept = [c for c in docs.columns if c not in names]
+    fields = ", ".join(f"`{column}` {kind}" for column, kind in docs.select(*kept).dtypes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         predict = shared.value.predictor()
@@ -139,9 +149,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             found = [predict(text) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
-                [*batch.schema.names, "lang_pred", "score"])
+                [*batch.schema.names, *names])
 
-    return docs.select(*kept).mapInArrow(run, f"{fields}, lang_pred string, score double")
+    return docs.select(*kept).mapInArrow(run, f"{fields}, `{names[0]}` string, `{names[1]}` double")
 
 
 def held_out(doc_id: Column) -> Column:
@@ -159,5 +169,9 @@ def predicted_languages(docs: DataFrame) -> DataFrame:
 def keep_known_languages(docs: DataFrame, least: float = 0.5) -> DataFrame:
     """The documents whose language is recognised with probability ``least`` or more, columns unchanged."""
     model = learn_languages(docs)
-    judged = identify_languages(docs.select(F.struct(*docs.columns).alias("row"), "text"), model)
-    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least)).select("row.*")
+    free = "judged"
+    while any(column.startswith(free) for column in docs.columns):
+        free += "_"
+    language, score = f"{free}_language", f"{free}_score"
+    judged = identify_languages(docs, model, (language, score))
+    return judged.where((F.col(language) != UNKNOWN) & (F.col(score) >= least)).select(*docs.columns)

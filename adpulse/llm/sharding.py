@@ -55,8 +55,8 @@ def shard_slots(docs: DataFrame, shards: int, dimensions: Mapping[str, Column],
     quantiles into ``2**bits`` steps, null first.  Documents in one grid cell
     are ordered by a hash of their id.  Shards differ by one row at most, also
     when most documents share one cell or repeat an id.  With fewer documents
-    than shards, some shards stay empty.  ``docs`` must not have columns named
-    ``cell``, ``spread``, ``before``, ``shard`` or ``slot``.
+    than shards, some shards stay empty.  Columns named ``shard`` or ``slot``
+    that ``docs`` already has are replaced.
     """
     steps, names = 1 << bits, list(dimensions)
     if len(names) * bits > 12:
@@ -70,11 +70,13 @@ def shard_slots(docs: DataFrame, shards: int, dimensions: Mapping[str, Column],
     places = {cell: hilbert_index(cell, bits) for cell in product(range(steps), repeat=len(names))}
     place = F.element_at(F.lit([places[c] for c in sorted(places)]),
                          sum((step(n) * steps ** (len(names) - 1 - i) for i, n in enumerate(names)), F.lit(1)))
-    ranked = running_totals(docs.withColumns({
-        "cell": place, "spread": F.xxhash64(F.lit("shard"), "doc_id"), "one_row": F.lit(1).cast("long")}), "one_row", restart=False)
-    return ranked.withColumn("shard", F.expr(f"int((before * {shards}L) div {max(1, cuts['rows'])}L)")).withColumn(
-        "slot", F.expr(f"before - ((shard * {cuts['rows']}L + {shards - 1}L) div {shards}L)")).drop(
-        "cell", "spread", "before", "one_row")
+    whole = F.struct(*[c for c in docs.columns if c not in ("shard", "slot")])
+    ranked = running_totals(docs.select(
+        whole.alias("document"), "doc_id", place.alias("cell"), F.xxhash64(F.lit("shard"), "doc_id").alias("spread"),
+        F.lit(1).cast("long").alias("one")), "one", restart=False)
+    rows = max(1, cuts["rows"])
+    return ranked.withColumn("shard", F.expr(f"int((before * {shards}L) div {rows}L)")).select(
+        "document.*", "shard", F.expr(f"before - ((shard * {rows}L + {shards - 1}L) div {shards}L)").alias("slot"))
 
 
 def document_dimensions(docs: DataFrame) -> dict[str, Column]:

@@ -75,16 +75,18 @@ def judge_urls(urls: DataFrame, labelled: DataFrame, rules: Mapping[str, str] =
     blocked addresses, for the ``known`` most frequent of each; rarer ones get
     the overall share.  Without both labels present, every address gets the
     label that is (allow if there is none).  A null address is judged as an
-    empty one.
+    empty one.  Columns of the added names that ``urls`` has are replaced.
     """
     spark = urls.sparkSession
     parts = lambda df: df.withColumns(url_parts(F.col("url")))
     labelled = labelled.where("blocked IS NOT NULL").select("url", F.col("blocked").cast("double").alias("blocked"))
     total = labelled.agg(F.count("*").alias("rows"), F.avg("blocked").alias("share")).first()
-    judged = parts(urls).withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
+    added = ["host", "path", "rule", "verdict"]
+    page = F.struct(*[c for c in urls.columns if c not in added]).alias("page")
+    judged = parts(urls.select(page, "url")).withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
     ruled = F.coalesce(*[F.when(F.col("rule") == rule, F.lit(verdict)) for rule, verdict in rules.items()])
     if not total["rows"] or total["share"] in (0.0, 1.0):
-        return judged.withColumn("verdict", F.coalesce(ruled, F.lit("block" if total["share"] else "allow")))
+        return judged.withColumn("verdict", F.coalesce(ruled, F.lit("block" if total["share"] else "allow"))).select("page.*", *added)
 
     keep = F.pmod(F.xxhash64("url"), F.lit(2**31)) < int(2**31 * min(1.0, sample / total["rows"]))
     training = stored(lexical_features(parts(labelled.where(keep))), "url-features")
@@ -106,7 +108,7 @@ def judge_urls(urls: DataFrame, labelled: DataFrame, rules: Mapping[str, str] =
     trees = GBTClassifier(labelCol="blocked", maxIter=10, maxDepth=4, seed=7).fit(described(training).select("features", "blocked"))
     scored = trees.transform(described(lexical_features(judged)))
     guess = F.when(vector_to_array("probability")[1] > 0.5, F.lit("block")).otherwise(F.lit("allow"))
-    return scored.withColumn("verdict", F.coalesce(ruled, guess)).select(*urls.columns, "host", "path", "rule", "verdict")
+    return scored.withColumn("verdict", F.coalesce(ruled, guess)).select("page.*", *added)
 
 
 def labels_from_rules(urls: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
