@@ -133,7 +133,7 @@ def transcript_digests(conversations: DataFrame) -> DataFrame:
     turn, each followed by a line break), ``loss_chars`` and ``loss_sha256``
     (the text the loss counts) and ``formatted_chars``.
     """
-    read = format_trees(threads(conversations)).select(
+    read = format_trees(stored(threads(conversations), "threads")).select(
         "tree_id", "transcript", read_turns(F.col("transcript")).alias("turns"),
         read_learned(F.col("transcript"), F.col("loss_spans")).alias("learned"))
     said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
