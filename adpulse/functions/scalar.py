@@ -18,7 +18,7 @@ MS_PER_MINUTE = 60_000
 
 # Characters removed by a JVM-style trim: every code point up to U+0020
 # (spaces, tabs, carriage returns and the other control characters).
-_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_CONTROL_EDGES = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # Greeting put before each name by ``greet``.
 GREETING = "HelloWorld"

@@ -62,22 +62,11 @@ def explode_tokens(df: DataFrame, col: str, sep: str = ",", out: str = "token")
     return df.withColumn(out, F.explode(split_fields(col, sep)))
 
 
-def cartesian(left: DataFrame, right: DataFrame, max_right_rows: int | None = None) -> DataFrame:
-    """Every pair of rows, duplicates kept.
-
-    The output is the product of the two sizes, so this is meant for a
-    bounded right side such as a dimension.  With ``max_right_rows`` the right
-    side is counted first; when it is within the bound and has one column,
-    it becomes one array computed once as a scalar subquery, and each left
-    row fans out over it in place, with no join.  Otherwise Spark's
-    partitioned product is used.
+def cartesian(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Every pair of rows, nulls and duplicates kept.
+
+    The output is the product of the two sizes, whatever they are.
     """
-    if max_right_rows is not None and right.count() <= max_right_rows:
-        if len(right.columns) == 1:
-            name = right.columns[0]
-            values = right.agg(F.collect_list(name)).scalar()
-            return left.select("*", F.explode(values).alias(name))
-        return left.crossJoin(F.broadcast(right))
     return left.crossJoin(right)
 
 
@@ -217,10 +206,9 @@ def visit_stats(df: DataFrame, keys: list[str], item: str) -> DataFrame:
 def visit_breakdown(df: DataFrame, keys: list[str], item: str) -> DataFrame:
     """Each key's total rows joined to its rows per item.
 
-    Both sides are pre-aggregated before the join, and the join is an
-    equi-join on the key, so adaptive execution can split the partition of a
-    hot key across tasks (a window over the key could not be split).
+    The totals are sums of the counts per item, so the rows are read once and
+    reduced before anything is joined.
     """
     per_item = df.groupBy(*keys, item).agg(F.count(F.lit(1)).alias("url_views"))
-    totals = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("total"))
+    totals = per_item.groupBy(*keys).agg(F.sum("url_views").alias("total"))
     return per_item.join(totals, on=keys, how="inner").select(*keys, item, "total", "url_views")

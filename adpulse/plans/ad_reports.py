@@ -151,11 +151,11 @@ def click_positions(spark: SparkSession, base_dir: str) -> DataFrame:
     return rel.with_positions(clicks, ["ts", "msg_id"], "position").select("msg_id", "position")
 
 
-def blacklist_province_pairs(spark: SparkSession, base_dir: str, max_provinces: int = 10_000) -> DataFrame:
+def blacklist_province_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every blacklist row paired with every stored province, repeats kept."""
     listed = load_table(spark, base_dir, "ad_blocklist").select("user_id", "added_at")
     provinces = load_table(spark, base_dir, "ad_city_totals").select("province").distinct()
-    return rel.cartesian(listed, provinces, max_right_rows=max_provinces)
+    return rel.cartesian(listed, provinces)
 
 
 def ledger_click_range(spark: SparkSession, base_dir: str, lo: int = 13, hi: int = 19) -> DataFrame:

@@ -19,23 +19,33 @@ TOTALS_KEY = ["click_date", "ad_id", "province", "city"]
 
 BATCH_SECONDS = 10
 
+# Copies share their arrival time.  Jobs whose batches close on a watermark
+# forget messages after this delay; all others remember every message.
+BATCH_DEDUPE_DELAY = "1 minute"
 
-# Redelivered copies share their arrival time, so on a stream the
-# de-duplication state only needs to outlive a short arrival-time delay.
-STREAM_DEDUPE_DELAY = "1 minute"
+# The largest distance from 1970 that a timestamp (in microseconds) can hold.
+MAX_MS = (2**63 - 1) // 1000
 
 
-def drop_copies(df: DataFrame, key: str, time_col: str = "arrival_ts") -> DataFrame:
+def fits_timestamp(ms: Column | str) -> Column:
+    """Whether an epoch-millisecond value can be a timestamp."""
+    return (F.col(ms) if isinstance(ms, str) else ms).between(-MAX_MS, MAX_MS)
+
+
+def drop_copies(df: DataFrame, key: str, time_col: str = "arrival_ts", delay: str | None = None) -> DataFrame:
     """One row per ``key``, for feeds whose rows with equal ``key`` are copies.
 
     On a table this is a hash ``distinct`` over the (projected) columns:
     copies are identical, so it keeps exactly one row per key, and the
-    shuffle is on the whole row, which spreads a hot user or ad evenly.  On a
-    stream the state is bounded by a watermark on ``time_col`` instead of
-    growing with every key ever seen.
+    shuffle is on the whole row, which spreads a hot user or ad evenly.  A
+    stream remembers every key, so a row counts however late it lands.  With
+    ``delay``, a watermark on ``time_col`` bounds that state, and rows behind
+    it are dropped.
     """
+    if df.isStreaming and delay:
+        return df.withWatermark(time_col, delay).dropDuplicatesWithinWatermark([key])
     if df.isStreaming:
-        return df.withWatermark(time_col, STREAM_DEDUPE_DELAY).dropDuplicatesWithinWatermark([key])
+        return df.dropDuplicates([key])
     return df.distinct()
 
 
@@ -43,7 +53,8 @@ def click_events(feed: DataFrame, keep: list[str] | None = None,
                  with_batch: bool = False, dedupe: bool = True) -> DataFrame:
     """Valid clicks of the ad-click feed, one per message id.
 
-    A click needs all of click_ms, ip, user_id, ad_id, province and city;
+    A click needs all of click_ms, ip, user_id, ad_id, province and city, and
+    a time that a timestamp can hold;
     text is kept exactly as received.  ``ts`` is the click instant and
     ``click_date`` its UTC date.  ``with_batch`` adds ``batch_start``, the
     10-second arrival interval the record was delivered in.  ``keep`` limits
@@ -52,7 +63,7 @@ def click_events(feed: DataFrame, keep: list[str] | None = None,
     cond = None
     for c in CLICK_FIELDS:
         cond = F.col(c).isNotNull() if cond is None else cond & F.col(c).isNotNull()
-    clicks = feed.where(cond)
+    clicks = feed.where(cond & fits_timestamp("click_ms"))
     cols = {
         "msg_id": F.col("msg_id"),
         "ts": F.timestamp_millis(F.col("click_ms")),
@@ -87,8 +98,8 @@ def ad_click_line(feed: DataFrame) -> Column:
     )
 
 
-_WHOLE = r"^[+-]?[0-9]+$"
-_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+_WHOLE = r"^[+-]?[0-9]+\z"
+_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _whole_number(field: Column, data_type: str) -> Column:
@@ -119,7 +130,7 @@ def flag_ad_click_lines(lines: DataFrame, line_col: str = "line",
     )
     valid = (
         (F.col("n_fields") == 6)
-        & F.col("click_ms").isNotNull()
+        & fits_timestamp("click_ms")
         & F.col("user_id").isNotNull()
         & F.col("ad_id").isNotNull()
         & (F.col("ip") != "")
@@ -187,7 +198,7 @@ def flag_user_log_lines(lines: DataFrame, value_col: str = "value",
     valid = (
         (F.col("n_fields") == 6)
         & F.col("log_date").isNotNull()
-        & F.col("ms").isNotNull()
+        & fits_timestamp("ms")
         & F.col("user_id").isNotNull()
         & F.col("page_id").isNotNull()
     )
@@ -211,6 +222,6 @@ def parse_user_log(lines: DataFrame, value_col: str = "value",
     return rows, quarantine
 
 
-def distinct_log_lines(log: DataFrame) -> DataFrame:
+def distinct_log_lines(log: DataFrame, delay: str | None = None) -> DataFrame:
     """One row per log offset: redeliveries are identical copies."""
-    return drop_copies(log, "log_offset")
+    return drop_copies(log, "log_offset", delay=delay)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from adpulse.functions.scalar import split_fields
 from adpulse.operators import adclicks as ads
 from adpulse.operators import relational as rel
-from adpulse.sources.feeds import TOTALS_KEY, click_events, distinct_log_lines, drop_copies, parse_user_log
+from adpulse.sources.feeds import BATCH_DEDUPE_DELAY, TOTALS_KEY, click_events, distinct_log_lines, drop_copies, parse_user_log
 from adpulse.sinks.writers import preview
 
 BATCH = "10 seconds"
@@ -71,7 +71,7 @@ def batch_window(ts: str = "arrival_ts") -> F.Column:
 def batch_token_counts(log_stream: DataFrame) -> DataFrame:
     """Tab-separated tokens per logical batch; append mode emits each batch
     once it is closed."""
-    lines = distinct_log_lines(log_stream.select("log_offset", "arrival_ts", "value"))
+    lines = distinct_log_lines(log_stream.select("log_offset", "arrival_ts", "value"), BATCH_DEDUPE_DELAY)
     tokens = lines.where(F.col("value").isNotNull()).select(
         "arrival_ts", F.explode(split_fields("value", "\t")).alias("token")
     )
@@ -96,7 +96,7 @@ def batch_line_counts(name_stream: DataFrame) -> DataFrame:
 
 def clicks_per_batch(feed_stream: DataFrame) -> DataFrame:
     """Distinct messages received per logical batch, valid or not."""
-    msgs = drop_copies(feed_stream.select("msg_id", "arrival_ts"), "msg_id")
+    msgs = drop_copies(feed_stream.select("msg_id", "arrival_ts"), "msg_id", delay=BATCH_DEDUPE_DELAY)
     return (
         msgs.groupBy(batch_window().alias("b"))
         .agg(F.count(F.lit(1)).alias("records"))

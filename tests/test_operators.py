@@ -67,11 +67,12 @@ def test_concat_by_key_keeps_duplicates_in_value_order(spark):
     assert got == {"a": "b b d", "c": "d"}
 
 
-def test_cartesian_keeps_duplicates(spark):
+def test_cartesian_keeps_duplicates_and_nulls(spark):
     left = spark.createDataFrame([(v,) for v in range(1, 8)], "x int")
-    right = spark.createDataFrame([(1,)] * 7, "y int")
-    out = rel.cartesian(left, right, max_right_rows=10)
-    assert out.count() == 49
+    right = spark.createDataFrame([(1,)] * 7 + [(None,)], "y int")
+    out = rel.cartesian(left, right)
+    assert out.count() == 56
+    assert out.where("y IS NULL").count() == 7
     assert out.groupBy("x", "y").count().where("count = 7").count() == 7
 
 
@@ -164,6 +165,23 @@ def test_time_helpers_are_utc(spark):
     assert (str(r[0]), r[1], r[2], r[3], r[4]) == ("2026-03-03", 0, 0, "2026-03-03", 1772496000123)
 
 
+def test_parsing_and_trimming_at_the_true_end(spark):
+    from adpulse.sources.feeds import click_events, parse_ad_clicks, parse_user_log
+
+    # Made-up lines: a number with a line break, and a time no timestamp can hold.
+    good, largest = "2026-03-02\t1772496000123\t1\t2\tnews\tview\t", 2**63 - 1
+    lines = spark.createDataFrame([(good,), (good.replace("\t1\t", "\t1\r\t"),), (good.replace("1772496000123", str(largest)),)], "value string")
+    rows, quarantine = parse_user_log(lines)
+    assert (rows.count(), quarantine.count()) == (1, 2)
+    clicks, quarantine = parse_ad_clicks(spark.createDataFrame([(f"{largest}\tip\t1\t2\tp\tc",)], "line string"))
+    assert clicks.isEmpty() and quarantine.count() == 1
+    feed = spark.createDataFrame([(1, largest, "ip", 1, 2, "p", "c")], "msg_id long, click_ms long, ip string, user_id long, ad_id int, province string, city string")
+    assert click_events(feed).isEmpty()
+    texts = ["x \u2028", "x \u0085", "\u2029 x", "\t x \r\n"]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(scalar.trim_control("t")).collect()
+    assert [r[0] for r in got] == ["x \u2028", "x \u0085", "\u2029 x", "x"]
+
+
 def test_publish_encoding_round_trips_tab_terminated_lines(spark, sf001):
     from adpulse.sinks.writers import encode_user_log
     from adpulse.sources.feeds import distinct_log_lines, parse_user_log

@@ -2,6 +2,7 @@
 operators on the whole table."""
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -48,6 +49,17 @@ def test_running_totals_stream_equals_table(spark, sf0001, workdir):
     assert rows_of_spark(got) == rows_of_spark(click_streams.running_click_totals(spark, sf0001))
 
 
+def test_streams_count_clicks_that_land_out_of_order(spark, sf0001, workdir):
+    stream = _stream(spark, sf0001, "ad_click_feed", f"{workdir}/in")
+    names = sorted(os.listdir(f"{workdir}/in"))
+    for age, name in enumerate(names):  # the latest slice is now the oldest file
+        os.utime(f"{workdir}/in/{name}", (1_700_000_000 - age, 1_700_000_000 - age))
+    totals = _run_complete(spark, jobs.running_click_totals(stream), workdir, "totals")
+    assert rows_of_spark(totals) == rows_of_spark(click_streams.running_click_totals(spark, sf0001))
+    trend = _run_complete(spark, jobs.click_trend(stream), workdir, "trend")
+    assert rows_of_spark(trend) == rows_of_spark(click_streams.click_trend_windows(spark, sf0001))
+
+
 def test_running_totals_continue_after_restart(spark, sf0001, workdir):
     landing = f"{workdir}/in"
     stream = _stream(spark, sf0001, "ad_click_feed", landing, only=[0])
