@@ -3,7 +3,7 @@
 Each job computes the new contents of one stored table as a DataFrame.  When
 a :class:`adpulse.sinks.store.TableStore` and a batch id are given, the result
 is also committed to the store under that batch id; repeating the same batch
-id changes nothing.
+id for the same table changes nothing.  Several jobs can share a store.
 """
 
 from __future__ import annotations
@@ -20,10 +20,16 @@ from adpulse.sources.tables import load_table
 HEAVY_THRESHOLD = 50
 
 
+def _required(batch_id: int | None) -> int:
+    if batch_id is None:
+        raise ValueError("a store needs the id of the batch, so that it is applied once")
+    return batch_id
+
+
 def _commit(result: DataFrame, store: TableStore | None, batch_id: int | None, name: str) -> DataFrame:
     if store is None:
         return result
-    store.commit(batch_id if batch_id is not None else 0, {name: result})
+    store.commit(_required(batch_id), {name: result})
     return store.read(name)
 
 
@@ -76,12 +82,12 @@ def blacklist_append(spark: SparkSession, base_dir: str, store: TableStore | Non
     """
     clicks = click_events(load_table(spark, base_dir, "ad_click_feed"), keep=["click_date", "user_id", "ad_id"])
     offenders = ads.heavy_clickers(ads.daily_ad_counts(clicks), HEAVY_THRESHOLD).select("user_id")
-    stored = _stored(spark, base_dir, store, "blacklist", "ad_blocklist").select("user_id")
-    new_rows = merge.append_new(stored, offenders, "user_id")
+    stored = _stored(spark, base_dir, store, "blacklist", "ad_blocklist")
+    new_rows = merge.append_new(stored.select("user_id"), offenders, "user_id")
     if store is None:
         return new_rows
     new_rows = new_rows.checkpoint(eager=True)
-    store.commit(batch_id if batch_id is not None else 0, {"blacklist": stored.unionByName(new_rows)})
+    store.commit(_required(batch_id), {"blacklist": stored.unionByName(new_rows, allowMissingColumns=True)})
     return new_rows
 
 

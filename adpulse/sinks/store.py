@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 _COMMITS = "_commits"
 _LOG_SCHEMA = (
     "query string, batch_id long, table string, path string, part_col string, "
-    "part_value string, schema string"
+    "part_value string, schema string, revision int"
 )
 
 
@@ -83,24 +83,29 @@ class TableStore:
         rows = self._log_rows()
         return max((r["batch_id"] for r in rows), default=None)
 
-    def is_committed(self, batch_id: int) -> bool:
-        return any(r["batch_id"] == batch_id for r in self._log_rows())
+    def is_committed(self, batch_id: int, table: str | None = None) -> bool:
+        """Whether the batch was applied, to ``table`` or to any table."""
+        return any(r["batch_id"] == batch_id and table in (None, r["table"]) for r in self._log_rows())
+
+    @staticmethod
+    def _age(row: dict) -> tuple[int, int]:
+        return row["batch_id"], row["revision"] or 0
 
     def read(self, name: str) -> DataFrame | None:
         """The current contents of table ``name`` (None before its first commit)."""
         rows = [r for r in self._log_rows() if r["table"] == name]
         if not rows:
             return None
-        last = max(rows, key=lambda r: r["batch_id"])
+        last = max(rows, key=self._age)
         schema = T.StructType.fromJson(json.loads(last["schema"]))
         if last["part_col"] is None:
             return self.spark.read.schema(schema).parquet(last["path"])
         col = last["part_col"]
-        latest: dict[str, tuple[int, str]] = {}
+        latest: dict[str, tuple[tuple[int, int], str]] = {}
         for r in rows:
             value = r["part_value"]
-            if value is not None and r["batch_id"] >= latest.get(value, (-1, ""))[0]:
-                latest[value] = (r["batch_id"], r["path"])
+            if value is not None and (value not in latest or self._age(r) >= latest[value][0]):
+                latest[value] = (self._age(r), r["path"])
         by_folder: dict[str, list[str]] = {}
         for value, (_, path) in latest.items():
             by_folder.setdefault(path, []).append(f"{path}/{col}={value}")
@@ -119,8 +124,10 @@ class TableStore:
     def commit(self, batch_id: int, tables: dict[str, DataFrame],
                partition_by: dict[str, str] | None = None,
                partition_values: dict[str, list[str]] | None = None) -> bool:
-        """Write ``tables`` as the state after ``batch_id``; False if the batch
-        was committed before (nothing is written then).
+        """Write ``tables`` as the state after ``batch_id``.
+
+        Tables to which the batch was applied before are left as they are;
+        False if that holds for all of them.
 
         For a table named in ``partition_by``, the DataFrame holds the full
         new contents of the partitions it touches; other partitions keep
@@ -130,28 +137,34 @@ class TableStore:
         The tables are written concurrently, then one commit record makes
         them visible together.
         """
-        if self.is_committed(batch_id):
+        tables = {name: df for name, df in tables.items() if not self.is_committed(batch_id, name)}
+        if not tables:
             return False
+        self._write(batch_id, tables, 0, partition_by, partition_values)
+        return True
+
+    def _write(self, batch_id: int, tables: dict[str, DataFrame], revision: int,
+               partition_by: dict[str, str] | None, partition_values: dict[str, list[str]] | None = None) -> None:
         partition_by = partition_by or {}
         partition_values = partition_values or {}
 
         def write(name: str, df: DataFrame) -> list:
-            path = f"{self.root}/{name}/batch={batch_id}"
+            path = f"{self.root}/{self.query}/{name}/batch={batch_id}-{revision}"
             schema = df.schema.json()
             col = partition_by.get(name)
             # Overwrite: a retry of a batch that failed before its commit
             # replaces the partial files of the earlier attempt.
             if col is None:
                 df.write.mode("overwrite").parquet(path)
-                return [(self.query, int(batch_id), name, path, None, None, schema)]
+                return [(self.query, int(batch_id), name, path, None, None, schema, revision)]
             # One writer per partition value: a batch adds one file per date
             # instead of one per task and date, so later reads open few files.
             df.repartition(col).write.mode("overwrite").partitionBy(col).parquet(path)
             values = partition_values.get(name)
             if values is None:
                 values = _partition_values(self.spark, path, col)
-            head = [(self.query, int(batch_id), name, path, col, None, schema)]
-            return head + [(self.query, int(batch_id), name, path, col, str(v), schema) for v in values]
+            head = [(self.query, int(batch_id), name, path, col, None, schema, revision)]
+            return head + [(self.query, int(batch_id), name, path, col, str(v), schema, revision) for v in values]
 
         with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
             written = list(pool.map(lambda item: write(*item), tables.items()))
@@ -160,11 +173,12 @@ class TableStore:
         log.coalesce(1).write.mode("append").parquet(f"{self.root}/{_COMMITS}")
         fields = _LOG_SCHEMA.replace(",", "").split()[0::2]
         self._log_rows().extend(dict(zip(fields, rec)) for rec in records)
-        return True
 
-    def compact(self, batch_id: int, name: str, partition_col: str | None = None) -> bool:
-        """Rewrite the current contents of ``name`` as one version under
-        ``batch_id``.
+    def compact(self, name: str, partition_col: str | None = None) -> bool:
+        """Rewrite the current contents of ``name`` as one version.
+
+        It becomes a revision of the last batch applied to the table, so it
+        uses up no batch id and later batches replace it as usual.
 
         Reads of a partitioned table union one scan per version folder that
         still owns a partition; compacting writes every partition into one
@@ -174,4 +188,6 @@ class TableStore:
         current = self.read(name)
         if current is None:
             return False
-        return self.commit(batch_id, {name: current}, {name: partition_col} if partition_col else None)
+        batch_id, revision = max(self._age(r) for r in self._log_rows() if r["table"] == name)
+        self._write(batch_id, {name: current}, revision + 1, {name: partition_col} if partition_col else None)
+        return True

@@ -289,19 +289,20 @@ class JdbcTables:
     """Names of the maintained tables in the database."""
 
     blacklist: str = "BLACKLIST"
-    ledger: str = "AD_CLICKED"
-    totals: str = "AD_CLICKED_COUNT"
-    ranking: str = "AD_PROVINCE_TOP"
-    trend: str = "AD_CLICKED_TREND"
+    ledger: str = "LEDGER"
+    totals: str = "CITY_TOTALS"
+    ranking: str = "TOP_ADS"
+    trend: str = "MINUTE_TREND"
     batch_log: str = "BATCH_LOG"
 
 
-# Text columns of the staged tables, declared as VARCHAR so the database can
+# Text columns of the staged tables, declared as VARCHAR (of the largest width
+# that embedded databases accept) so the database can
 # compare them as keys.
 JDBC_COLUMN_TYPES = {
-    "ledger": "ip VARCHAR(256), province VARCHAR(1024), city VARCHAR(1024)",
-    "totals": "province VARCHAR(1024), city VARCHAR(1024)",
-    "ranking": "province VARCHAR(1024)",
+    "ledger": "ip VARCHAR(32672), province VARCHAR(32672), city VARCHAR(32672)",
+    "totals": "province VARCHAR(32672), city VARCHAR(32672)",
+    "ranking": "province VARCHAR(32672)",
     "trend": None,
     "added": None,
 }

@@ -42,6 +42,25 @@ def test_store_commits_once_per_batch(spark, workdir):
     assert store.last_batch() == 1
     other = TableStore(spark, f"{workdir}/store", "other")
     assert other.read("t") is None
+    assert other.commit(1, {"t": spark.createDataFrame([(7,)], "x int")})
+    assert _rows(store.read("t")) == [(2,)] and _rows(other.read("t")) == [(7,)]
+
+
+def test_store_jobs_share_a_store(spark, sf0001, workdir):
+    from adpulse.plans import ad_store
+
+    store = TableStore(spark, f"{workdir}/store", "ads")
+    ledger = ad_store.ledger_accumulate_merge(spark, sf0001, store, batch_id=0)
+    totals = ad_store.city_totals_upsert(spark, sf0001, store, batch_id=0)
+    assert totals is not None and not totals.isEmpty()
+    once = ledger.agg({"clicks": "sum"}).first()[0]
+    assert ad_store.ledger_accumulate_merge(spark, sf0001, store, batch_id=1).agg({"clicks": "sum"}).first()[0] > once
+    with pytest.raises(ValueError):
+        ad_store.ledger_accumulate_merge(spark, sf0001, store)
+    listed = spark.read.parquet(f"{sf0001}/ad_blocklist.parquet")
+    ad_store.blacklist_append(spark, sf0001, store, batch_id=0)
+    kept = store.read("blacklist").where("added_at IS NOT NULL")
+    assert kept.columns == listed.columns and kept.exceptAll(listed).isEmpty() and listed.exceptAll(kept).isEmpty()
 
 
 def test_store_merge_jobs_are_idempotent(spark, sf0001, workdir):
@@ -150,7 +169,12 @@ def test_store_compaction_keeps_contents(spark, workdir):
         day = dt.date(2026, 3, 1) + dt.timedelta(days=b)
         store.commit(b, {"t": spark.createDataFrame([(day, "x", b)], schema)}, part)
     before = _rows(store.read("t"))
-    assert store.compact(3, "t", "click_date")
+    assert store.compact("t", "click_date")
     after = store.read("t")
     assert _rows(after) == before
     assert len({f.rsplit("/", 2)[0] for f in after.inputFiles()}) == 1
+    # Compaction uses up no batch id, and later batches replace what it wrote.
+    assert store.last_batch() == 2 and store.is_committed(2)
+    assert store.commit(3, {"t": spark.createDataFrame([(dt.date(2026, 3, 1), "y", 9)], schema)}, part)
+    fresh = TableStore(spark, f"{workdir}/store", "compact")
+    assert _rows(fresh.read("t")) == _rows(store.read("t")) == sorted([(dt.date(2026, 3, 1), "y", 9), *before[1:]])
