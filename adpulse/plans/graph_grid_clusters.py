@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adpulse.operators import clustering as km
 from adpulse.operators import graph, grid
+from adpulse.sinks.writers import write_text
+from adpulse.sources import text
 from adpulse.sources.tables import load_table
 
 GRID_COLUMNS = 100
@@ -34,6 +37,20 @@ def spread_to_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
     return grid.spread_to_neighbours(load_table(spark, base_dir, "grid_cells"), cols=GRID_COLUMNS)
 
 
+def stencil_text(spark: SparkSession, cells_path: str, out_path: str) -> DataFrame:
+    """Read ``i,j,value`` lines, spread them to their neighbours and write the
+    sums as one text file of ``((i,j),value)`` lines, replacing an earlier one.
+
+    Returns the file read back: ``line`` and the three numbers in it.
+    """
+    sums = grid.spread_to_neighbours(text.read_cells(spark, cells_path), cols=GRID_COLUMNS)
+    write_text(sums.select(F.format_string("((%d,%d),%s)", "i", "j", F.col("value").cast("string"))), out_path, files=1, mode="overwrite")
+    line = r"^\(\((-?[0-9]+),(-?[0-9]+)\),(.*)\)\z"
+    return text.read_lines(spark, out_path).toDF("line").select("line", *[
+        F.regexp_extract("line", line, i).cast(kind).alias(name) for i, (name, kind) in enumerate(
+            [("i", "int"), ("j", "int"), ("value", "double")], 1)])
+
+
 def _points(spark: SparkSession, base_dir: str) -> DataFrame:
     return km.valid_points(load_table(spark, base_dir, "feature_points"), dims=3)
 

@@ -1,6 +1,7 @@
 """Friend pairs, the grid stencil and k-means: fixtures and laws."""
 
 import math
+import os
 
 import numpy as np
 import pytest
@@ -129,3 +130,24 @@ def test_approx_distinct_users_error_bounds(spark, data_dir, which):
                  F.avg(F.when(rel_err <= 0.05, 1).otherwise(0))).first()
     assert r[0] == r[1] == r[2]
     assert r[3] <= 0.10 and r[4] >= 0.95
+
+
+def test_stencil_goes_from_text_to_one_text_file(spark, sf0001, workdir):
+    cells = spark.read.parquet(f"{sf0001}/grid_cells.parquet")
+    cells.selectExpr("concat_ws(',', i, j, coalesce(string(value), ''))").write.text(f"{workdir}/cells")
+    wanted = jobs.spread_to_neighbours(spark, sf0001)
+    for _ in range(2):  # a second run replaces the file
+        found = jobs.stencil_text(spark, f"{workdir}/cells", f"{workdir}/sums")
+        assert len([name for name in os.listdir(f"{workdir}/sums") if name.startswith("part-")]) == 1
+        near = found.join(wanted.withColumnRenamed("value", "wanted"), ["i", "j"]).where("abs(value - wanted) < 1e-9")
+        assert near.count() == found.count() == wanted.count()
+    assert found.where("line != concat('((', i, ',', j, '),', string(value), ')')").isEmpty()
+
+
+def test_centres_are_the_means_of_their_points(spark, sf0001):
+    centres = {(r[0], r[1]): r[2] for r in jobs.kmeans_centers(spark, sf0001).collect()}
+    labels = jobs.kmeans_fit(spark, sf0001)
+    points = spark.read.parquet(f"{sf0001}/feature_points.parquet").distinct().join(labels.select("point_id", "cluster"), "point_id")
+    means = points.selectExpr("cluster", "posexplode(features) AS (dim, x)").groupBy("cluster", "dim").avg("x").collect()
+    assert len(centres) == 9
+    assert sorted(r[2] for r in means) == pytest.approx(sorted(centres.values()), abs=0.01)

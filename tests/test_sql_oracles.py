@@ -9,6 +9,7 @@ from tests.oracle import assert_same
 MODULES = [
     "adpulse.plans.ad_reports",
     "adpulse.plans.ad_store",
+    "adpulse.plans.audience_reports",
     "adpulse.plans.ad_stream",
     "adpulse.plans.click_streams",
     "adpulse.plans.log_reports",
