@@ -296,13 +296,12 @@ class JdbcTables:
     batch_log: str = "BATCH_LOG"
 
 
-# Text columns of the staged tables, declared as VARCHAR (of the largest width
-# that embedded databases accept) so the database can
-# compare them as keys.
+# Text columns of the staged tables, declared as VARCHAR so the database can
+# compare them as keys.  Derby compares joined text up to 4,000 characters.
 JDBC_COLUMN_TYPES = {
-    "ledger": "ip VARCHAR(32672), province VARCHAR(32672), city VARCHAR(32672)",
-    "totals": "province VARCHAR(32672), city VARCHAR(32672)",
-    "ranking": "province VARCHAR(32672)",
+    "ledger": "ip VARCHAR(3900), province VARCHAR(3900), city VARCHAR(3900)",
+    "totals": "province VARCHAR(3900), city VARCHAR(3900)",
+    "ranking": "province VARCHAR(3900)",
     "trend": None,
     "added": None,
 }
