@@ -99,63 +99,79 @@ def _stage(df: DataFrame, url: str, staging: str, properties, column_types) -> N
 
 
 def merge_statements(table: str, staging: str, cols: list[str], keys: list[str], mode: str,
-                     value: str | None = None, quote: str = '"',
-                     text_keys: list[str] | tuple = ()) -> list[str]:
-    """SQL that merges ``staging`` into ``table``.
+                     value: str | None = None, text_keys: list[str] | tuple = (),
+                     dialect: str = "standard") -> list[str]:
+    """SQL that merges ``staging`` into ``table``, in the ``standard`` dialect or that of ``mysql``.
 
     ``upsert`` overwrites matched rows, ``accumulate`` adds ``value`` to
     matched rows, ``replace_groups`` deletes every group (``keys``) present in
-    the staging table and inserts the staged rows, and ``insert`` appends
-    the staged rows.  Column names are quoted
-    with ``quote`` because Spark's JDBC writer creates them quoted, keeping
-    their case.  Keys in ``text_keys`` are compared with a sentinel appended,
-    so trailing spaces count even where the database pads strings when it
-    compares them.
+    the staging table and inserts the staged rows, ``insert`` appends the
+    staged rows, and ``replace`` leaves nothing but them.  Column names are
+    quoted because Spark's JDBC writer creates them quoted, keeping their case.
+    Keys in ``text_keys`` are compared exactly: by their bytes in MySQL, which
+    may ignore case, and otherwise with a sentinel appended, because databases
+    may ignore trailing spaces.
     """
+    mysql = dialect == "mysql"
+
     def q(c: str) -> str:
-        return f"{quote}{c}{quote}"
+        return f"`{c}`" if mysql else f'"{c}"'
 
     def same(a: str, b: str, k: str) -> str:
+        if k in text_keys and mysql:
+            return f"CAST({a}.{q(k)} AS BINARY) = CAST({b}.{q(k)} AS BINARY)"
         if k in text_keys:
             return f"({a}.{q(k)} || '|') = ({b}.{q(k)} || '|')"
         return f"{a}.{q(k)} = {b}.{q(k)}"
 
     insert_cols = ", ".join(q(c) for c in cols)
     insert_vals = ", ".join(f"s.{q(c)}" for c in cols)
+    insert = f"INSERT INTO {table} ({insert_cols}) SELECT {insert_cols} FROM {staging}"
     if mode == "insert":
-        return [f"INSERT INTO {table} ({insert_cols}) SELECT {insert_cols} FROM {staging}"]
+        return [insert]
+    if mode == "replace":
+        return [f"DELETE FROM {table}", insert]
     if mode == "replace_groups":
         match = " AND ".join(same("s", table, k) for k in keys)
-        return [
-            f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {match})",
-            f"INSERT INTO {table} ({insert_cols}) SELECT {insert_cols} FROM {staging}",
-        ]
+        return [f"DELETE FROM {table} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {match})", insert]
     others = [c for c in cols if c not in keys]
     if mode == "upsert":
-        sets = ", ".join(f"{q(c)} = s.{q(c)}" for c in others)
+        sets = {c: f"s.{q(c)}" for c in others}
     elif mode == "accumulate":
-        sets = f"{q(value)} = t.{q(value)} + s.{q(value)}"
+        sets = {value: f"t.{q(value)} + s.{q(value)}"}
     else:
         raise ValueError(f"unknown merge mode {mode!r}")
     on = " AND ".join(same("t", "s", k) for k in keys)
+    if mysql:  # which has no MERGE
+        new = ", ".join(f"t.{q(c)} = {v}" for c, v in sets.items())
+        return [
+            f"UPDATE {table} t JOIN {staging} s ON {on} SET {new}",
+            f"INSERT INTO {table} ({insert_cols}) SELECT {insert_vals} FROM {staging} s "
+            f"WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE {on})",
+        ]
+    new = ", ".join(f"{q(c)} = {v}" for c, v in sets.items())
     return [
         f"MERGE INTO {table} t USING {staging} s ON {on} "
-        f"WHEN MATCHED THEN UPDATE SET {sets} "
+        f"WHEN MATCHED THEN UPDATE SET {new} "
         f"WHEN NOT MATCHED THEN INSERT ({insert_cols}) VALUES ({insert_vals})"
     ]
 
 
 def jdbc_merge(df: DataFrame, url: str, table: str, keys: list[str], mode: str, value: str | None = None,
                properties: dict[str, str] | None = None, column_types: str | None = None,
-               batch_log: str | None = None, query: str | None = None, batch_id: int | None = None,
-               quote: str = '"') -> bool:
+               batch_log: str | None = None, query: str | None = None, batch_id: int | None = None) -> bool:
     """Stage ``df`` and merge it into ``table`` in one transaction."""
     staging = f"{table}_STAGE"
     _stage(df, url, staging, properties, column_types)
-    statements = merge_statements(table, staging, df.columns, keys, mode, value, quote, text_columns(df))
+    statements = merge_statements(table, staging, df.columns, keys, mode, value, text_columns(df), dialect_of(url))
     return execute(df.sparkSession, url, statements, properties, batch_log, query, batch_id)
 
 
+def dialect_of(url: str) -> str:
+    """The SQL dialect of the database behind a JDBC address."""
+    return "mysql" if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else "standard"
+
+
 def text_columns(df: DataFrame) -> list[str]:
     """Names of the string columns of ``df``."""
     return [f.name for f in df.schema.fields if f.dataType.typeName() == "string"]

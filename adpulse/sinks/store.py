@@ -1,193 +1,176 @@
-"""A folder of versioned Parquet tables with batch-id commits.
-
-A streaming job that maintains several result tables must apply each
-micro-batch exactly once, even though ``foreachBatch`` may deliver a batch
-again after a failure.  The store gives it that:
-
-* ``commit(batch_id, tables)`` writes each table to a new version folder and
-  then appends one commit record naming the batch and every version.  Until
-  that record exists, none of the new versions is visible, so the tables of a
-  batch change together or not at all.
-* ``is_committed(batch_id)`` lets the job skip a batch it already applied.
-* ``read(name)`` returns the contents named by the latest commits.
-
-A table may be *partitioned* by a column (such as the click date).  Then a
-commit carries only the partitions the batch changed, in full, and earlier
-versions of the other partitions stay in place, so the write cost of a batch
-follows the dates it touched instead of the size of the table.
-
-All reads and writes go through Spark, so the root can be any Hadoop-
-compatible shared path (HDFS, object stores) visible to every executor.
+"""A folder of Parquet tables that a streaming job changes batch by batch.
+
+``foreachBatch`` may deliver a micro-batch again after a failure, and a job
+that maintains several tables must still apply it once.  ``commit`` writes the
+new rows of every table and then one manifest that names the batch and all
+files that count.  Until that manifest exists, none of the new rows is visible,
+so the tables change together or not at all.
+
+A table is a list of *runs*, each written by one commit.  A commit either
+replaces the table or adds a run of increments, so the cost of a batch follows
+the batch and not the size of the table.  ``merge_runs`` keeps the list short:
+sixteen runs of a kind become one of the next larger kind, so a row is
+rewritten a few times in all.
+
+Everything goes through Spark and the Hadoop file system, so the root can be
+any shared path visible to every executor.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_COMMITS = "_commits"
-_LOG_SCHEMA = (
-    "query string, batch_id long, table string, path string, part_col string, "
-    "part_value string, schema string, revision int"
-)
-
-
-def _partition_values(spark: SparkSession, path: str, col: str) -> list[str]:
-    """Partition values present in a freshly written folder, from a listing
-    of its sub-folders through the Hadoop file system (no Spark job)."""
-    jvm = spark.sparkContext._jvm
-    folder = jvm.org.apache.hadoop.fs.Path(path)
-    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(folder):
-        return []
-    prefix = f"{col}="
-    names = [status.getPath().getName() for status in fs.listStatus(folder) if status.isDirectory()]
-    return sorted(name[len(prefix):] for name in names if name.startswith(prefix))
+RUN = "run"  # the column that tells which commit a row came with; later runs sort higher
+FAN_IN = 16
 
 
 class TableStore:
-    """Versioned Parquet tables under ``root``.
+    """Tables under ``root`` that belong to the job ``query``.
 
-    One store (root and query name) has one writer: the streaming query that
-    owns it.  The writer keeps the small commit log in driver memory after
-    reading it once, so a micro-batch costs no extra Spark jobs for
-    bookkeeping.
+    One job has one writer at a time.  The manifest holds a few entries for
+    each table, however many batches there have been.  Runs and manifests that
+    this object wrote are removed at the second commit after they were
+    superseded, and a DataFrame from ``read`` can be used until then; those of
+    earlier sessions stay in the folder unused.
     """
 
     def __init__(self, spark: SparkSession, root: str, query: str = "default"):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.query = query
-        self._log: list | None = None
-
-    def _log_rows(self) -> list:
-        if self._log is None:
-            try:
-                log = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/{_COMMITS}")
-                self._log = [r.asDict() for r in log.where(F.col("query") == self.query).collect()]
-            except Exception as err:  # the log does not exist before the first commit
-                if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                    raise
-                self._log = []
-        return self._log
+        self.folder = f"{root.rstrip('/')}/{query}"
+        self._current: dict | None = None
+        self._made: set[str] = set()
+        self._stale: list[str] = []
+
+    def _path(self, path: str):
+        """A Hadoop path and its file system."""
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return folder, folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _manifest(self) -> dict:
+        if self._current is None:
+            folder, fs = self._path(f"{self.folder}/manifests")
+            names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+            names = sorted(name for name in names if name.endswith(".json"))
+            self._current = {"number": 0, "tables": {}}
+            if names:
+                path, fs = self._path(f"{self.folder}/manifests/{names[-1]}")
+                stream = fs.open(path)
+                try:
+                    self._current = json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+                finally:
+                    stream.close()
+        return self._current
 
     def refresh(self) -> None:
-        """Forget the cached commit log (to see commits of another process)."""
-        self._log = None
+        """Forget the cached manifest (to see commits of another process)."""
+        self._current = None
 
     def last_batch(self) -> int | None:
-        rows = self._log_rows()
-        return max((r["batch_id"] for r in rows), default=None)
+        """The largest batch id applied to any table."""
+        return max((t["batch"] for t in self._manifest()["tables"].values()), default=None)
 
     def is_committed(self, batch_id: int, table: str | None = None) -> bool:
-        """Whether the batch was applied, to ``table`` or to any table."""
-        return any(r["batch_id"] == batch_id and table in (None, r["table"]) for r in self._log_rows())
-
-    @staticmethod
-    def _age(row: dict) -> tuple[int, int]:
-        return row["batch_id"], row["revision"] or 0
-
-    def read(self, name: str) -> DataFrame | None:
-        """The current contents of table ``name`` (None before its first commit)."""
-        rows = [r for r in self._log_rows() if r["table"] == name]
-        if not rows:
-            return None
-        last = max(rows, key=self._age)
-        schema = T.StructType.fromJson(json.loads(last["schema"]))
-        if last["part_col"] is None:
-            return self.spark.read.schema(schema).parquet(last["path"])
-        col = last["part_col"]
-        latest: dict[str, tuple[tuple[int, int], str]] = {}
-        for r in rows:
-            value = r["part_value"]
-            if value is not None and (value not in latest or self._age(r) >= latest[value][0]):
-                latest[value] = (self._age(r), r["path"])
-        by_folder: dict[str, list[str]] = {}
-        for value, (_, path) in latest.items():
-            by_folder.setdefault(path, []).append(f"{path}/{col}={value}")
-        # One read per version folder, restricted to the partitions it still owns.
-        parts = [
-            self.spark.read.schema(schema).option("basePath", folder).parquet(*sorted(paths))
-            for folder, paths in sorted(by_folder.items())
-        ]
-        if not parts:
-            return self.spark.createDataFrame([], schema)
-        out = parts[0]
-        for part in parts[1:]:
-            out = out.unionByName(part)
-        return out.select(*schema.fieldNames())
-
-    def commit(self, batch_id: int, tables: dict[str, DataFrame],
-               partition_by: dict[str, str] | None = None,
-               partition_values: dict[str, list[str]] | None = None) -> bool:
-        """Write ``tables`` as the state after ``batch_id``.
-
-        Tables to which the batch was applied before are left as they are;
-        False if that holds for all of them.
-
-        For a table named in ``partition_by``, the DataFrame holds the full
-        new contents of the partitions it touches; other partitions keep
-        their earlier versions.  ``partition_values`` may list exactly the
-        partitions written (as folder text); otherwise they are taken from
-        the written files.
-        The tables are written concurrently, then one commit record makes
-        them visible together.
+        """Whether the batch, or a later one, was applied to ``table`` or to any table."""
+        tables = self._manifest()["tables"]
+        return any(t["batch"] >= batch_id for name, t in tables.items() if table in (None, name))
+
+    def read(self, name: str, with_run: bool = False) -> DataFrame | None:
+        """All rows of table ``name``, increments as they were added (None before its first commit).
+
+        ``with_run`` adds the column ``run``.
         """
-        tables = {name: df for name, df in tables.items() if not self.is_committed(batch_id, name)}
+        table = self._manifest()["tables"].get(name)
+        return None if table is None else self._read(name, table, [run for run, _ in table["runs"]], with_run)
+
+    def _read(self, name: str, table: dict, runs: list[str], with_run: bool) -> DataFrame:
+        schema = T.StructType.fromJson(json.loads(table["schema"]))
+        base = f"{self.folder}/{name}"
+        rows = self.spark.read.schema(T.StructType([*schema.fields, T.StructField(RUN, T.StringType())])).option(
+            "basePath", base).parquet(*[f"{base}/{RUN}={run}" for run in runs])
+        return rows.select(*schema.fieldNames(), *([RUN] if with_run else []))
+
+    def _write(self, name: str, rows: DataFrame, number: int, column: str | None) -> str:
+        run = f"{number:012d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.folder}/{name}/{RUN}={run}"
+        self._made.add(path)
+        if column is None:
+            rows.write.parquet(path)
+        else:
+            # Small values share a task and large ones are spread over several.
+            rows.hint("rebalance", F.col(column)).write.partitionBy(column).parquet(path)
+        return run
+
+    def commit(self, batch_id: int, tables: dict[str, DataFrame], add: Collection[str] = (),
+               partition_by: dict[str, str] | None = None) -> bool:
+        """Apply a batch: the tables named in ``add`` gain the given rows, the others are replaced.
+
+        Batch ids must not fall.  Tables to which the batch was applied before
+        are left as they are; False if that holds for all of them.  Tables in
+        ``partition_by`` are stored by that column, so readers that filter on
+        it open only the files they need.
+        """
+        tables = {name: rows for name, rows in tables.items() if not self.is_committed(batch_id, name)}
         if not tables:
             return False
-        self._write(batch_id, tables, 0, partition_by, partition_values)
+        manifest, columns = self._manifest(), partition_by or {}
+        number = manifest["number"] + 1
+        with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+            runs = list(pool.map(lambda item: self._write(*item, number, columns.get(item[0])), tables.items()))
+        changed = {}
+        for (name, rows), run in zip(tables.items(), runs):
+            old = manifest["tables"].get(name)
+            earlier = old["runs"] if old and name in add else []
+            changed[name] = {"batch": int(batch_id), "schema": rows.schema.json(), "column": columns.get(name),
+                             "runs": [*earlier, [run, 0]]}
+        self._publish(changed)
         return True
 
-    def _write(self, batch_id: int, tables: dict[str, DataFrame], revision: int,
-               partition_by: dict[str, str] | None, partition_values: dict[str, list[str]] | None = None) -> None:
-        partition_by = partition_by or {}
-        partition_values = partition_values or {}
-
-        def write(name: str, df: DataFrame) -> list:
-            path = f"{self.root}/{self.query}/{name}/batch={batch_id}-{revision}"
-            schema = df.schema.json()
-            col = partition_by.get(name)
-            # Overwrite: a retry of a batch that failed before its commit
-            # replaces the partial files of the earlier attempt.
-            if col is None:
-                df.write.mode("overwrite").parquet(path)
-                return [(self.query, int(batch_id), name, path, None, None, schema, revision)]
-            # One writer per partition value: a batch adds one file per date
-            # instead of one per task and date, so later reads open few files.
-            df.repartition(col).write.mode("overwrite").partitionBy(col).parquet(path)
-            values = partition_values.get(name)
-            if values is None:
-                values = _partition_values(self.spark, path, col)
-            head = [(self.query, int(batch_id), name, path, col, None, schema, revision)]
-            return head + [(self.query, int(batch_id), name, path, col, str(v), schema, revision) for v in values]
-
-        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
-            written = list(pool.map(lambda item: write(*item), tables.items()))
-        records = [rec for recs in written for rec in recs]
-        log = self.spark.createDataFrame(records, _LOG_SCHEMA)
-        log.coalesce(1).write.mode("append").parquet(f"{self.root}/{_COMMITS}")
-        fields = _LOG_SCHEMA.replace(",", "").split()[0::2]
-        self._log_rows().extend(dict(zip(fields, rec)) for rec in records)
-
-    def compact(self, name: str, partition_col: str | None = None) -> bool:
-        """Rewrite the current contents of ``name`` as one version.
-
-        It becomes a revision of the last batch applied to the table, so it
-        uses up no batch id and later batches replace it as usual.
-
-        Reads of a partitioned table union one scan per version folder that
-        still owns a partition; compacting writes every partition into one
-        new folder, so later reads scan one folder.  The contents do not
-        change.
+    def _publish(self, changed: dict[str, dict]) -> None:
+        """Make ``changed`` tables visible in one step."""
+        old = self._manifest()
+        new = {"number": old["number"] + 1, "tables": old["tables"] | changed}
+        path = f"{self.folder}/manifests/{new['number']:012d}.json"
+        draft, fs = self._path(f"{path}.{uuid.uuid4().hex[:8]}")
+        stream = fs.create(draft, False)
+        stream.write(bytearray(json.dumps(new).encode()))
+        stream.close()
+        if not fs.rename(draft, self._path(path)[0]):
+            raise RuntimeError(f"another writer has committed {path}")
+        self._made.add(path)
+        self._current = new
+        superseded = [f"{self.folder}/manifests/{old['number']:012d}.json"]
+        for name in changed.keys() & old["tables"].keys():
+            kept = {run for run, _ in changed[name]["runs"]}
+            superseded += [f"{self.folder}/{name}/{RUN}={run}" for run, _ in old["tables"][name]["runs"] if run not in kept]
+        for gone in self._stale:
+            folder, fs = self._path(gone)
+            fs.delete(folder, True)
+            self._made.discard(gone)
+        self._stale = [path for path in superseded if path in self._made]
+
+    def merge_runs(self, name: str, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows.drop(RUN),
+                   fan_in: int = FAN_IN) -> bool:
+        """Write the newest runs as one once ``fan_in`` of the same kind have gathered.
+
+        ``combine`` gets their rows with the column ``run`` and returns rows
+        that say the same, such as one sum for each key.  Uses up no batch id.
+        Returns whether anything was merged.
         """
-        current = self.read(name)
-        if current is None:
-            return False
-        batch_id, revision = max(self._age(r) for r in self._log_rows() if r["table"] == name)
-        self._write(batch_id, {name: current}, revision + 1, {name: partition_col} if partition_col else None)
-        return True
+        merged = False
+        while table := self._manifest()["tables"].get(name):
+            kind = table["runs"][-1][1]
+            newest = [run for run, level in table["runs"] if level == kind]
+            if len(newest) < max(2, fan_in):
+                break
+            rows = combine(self._read(name, table, newest, with_run=True))
+            run = self._write(name, rows, self._manifest()["number"] + 1, table["column"])
+            self._publish({name: table | {"runs": [*table["runs"][:-len(newest)], [run, kind + 1]]}})
+            merged = True
+        return merged

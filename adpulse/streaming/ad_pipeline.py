@@ -21,8 +21,8 @@ batch is where the running sum of their valid per-batch counts, started from
 the stored ledger, first exceeds the threshold; their clicks count up to and
 including that batch.  :func:`apply_batches` therefore processes any run of
 logical batches in one set of joins, aggregates and windows.  A Spark
-micro-batch may hold one logical batch or thousands, and replaying a landed
-table gives the same tables as the live stream.
+micro-batch may hold a part of a logical batch, one or thousands, and replaying
+a landed table gives the same tables as the live stream.
 
 Scale notes: every window is partitioned by (user, date, ad) over per-batch
 aggregates, so its size is bounded by the number of batches, never by how
@@ -32,7 +32,7 @@ execution can broadcast or split when skewed.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -40,7 +40,8 @@ from pyspark.sql import functions as F
 from adpulse.functions.scalar import time_parts
 from adpulse.operators import adclicks as ads
 from adpulse.operators import merge
-from adpulse.sources.feeds import CLICK_KEY, TOTALS_KEY, click_events
+from adpulse.sinks.store import RUN
+from adpulse.sources.feeds import CLICK_KEY, TOTALS_KEY, click_events, drop_copies
 
 MAX_CLICKS = 1
 THRESHOLD = 50
@@ -51,6 +52,8 @@ TOTALS_SCHEMA = "click_date date, ad_id int, province string, city string, click
 RANKING_SCHEMA = "click_date date, province string, ad_id int, clicks bigint, rank int"
 TREND_SCHEMA = "click_date date, hour int, minute int, ad_id int, clicks bigint"
 BLACKLIST_SCHEMA = "user_id bigint, added_batch timestamp"
+WAITING_SCHEMA = ("msg_id bigint, arrival_ts timestamp, click_ms bigint, ip string, user_id bigint, ad_id int, "
+                  "province string, city string")
 
 
 @dataclass
@@ -68,8 +71,6 @@ class PipelineState:
     totals: DataFrame
     ranking: DataFrame
     trend: DataFrame
-    # Click dates the last applied batches could change (None for a loaded state).
-    dates: DataFrame | None = None
     # What the last applied batches added: increments per table.
     deltas: dict[str, DataFrame] | None = None
 
@@ -187,7 +188,7 @@ def apply_batches(clicks: DataFrame, state: PipelineState, max_clicks: int = MAX
     fresh_trend = passing.groupBy(
         day.alias("click_date"), hour.alias("hour"), minute.alias("minute"), "ad_id"
     ).agg(F.sum("clicks").alias("clicks"))
-    trend = merge.accumulate(state.trend, fresh_trend, ["click_date", "hour", "minute", "ad_id"])
+    trend = merge.accumulate(state.trend, fresh_trend, TREND_KEY)
 
     touched = fresh_totals.select("click_date", "province").distinct()
     touched_totals = totals.join(touched, on=["click_date", "province"], how="left_semi")
@@ -196,7 +197,6 @@ def apply_batches(clicks: DataFrame, state: PipelineState, max_clicks: int = MAX
 
     added = merge.union_all(state.added, offenders.select("user_id", "added_batch"))
     listed = merge.union_all(state.listed, offenders.select("user_id"))
-    dates = grains.select("click_date").distinct()
     deltas = {
         "ledger": ledger_increments,
         "totals": fresh_totals,
@@ -204,7 +204,7 @@ def apply_batches(clicks: DataFrame, state: PipelineState, max_clicks: int = MAX
         "ranking": fresh_ranking,
         "added": offenders.select("user_id", "added_batch"),
     }
-    return PipelineState(listed, added, ledger, totals, ranking, trend, dates, deltas)
+    return PipelineState(listed, added, ledger, totals, ranking, trend, deltas)
 
 
 def stored_totals_view(stored: DataFrame, stream_totals: DataFrame) -> DataFrame:
@@ -215,16 +215,70 @@ def stored_totals_view(stored: DataFrame, stream_totals: DataFrame) -> DataFrame
 # ---------------------------------------------------------------------------
 # Live stream.
 
-STATE_TABLES = ["listed", "added", "ledger", "totals", "ranking", "trend"]
-# Tables stored by click date: a batch rewrites only the dates it touched.
+# What the clicks of the newest 10-second batch are kept as: feed rows.
+FEED_COLUMNS = ["msg_id", "arrival_ts", "click_ms", "ip", "user_id", "ad_id", "province", "city"]
+TREND_KEY = ["click_date", "hour", "minute", "ad_id"]
 DATED_TABLES = {"ledger": "click_date", "totals": "click_date", "ranking": "click_date", "trend": "click_date"}
+# A micro-batch with clicks of more dates reads the stored tables whole.
+LISTED_DATES = 1_000
 
 
-def load_state(store, fallback: PipelineState) -> PipelineState:
-    """The committed state, or ``fallback`` before the first commit."""
-    if store.last_batch() is None:
-        return fallback
-    return PipelineState(*[store.read(name) for name in STATE_TABLES])
+def _sums(keys: list[str]):
+    return lambda rows: rows.groupBy(*keys).agg(F.sum("clicks").cast("long").alias("clicks"))
+
+
+def _newest_groups(rows: DataFrame) -> DataFrame:
+    """Of each (date, province), the ranking stored last: at most ``n`` rows for each run."""
+    newest = F.max(RUN).over(Window.partitionBy("click_date", "province"))
+    return rows.withColumn("newest", newest).where(F.col(RUN) == F.col("newest")).drop(RUN, "newest")
+
+
+# How the increments of each table are merged.
+MERGES = {"ledger": _sums(CLICK_KEY), "totals": _sums(TOTALS_KEY), "trend": _sums(TREND_KEY),
+          "ranking": _newest_groups, "added": lambda rows: rows.drop(RUN)}
+
+
+def finished_batches(feed: DataFrame, waiting: DataFrame | None, persist) -> tuple[DataFrame, DataFrame]:
+    """Split clicks into those of finished 10-second batches and those that wait.
+
+    A micro-batch can end inside a 10-second batch, so the newest batch waits
+    (as feed rows) until a click of a later one arrives.  ``waiting`` are the
+    clicks that waited before.  A click that lands after its batch was finished
+    is applied with the next micro-batch.
+    """
+    rows = feed.select(*FEED_COLUMNS)
+    if waiting is not None:
+        rows = merge.union_all(waiting.select(*FEED_COLUMNS), rows)
+    clicks = persist(click_events(rows, with_batch=True))
+    started = F.unix_micros("batch_start")
+    newest = clicks.agg(F.max(started)).first()[0]
+    return clicks.where(started < F.lit(newest)), clicks.where(started == F.lit(newest)).select(*FEED_COLUMNS)
+
+
+def only_relevant(state: PipelineState, clicks: DataFrame) -> PipelineState:
+    """The part of ``state`` that ``clicks`` can change: their dates, and in the ledger their users."""
+    dates = [r[0] for r in clicks.select("click_date").distinct().limit(LISTED_DATES + 1).collect()]
+
+    def on_dates(table: DataFrame) -> DataFrame:
+        return table.where(F.col("click_date").isin(dates)) if len(dates) <= LISTED_DATES else table
+
+    ledger = on_dates(state.ledger).join(clicks.select("user_id").distinct(), "user_id", "left_semi")
+    return replace(state, ledger=ledger, totals=on_dates(state.totals), ranking=on_dates(state.ranking),
+                   trend=on_dates(state.trend))
+
+
+def stored_state(store) -> PipelineState:
+    """The tables after the last finished batch, with increments not yet summed."""
+    added = store.read("added")
+    return PipelineState(
+        listed=merge.union_all(store.read("listed"), added.select("user_id")), added=added,
+        ledger=store.read("ledger"), totals=store.read("totals"),
+        ranking=_newest_groups(store.read("ranking", with_run=True)), trend=store.read("trend"))
+
+
+def current_state(store, max_clicks: int = MAX_CLICKS, threshold: int = THRESHOLD, n: int = TOP_N) -> PipelineState:
+    """The tables with every click received so far, those of the unfinished batch included."""
+    return apply_batches(click_events(store.read("waiting"), with_batch=True), stored_state(store), max_clicks, threshold, n)
 
 
 def process_micro_batch(feed_batch: DataFrame, batch_id: int, store, fallback: PipelineState,
@@ -232,16 +286,15 @@ def process_micro_batch(feed_batch: DataFrame, batch_id: int, store, fallback: P
                         n: int = TOP_N) -> bool:
     """Apply one micro-batch of landed feed rows exactly once.
 
-    The blacklist and the other tables are read afresh from the store for
-    every batch.  The new state is written and committed under ``batch_id``
-    in one step; a batch delivered again after its commit changes nothing.
-    Returns whether the batch was applied.
+    The tables are read afresh from the store, which starts from ``fallback``.
+    What the finished 10-second batches add, and the clicks that wait, are
+    committed under ``batch_id`` in one step; a batch delivered again after its
+    commit changes nothing.  Returns whether the batch was applied.
     """
     if store.is_committed(batch_id):
         return False
-    clicks = click_events(feed_batch, with_batch=True)
-    first = store.last_batch() is None
-    state = fallback if first else load_state(store, fallback)
+    if store.last_batch() is None:
+        store.commit(-1, fallback.tables(), partition_by=DATED_TABLES)
     held: list[DataFrame] = []
 
     def persist(df: DataFrame) -> DataFrame:
@@ -251,15 +304,15 @@ def process_micro_batch(feed_batch: DataFrame, batch_id: int, store, fallback: P
         return held[-1]
 
     try:
-        new_state = apply_batches(clicks, state, max_clicks, threshold, n, materialize=persist, share=persist)
-        tables = new_state.tables()
-        if not first:
-            # Only the dates this batch touched change; the semi-join on the
-            # partition column lets Spark prune the stored dates it reads.
-            dates = new_state.dates
-            for name in DATED_TABLES:
-                tables[name] = tables[name].join(dates, on="click_date", how="left_semi")
-        return store.commit(batch_id, tables, partition_by=DATED_TABLES)
+        finished, waiting = finished_batches(feed_batch, store.read("waiting"), persist)
+        tables = {}
+        if not finished.isEmpty():
+            state = only_relevant(stored_state(store), finished)
+            tables = apply_batches(finished, state, max_clicks, threshold, n, materialize=persist, share=persist).deltas
+        done = store.commit(batch_id, {**tables, "waiting": waiting}, add=MERGES, partition_by=DATED_TABLES)
+        for name, combine in MERGES.items():
+            store.merge_runs(name, combine)
+        return done
     finally:
         for df in held:
             df.unpersist()
@@ -270,13 +323,15 @@ def start_ad_pipeline(feed_stream: DataFrame, store, fallback: PipelineState, ch
                       threshold: int = THRESHOLD, n: int = TOP_N):
     """Start the checkpointed pipeline over a stream of landed feed rows.
 
-    ``trigger`` defaults to a 10-second processing-time trigger; pass
+    The stream remembers every message id, so a copy is dropped however late
+    it lands.  ``trigger`` defaults to a 10-second processing-time trigger; pass
     ``{"availableNow": True}`` to replay what has landed and stop.
     """
     def on_batch(batch_df: DataFrame, batch_id: int) -> None:
         process_micro_batch(batch_df, batch_id, store, fallback, max_clicks, threshold, n)
 
-    writer = feed_stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    writer = drop_copies(feed_stream, "msg_id").writeStream.foreachBatch(on_batch)
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(**(trigger or {"processingTime": "10 seconds"}))
     return writer.start()
 
@@ -293,6 +348,7 @@ class JdbcTables:
     totals: str = "CITY_TOTALS"
     ranking: str = "TOP_ADS"
     trend: str = "MINUTE_TREND"
+    waiting: str = "WAITING_CLICKS"
     batch_log: str = "BATCH_LOG"
 
 
@@ -304,12 +360,13 @@ JDBC_COLUMN_TYPES = {
     "ranking": "province VARCHAR(3900)",
     "trend": None,
     "added": None,
+    "waiting": "ip VARCHAR(3900), province VARCHAR(3900), city VARCHAR(3900)",
 }
 
 
 def load_jdbc_state(spark: SparkSession, url: str, names: JdbcTables,
                     properties: dict[str, str] | None = None) -> PipelineState:
-    """The pipeline state as it stands in the database (read afresh)."""
+    """The tables in the database after the last finished batch (read afresh)."""
     from adpulse.sources.connectors import read_jdbc
 
     def read(table: str) -> DataFrame:
@@ -325,25 +382,37 @@ def load_jdbc_state(spark: SparkSession, url: str, names: JdbcTables,
     )
 
 
+def current_jdbc_state(spark: SparkSession, url: str, names: JdbcTables | None = None,
+                       properties: dict[str, str] | None = None, max_clicks: int = MAX_CLICKS,
+                       threshold: int = THRESHOLD, n: int = TOP_N) -> PipelineState:
+    """The tables with every click received so far, those of the unfinished batch included."""
+    from adpulse.sources.connectors import read_jdbc
+
+    names = names or JdbcTables()
+    waiting = click_events(read_jdbc(spark, url, names.waiting, properties), with_batch=True)
+    return apply_batches(waiting, load_jdbc_state(spark, url, names, properties), max_clicks, threshold, n)
+
+
 def process_micro_batch_jdbc(feed_batch: DataFrame, batch_id: int, url: str,
                              names: JdbcTables | None = None, properties: dict[str, str] | None = None,
                              query: str = "ad_pipeline", max_clicks: int = MAX_CLICKS,
                              threshold: int = THRESHOLD, n: int = TOP_N) -> bool:
     """Apply one micro-batch to the database tables exactly once.
 
-    The blacklist, ledger, totals and ranking are read from the database for
-    every batch.  The batch's increments are written by the executors to
-    staging tables; then one transaction adds the ledger, totals and trend
+    The database returns only the dates that the batch touches.  The increments
+    of the finished 10-second batches are written by the executors to staging
+    tables; then one transaction adds the ledger, totals and trend
     increments, replaces the touched ranking groups, appends the new
-    offenders and logs the batch id.  A batch already logged is skipped.
+    offenders, keeps the clicks that wait and logs the batch id.  A batch
+    already logged is skipped.
     """
     from adpulse.sinks import jdbc
+    from adpulse.sources.connectors import read_jdbc
 
     names = names or JdbcTables()
     spark = feed_batch.sparkSession
     if jdbc.is_logged(spark, url, names.batch_log, query, batch_id, properties):
         return False
-    clicks = click_events(feed_batch, with_batch=True)
     held: list[DataFrame] = []
 
     def persist(df: DataFrame) -> DataFrame:
@@ -352,21 +421,26 @@ def process_micro_batch_jdbc(feed_batch: DataFrame, batch_id: int, url: str,
         return held[-1]
 
     try:
-        state = load_jdbc_state(spark, url, names, properties)
-        deltas = apply_batches(clicks, state, max_clicks, threshold, n, materialize=persist, share=persist).deltas
+        finished, waiting = finished_batches(feed_batch, read_jdbc(spark, url, names.waiting, properties), persist)
+        deltas = {}
+        if not finished.isEmpty():
+            state = only_relevant(load_jdbc_state(spark, url, names, properties), finished)
+            deltas = apply_batches(finished, state, max_clicks, threshold, n, materialize=persist, share=persist).deltas
         targets = {
             "ledger": (names.ledger, CLICK_KEY, "accumulate", "clicks"),
             "totals": (names.totals, TOTALS_KEY, "accumulate", "clicks"),
-            "trend": (names.trend, ["click_date", "hour", "minute", "ad_id"], "accumulate", "clicks"),
+            "trend": (names.trend, TREND_KEY, "accumulate", "clicks"),
             "ranking": (names.ranking, ["click_date", "province"], "replace_groups", None),
             "added": (names.blacklist, ["user_id"], "insert", None),
+            "waiting": (names.waiting, [], "replace", None),
         }
         statements = []
-        for name, (table, keys, mode, value) in targets.items():
+        for name, rows in {**deltas, "waiting": waiting}.items():
+            table, keys, mode, value = targets[name]
             staging = f"{table}_STAGE"
-            jdbc.stage(deltas[name], url, staging, properties, JDBC_COLUMN_TYPES[name])
-            statements += jdbc.merge_statements(table, staging, deltas[name].columns, keys, mode, value,
-                                                text_keys=jdbc.text_columns(deltas[name]))
+            jdbc.stage(rows, url, staging, properties, JDBC_COLUMN_TYPES[name])
+            statements += jdbc.merge_statements(table, staging, rows.columns, keys, mode, value,
+                                                text_keys=jdbc.text_columns(rows), dialect=jdbc.dialect_of(url))
         return jdbc.execute(spark, url, statements, properties, names.batch_log, query, batch_id)
     finally:
         for df in held:
@@ -379,7 +453,8 @@ def start_ad_pipeline_jdbc(feed_stream: DataFrame, url: str, checkpoint: str, na
     def on_batch(batch_df: DataFrame, batch_id: int) -> None:
         process_micro_batch_jdbc(batch_df, batch_id, url, names, properties, **kw)
 
-    writer = feed_stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    writer = drop_copies(feed_stream, "msg_id").writeStream.foreachBatch(on_batch)
+    writer = writer.option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"processingTime": "10 seconds"})).start()
 
 
@@ -406,4 +481,5 @@ def create_jdbc_tables(spark: SparkSession, url: str, blocklist: DataFrame, ledg
     write(spark.createDataFrame([], TOTALS_SCHEMA), names.totals, JDBC_COLUMN_TYPES["totals"])
     write(spark.createDataFrame([], RANKING_SCHEMA), names.ranking, JDBC_COLUMN_TYPES["ranking"])
     write(spark.createDataFrame([], TREND_SCHEMA), names.trend, None)
+    write(spark.createDataFrame([], WAITING_SCHEMA), names.waiting, JDBC_COLUMN_TYPES["waiting"])
     jdbc.ensure_batch_log(spark, url, names.batch_log, properties)

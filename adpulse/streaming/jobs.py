@@ -151,46 +151,73 @@ WATERMARK_SCHEMA = "max_ms long"
 MINUTE_KEY = ["window_start", "window_end", "ad_id"]
 
 
+def _minutes(feed: DataFrame, delay_ms: int, prior_max_ms: int | None) -> DataFrame:
+    from adpulse.plans.click_streams import watermarked_minutes
+
+    clicks = click_events(feed, keep=["click_ms", "ts", "ad_id", "batch_start", "arrival_ts"], with_batch=True)
+    return watermarked_minutes(clicks, delay_ms, prior_max_ms)
+
+
+def _minute_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*MINUTE_KEY).agg(F.sum("clicks").alias("clicks"))
+
+
 def apply_watermarked_batch(feed_batch: DataFrame, batch_id: int, store, delay_ms: int = 10 * 60_000) -> bool:
     """Add one micro-batch to the stored per-minute trend under the exact
     watermark rule, exactly once.
 
     The largest sane click time seen so far is stored with the counts, so
     the watermark survives restarts and advances per logical batch inside
-    the micro-batch.
+    the micro-batch.  The newest logical batch waits until a later one begins.
     """
-    from adpulse.operators import merge
-    from adpulse.plans.click_streams import sane_clicks, watermarked_minutes
+    from adpulse.plans.click_streams import sane_clicks
+    from adpulse.streaming.ad_pipeline import FEED_COLUMNS, finished_batches
 
     if store.is_committed(batch_id):
         return False
-    spark = feed_batch.sparkSession
-    clicks = click_events(feed_batch, keep=["click_ms", "ts", "ad_id", "batch_start", "arrival_ts"],
-                          with_batch=True).persist()
+    held: list[DataFrame] = []
+
+    def persist(df: DataFrame) -> DataFrame:
+        held.append(df.persist())
+        return held[-1]
+
     try:
-        stored_mark = store.read("watermark")
-        prior = stored_mark.first()["max_ms"] if stored_mark is not None else None
-        fresh = watermarked_minutes(clicks, delay_ms, prior)
-        trend = store.read("trend")
-        if trend is not None:
-            fresh = merge.accumulate(trend, fresh, MINUTE_KEY)
-        seen = sane_clicks(clicks).agg(F.max("click_ms")).first()[0]
+        finished, waiting = finished_batches(feed_batch, store.read("waiting"), persist)
+        prior = _stored_mark(store)
+        fresh = _minutes(finished.select(*FEED_COLUMNS), delay_ms, prior)
+        seen = sane_clicks(finished).agg(F.max("click_ms")).first()[0]
         marks = [m for m in (prior, seen) if m is not None]
-        mark = spark.createDataFrame([(max(marks) if marks else None,)], WATERMARK_SCHEMA)
-        return store.commit(batch_id, {"trend": fresh, "watermark": mark})
+        mark = feed_batch.sparkSession.createDataFrame([(max(marks, default=None),)], WATERMARK_SCHEMA)
+        done = store.commit(batch_id, {"trend": fresh, "watermark": mark, "waiting": waiting}, add=["trend"])
+        store.merge_runs("trend", _minute_sums)
+        return done
     finally:
-        clicks.unpersist()
+        for df in held:
+            df.unpersist()
+
+
+def _stored_mark(store) -> int | None:
+    mark = store.read("watermark")
+    return None if mark is None else mark.first()["max_ms"]
+
+
+def watermarked_trend(store, delay_ms: int = 10 * 60_000) -> DataFrame:
+    """The stored per-minute trend, clicks of the unfinished batch included."""
+    latest = _minutes(store.read("waiting"), delay_ms, _stored_mark(store))
+    return _minute_sums(store.read("trend").unionByName(latest))
 
 
 def start_watermarked_trend(feed_stream: DataFrame, store, checkpoint: str, delay_ms: int = 10 * 60_000,
                             available_now: bool = False):
     """Checkpointed per-minute trend with the exact watermark rule: a click of
     logical batch ``b`` counts unless its minute ended at or before the
-    largest click time of the earlier batches minus ``delay_ms``."""
+    largest click time of the earlier batches minus ``delay_ms``.  Read it with
+    :func:`watermarked_trend`."""
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         apply_watermarked_batch(batch, batch_id, store, delay_ms)
 
-    writer = feed_stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    writer = drop_copies(feed_stream, "msg_id").writeStream.foreachBatch(on_batch)
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=BATCH)
     return writer.start()
 
@@ -209,16 +236,17 @@ def user_log_views(spark: SparkSession, log_stream: DataFrame, out_path: str, ch
     with SQL, print up to ``show_rows`` rows and append them to ``out_path``.
 
     Each batch is written to its own folder, overwritten on a retry, so a
-    replayed batch id leaves one copy.
+    replayed batch id leaves one copy.  The stream remembers every offset, so
+    each line counts once.
     """
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows, _ = parse_user_log(distinct_log_lines(batch), "value", carry=["log_offset"])
+        rows, _ = parse_user_log(batch, "value", carry=["log_offset"])
         rows.createOrReplaceTempView(view_name)
         views = batch.sparkSession.sql(VIEW_QUERY.replace("user_log", view_name))
         if show_rows:
             preview(views, show_rows)
         views.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
 
-    writer = log_stream.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
+    writer = distinct_log_lines(log_stream).writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=BATCH)
     return writer.start()

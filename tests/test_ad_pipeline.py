@@ -11,7 +11,7 @@ from adpulse.sources.feeds import click_events
 from adpulse.sources.tables import load_table
 from adpulse.streaming import ad_pipeline as pipe
 from tests.stream_model import simulate
-from tests.streams import land_in_slices
+from tests.streams import land_in_slices, land_split_batches
 
 
 def _state_dicts(state):
@@ -75,9 +75,10 @@ def test_feedback_scenario(spark, workdir):
         batch = _micro(spark, rows)
         assert pipe.process_micro_batch(batch, b, store, fallback, max_clicks=1, threshold=2)
         assert not pipe.process_micro_batch(batch, b, store, fallback, max_clicks=1, threshold=2)
-        ledger = {r.user_id: r.clicks for r in store.read("ledger").collect()}
-        listed = {r.user_id for r in store.read("added").collect()}
-        total = store.read("totals").agg(F.sum("clicks")).first()[0]
+        state = pipe.current_state(store, max_clicks=1, threshold=2)
+        ledger = {r.user_id: r.clicks for r in state.ledger.collect()}
+        listed = {r.user_id for r in state.added.collect()}
+        total = state.totals.agg(F.sum("clicks")).first()[0]
         assert (ledger, listed, total) == expected[b]
 
 
@@ -103,19 +104,52 @@ def test_live_stream_with_restart_matches_replay(spark, data_dir, workdir):
     land_in_slices(feed_path, landing, cuts, only=[2])
     run(1)
     assert store.last_batch() == 2
-    got = _state_dicts(pipe.PipelineState(*[store.read(n) for n in pipe.STATE_TABLES]))
+    got = _state_dicts(pipe.current_state(store, threshold=3))
     want = _state_dicts(_replay(spark, base, 3))
     for table in want:
         assert got[table] == want[table], table
     assert len(want["added"]) > 0
 
 
-def test_jdbc_pipeline_matches_replay(spark, data_dir, workdir):
-    import uuid
+def test_files_that_split_batches_give_the_same_tables(spark, data_dir, workdir):
+    base = f"{data_dir}/sf0.001"
+    feed_path, landing = f"{base}/ad_click_feed.parquet", f"{workdir}/landing"
+    files = land_split_batches(feed_path, landing, only=[0, 1])
+    schema = load_table(spark, base, "ad_click_feed").schema
+    fallback = pipe.initial_state(spark, load_table(spark, base, "ad_blocklist"), load_table(spark, base, "ad_click_ledger"))
+
+    def run():
+        # A new store object each time: everything comes from the folder.
+        store = TableStore(spark, f"{workdir}/store", "ads")
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+        pipe.start_ad_pipeline(stream, store, fallback, f"{workdir}/checkpoint", trigger={"availableNow": True},
+                               threshold=3).awaitTermination()
+        return store
+
+    run()
+    land_split_batches(feed_path, landing, only=list(range(2, files)))
+    store = run()
+    assert files >= 4 and store.last_batch() == files - 1
+    got, want = _state_dicts(pipe.current_state(store, threshold=3)), _state_dicts(_replay(spark, base, 3))
+    for table in want:
+        assert got[table] == want[table], table
+
+
+def test_small_batch_writes_only_its_increments(spark, data_dir, workdir):
+    base = f"{data_dir}/sf0.001"
+    feed = load_table(spark, base, "ad_click_feed")
+    store = TableStore(spark, f"{workdir}/store", "ads")
+    fallback = pipe.initial_state(spark, load_table(spark, base, "ad_blocklist"), load_table(spark, base, "ad_click_ledger"))
+    half = feed.agg(F.percentile_approx("arrival_ts", 0.5)).first()[0]
+    pipe.process_micro_batch(feed.where(F.col("arrival_ts") < half), 0, store, fallback)
+    rows = store.read("ledger").count()
+    few = feed.where(F.col("arrival_ts") >= half).orderBy("arrival_ts", "msg_id").limit(20)
+    pipe.process_micro_batch(few, 1, store, fallback)
+    assert rows <= store.read("ledger").count() <= rows + 40
 
-    from pyspark.sql import functions as F
 
-    from adpulse.sources.connectors import read_jdbc
+def test_jdbc_pipeline_matches_replay(spark, data_dir, workdir):
+    import uuid
 
     base = f"{data_dir}/sf0.001"
     url = f"jdbc:derby:memory:pipe{uuid.uuid4().hex[:8]};create=true"
@@ -123,31 +157,23 @@ def test_jdbc_pipeline_matches_replay(spark, data_dir, workdir):
     blocklist = load_table(spark, base, "ad_blocklist")
     pipe.create_jdbc_tables(spark, url, blocklist, load_table(spark, base, "ad_click_ledger"), names)
     feed = load_table(spark, base, "ad_click_feed")
-    cuts = [dt.datetime(2026, 3, 4, 12, tzinfo=dt.timezone.utc), dt.datetime(2026, 3, 6, 12, tzinfo=dt.timezone.utc)]
-    slices = [feed.where(F.col("arrival_ts") < cuts[0]),
-              feed.where((F.col("arrival_ts") >= cuts[0]) & (F.col("arrival_ts") < cuts[1])),
-              feed.where(F.col("arrival_ts") >= cuts[1])]
+    files = land_split_batches(f"{base}/ad_click_feed.parquet", f"{workdir}/landing")
+    slices = [spark.read.schema(feed.schema).parquet(f"{workdir}/landing/part-{k:03d}.parquet") for k in range(files)]
     for b, part in enumerate(slices):
         assert pipe.process_micro_batch_jdbc(part, b, url, names, threshold=3)
-    assert not pipe.process_micro_batch_jdbc(slices[2], 2, url, names, threshold=3)
+    assert not pipe.process_micro_batch_jdbc(slices[-1], files - 1, url, names, threshold=3)
 
     want = _state_dicts(_replay(spark, base, 3))
-    added = read_jdbc(spark, url, names.blacklist).where("added_batch IS NOT NULL")
-    assert {r.user_id: r.added_batch for r in added.collect()} == want["added"]
-    ledger = read_jdbc(spark, url, names.ledger)
-    assert {tuple(r[:6]): r[6] for r in ledger.collect()} == want["ledger"]
-    totals = read_jdbc(spark, url, names.totals)
-    assert {tuple(r[:4]): r[4] for r in totals.collect()} == want["totals"]
-    trend = read_jdbc(spark, url, names.trend)
-    assert {tuple(r[:4]): r[4] for r in trend.collect()} == want["trend"]
-    assert sorted(tuple(r) for r in read_jdbc(spark, url, names.ranking).collect()) == want["ranking"]
+    got = pipe.current_jdbc_state(spark, url, names, threshold=3)
+    got.added = got.added.where("added_batch IS NOT NULL")
+    got = _state_dicts(got)
+    for table in want:
+        assert got[table] == want[table], table
 
 
 def test_jdbc_pipeline_as_a_stream(spark, data_dir, workdir):
     import uuid
 
-    from adpulse.sources.connectors import read_jdbc
-
     base = f"{data_dir}/sf0.001"
     url = f"jdbc:derby:memory:stream{uuid.uuid4().hex[:8]};create=true"
     pipe.create_jdbc_tables(spark, url, load_table(spark, base, "ad_blocklist"),
@@ -159,7 +185,6 @@ def test_jdbc_pipeline_as_a_stream(spark, data_dir, workdir):
     q = pipe.start_ad_pipeline_jdbc(stream, url, f"{workdir}/ckpt", trigger={"availableNow": True}, threshold=3)
     q.awaitTermination()
     want = _state_dicts(_replay(spark, base, 3))
-    ledger = read_jdbc(spark, url, pipe.JdbcTables().ledger)
-    assert {tuple(r[:6]): r[6] for r in ledger.collect()} == want["ledger"]
-    added = read_jdbc(spark, url, pipe.JdbcTables().blacklist).where("added_batch IS NOT NULL")
-    assert {r.user_id: r.added_batch for r in added.collect()} == want["added"]
+    got = pipe.current_jdbc_state(spark, url, threshold=3)
+    assert {tuple(r[:6]): r[6] for r in got.ledger.collect()} == want["ledger"]
+    assert {r.user_id: r.added_batch for r in got.added.where("added_batch IS NOT NULL").collect()} == want["added"]

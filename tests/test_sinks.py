@@ -135,19 +135,35 @@ def test_jdbc_failure_rolls_back(spark, derby):
     assert len(read_jdbc(spark, derby, "T").collect()) == 1
 
 
-def test_store_partitioned_commits_touch_only_their_dates(spark, workdir):
+def test_store_adds_increments_by_date(spark, workdir):
     import datetime as dt
 
     store = TableStore(spark, f"{workdir}/store", "dated")
-    d1, d2, d3 = dt.date(2026, 3, 1), dt.date(2026, 3, 2), dt.date(2026, 3, 3)
+    d1, d2 = dt.date(2026, 3, 1), dt.date(2026, 3, 2)
     schema = "click_date date, k string, clicks long"
-    part = {"ledger": "click_date"}
-    store.commit(0, {"ledger": spark.createDataFrame([(d1, "x", 1), (d2, "y", 2)], schema)}, part)
-    store.commit(1, {"ledger": spark.createDataFrame([(d2, "y", 5), (d3, "z", 1)], schema)}, part)
-    store.commit(2, {"ledger": spark.createDataFrame([], schema)}, part)
+    parts = [[(d1, "x", 1), (d2, "y", 2)], [(d2, "y", 5)], []]
+    for b, rows in enumerate(parts):
+        store.commit(b, {"ledger": spark.createDataFrame(rows, schema)}, ["ledger"], {"ledger": "click_date"})
     got = store.read("ledger")
     assert got.schema.simpleString() == "struct<click_date:date,k:string,clicks:bigint>"
-    assert _rows(got) == [(d1, "x", 1), (d2, "y", 5), (d3, "z", 1)]
+    assert _rows(got) == [(d1, "x", 1), (d2, "y", 2), (d2, "y", 5)]
+    plan = got.where(got.click_date == d1)._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(click_date" in plan
+
+
+def test_mysql_merges_are_stated_without_merge():
+    cols, keys = ["k", "clicks"], ["k"]
+    add = jdbc.merge_statements("T", "S", cols, keys, "accumulate", "clicks", ["k"], jdbc.dialect_of("jdbc:mysql://host/db"))
+    same = "CAST(t.`k` AS BINARY) = CAST(s.`k` AS BINARY)"
+    assert add == [
+        f"UPDATE T t JOIN S s ON {same} SET t.`clicks` = t.`clicks` + s.`clicks`",
+        f"INSERT INTO T (`k`, `clicks`) SELECT s.`k`, s.`clicks` FROM S s WHERE NOT EXISTS (SELECT 1 FROM T t WHERE {same})",
+    ]
+    groups = jdbc.merge_statements("T", "S", cols, keys, "replace_groups", None, ["k"], "mysql")
+    assert groups == [
+        "DELETE FROM T WHERE EXISTS (SELECT 1 FROM S s WHERE CAST(s.`k` AS BINARY) = CAST(T.`k` AS BINARY))",
+        "INSERT INTO T (`k`, `clicks`) SELECT `k`, `clicks` FROM S",
+    ]
 
 
 def test_jdbc_merge_keys_keep_trailing_spaces(spark, derby):
@@ -159,22 +175,19 @@ def test_jdbc_merge_keys_keep_trailing_spaces(spark, derby):
     assert got == [("P", 1), ("P ", 5)]
 
 
-def test_store_compaction_keeps_contents(spark, workdir):
-    import datetime as dt
-
-    store = TableStore(spark, f"{workdir}/store", "compact")
-    schema = "click_date date, k string, clicks long"
-    part = {"t": "click_date"}
-    for b in range(3):
-        day = dt.date(2026, 3, 1) + dt.timedelta(days=b)
-        store.commit(b, {"t": spark.createDataFrame([(day, "x", b)], schema)}, part)
-    before = _rows(store.read("t"))
-    assert store.compact("t", "click_date")
-    after = store.read("t")
-    assert _rows(after) == before
-    assert len({f.rsplit("/", 2)[0] for f in after.inputFiles()}) == 1
-    # Compaction uses up no batch id, and later batches replace what it wrote.
-    assert store.last_batch() == 2 and store.is_committed(2)
-    assert store.commit(3, {"t": spark.createDataFrame([(dt.date(2026, 3, 1), "y", 9)], schema)}, part)
-    fresh = TableStore(spark, f"{workdir}/store", "compact")
-    assert _rows(fresh.read("t")) == _rows(store.read("t")) == sorted([(dt.date(2026, 3, 1), "y", 9), *before[1:]])
+def test_merging_runs_keeps_contents_and_batch_ids(spark, workdir):
+    import os
+
+    store = TableStore(spark, f"{workdir}/store", "merged")
+    add = lambda b: store.commit(b, {"t": spark.createDataFrame([("x", b), (f"k{b}", 1)], "k string, clicks long")}, ["t"])
+    sums = lambda rows: rows.groupBy("k").agg({"clicks": "sum"}).toDF("k", "clicks")
+    for b in range(5):
+        assert add(b)
+        store.merge_runs("t", sums, fan_in=2)
+    # Five batches: runs of four, and one.
+    assert _rows(sums(store.read("t"))) == [*((f"k{b}", 1) for b in range(5)), ("x", 10)]
+    assert store.read("t").where("k = 'x'").count() == 2
+    assert store.last_batch() == 4 and not add(4) and add(5)
+    fresh = TableStore(spark, f"{workdir}/store", "merged")
+    assert _rows(fresh.read("t")) == _rows(store.read("t"))
+    assert len(os.listdir(f"{workdir}/store/merged/t")) <= 5

@@ -178,12 +178,12 @@ def test_watermarked_trend_stream_drops_late_minutes(spark, workdir):
         jobs.start_watermarked_trend(stream, store, f"{workdir}/ckpt", available_now=True).awaitTermination()
 
     run(1)
-    assert rows_of_spark(store.read("trend")) == expected
+    assert rows_of_spark(jobs.watermarked_trend(store)) == expected
     # The same files in two micro-batches give the same minutes.
     store2 = TableStore(spark, f"{workdir}/store2", "trend")
     stream = spark.readStream.schema(feed.schema).option("maxFilesPerTrigger", 3).parquet(landing)
     jobs.start_watermarked_trend(stream, store2, f"{workdir}/ckpt2", available_now=True).awaitTermination()
-    assert rows_of_spark(store2.read("trend")) == expected
+    assert rows_of_spark(jobs.watermarked_trend(store2)) == expected
 
 
 def test_view_and_denylist_streams_resume_after_a_stop(spark, sf0001, workdir):
