@@ -148,8 +148,12 @@ def with_positions(df: DataFrame, order_by: list[str], out: str = "position",
     The numbered data is checkpointed to the cluster's checkpoint folder so
     that a lost executor cannot change which partition a row falls in.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
+    return _positions(df, order_by, out, partitions)[0]
+
+
+def _positions(df: DataFrame, order_by: list[str], out: str, partitions: int | None = None) -> tuple[DataFrame, int]:
+    """:func:`with_positions`, and the number of rows."""
+    checkpoint_dir(df.sparkSession)
     # Without an explicit count the range shuffle uses the cluster's
     # spark.sql.shuffle.partitions and adaptive execution merges small
     # neighbouring ranges, which keeps their order.
@@ -170,10 +174,10 @@ def with_positions(df: DataFrame, order_by: list[str], out: str = "position",
         offsets.append(running)
         running += sizes.get(p, 0)
     if not offsets:
-        return numbered.drop("_row_id").withColumn(out, F.lit(None).cast("long"))
+        return numbered.drop("_row_id").withColumn(out, F.lit(None).cast("long")), 0
     table = F.array(*[F.lit(o).cast("long") for o in offsets])
     position = F.element_at(table, (part + 1).cast("int")) + local + 1
-    return numbered.withColumn(out, position.cast("long")).drop("_row_id")
+    return numbered.withColumn(out, position.cast("long")).drop("_row_id"), running
 
 
 def sort_rows(df: DataFrame, order_by: list[str], out: str = "position") -> DataFrame:
@@ -188,11 +192,10 @@ def zip_rows(left: DataFrame, right: DataFrame, left_order: list[str], right_ord
     Both orders must be total.  Inputs of different length raise
     ``ValueError``; nothing is truncated.
     """
-    n_left, n_right = left.count(), right.count()
+    lpos, n_left = _positions(left, left_order, position)
+    rpos, n_right = _positions(right, right_order, position)
     if n_left != n_right:
         raise ValueError(f"cannot zip tables of different length: {n_left} and {n_right}")
-    lpos = with_positions(left, left_order, position)
-    rpos = with_positions(right, right_order, position)
     return lpos.join(rpos, on=position, how="inner")
 
 

@@ -13,12 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from adpulse.operators import adclicks as ads
 from adpulse.operators import merge
 from adpulse.plans.ad_reports import CLICKS_CTE as _CLICKS_CTE
+from adpulse.plans.ad_reports import HEAVY_THRESHOLD
 from adpulse.sinks.store import TableStore
 from adpulse.sources.feeds import CLICK_KEY, TOTALS_KEY, click_events
 from adpulse.sources.tables import load_table
 
-HEAVY_THRESHOLD = 50
-
 
 def _required(batch_id: int | None) -> int:
     if batch_id is None:

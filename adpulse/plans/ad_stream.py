@@ -8,10 +8,12 @@ blacklist and ledger, yields exactly the tables the live stream ends with.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from adpulse.operators import adclicks as ads
 from adpulse.plans.ad_reports import CLICKS_CTE as _CLICKS_CTE
-from adpulse.sources.feeds import click_events
+from adpulse.sources.feeds import CLICK_KEY, click_events
 from adpulse.sources.tables import load_table
 from adpulse.streaming import ad_pipeline as pipe
 
@@ -25,6 +27,11 @@ def replay(spark: SparkSession, base_dir: str) -> pipe.PipelineState:
     return pipe.apply_batches(clicks, state)
 
 
+def _valid_counts(clicks: DataFrame, listed: DataFrame) -> DataFrame:
+    """Clicks per batch and key that are no burst, of users not on the stored list."""
+    return ads.drop_bursts(ads.click_counts(ads.exclude_listed(clicks, listed, "user_id")), pipe.MAX_CLICKS)
+
+
 def stream_rejected_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clicks the stream keeps out of the ledger, with the reason.
 
@@ -32,14 +39,11 @@ def stream_rejected_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     the stored list, or added by the stream in an earlier batch).
     ``burst``: the click's per-batch key had more than the allowed clicks.
     """
-    from pyspark.sql import functions as F
-
-    from adpulse.sources.feeds import CLICK_KEY
-
-    clicks = click_events(load_table(spark, base_dir, "ad_click_feed"), with_batch=True)
-    stored = load_table(spark, base_dir, "ad_blocklist").select("user_id").distinct().withColumn("stored", F.lit(True))
-    added = replay(spark, base_dir).added
-    tagged = clicks.join(stored, on="user_id", how="left").join(added, on="user_id", how="left")
+    columns = ["msg_id", "batch_start", *CLICK_KEY]
+    clicks = pipe.checkpointed(click_events(load_table(spark, base_dir, "ad_click_feed"), keep=columns, with_batch=True))
+    stored = load_table(spark, base_dir, "ad_blocklist").select("user_id").distinct()
+    added = pipe.first_offending_batch(_valid_counts(clicks, stored), load_table(spark, base_dir, "ad_click_ledger"))
+    tagged = clicks.join(stored.withColumn("stored", F.lit(True)), on="user_id", how="left").join(added, on="user_id", how="left")
     listed = F.coalesce(F.col("stored"), F.lit(False)) | F.coalesce(F.col("batch_start") > F.col("added_batch"), F.lit(False))
     out = tagged.withColumn("is_listed", listed)
     open_rows = out.where(~F.col("is_listed"))
@@ -56,28 +60,24 @@ def stream_rejected_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     return banned.unionByName(bursts)
 
 
+def _running_totals(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Per-batch valid counts of the feed, and the stored ledger they add to."""
+    clicks = click_events(load_table(spark, base_dir, "ad_click_feed"), keep=["batch_start", *CLICK_KEY], with_batch=True)
+    return _valid_counts(clicks, load_table(spark, base_dir, "ad_blocklist")), load_table(spark, base_dir, "ad_click_ledger")
+
+
 def stream_offender_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each user the stream blacklists, the (date, ad) whose ledger total
     exceeded the limit in the batch that added them, with that total."""
-    from pyspark.sql import functions as F
-
-    from adpulse.operators import adclicks as ads
-
-    clicks = click_events(load_table(spark, base_dir, "ad_click_feed"), with_batch=True)
-    stored = load_table(spark, base_dir, "ad_blocklist")
-    ledger = load_table(spark, base_dir, "ad_click_ledger")
-    valid = ads.drop_bursts(ads.click_counts(ads.exclude_listed(clicks, stored, "user_id")), pipe.MAX_CLICKS)
-    totals = pipe.running_daily_totals(valid, ledger)
-    added = replay(spark, base_dir).added
-    crossing = totals.join(added, on="user_id", how="inner").where(
-        (F.col("batch_start") == F.col("added_batch")) & (F.col("total") > pipe.THRESHOLD)
-    )
-    return crossing.select("user_id", "added_batch", "click_date", "ad_id", F.col("total").cast("long"))
+    over = pipe.running_daily_totals(*_running_totals(spark, base_dir)).where(F.col("total") > pipe.THRESHOLD)
+    first = F.min("batch_start").over(Window.partitionBy("user_id"))
+    return over.withColumn("added_batch", first).where(F.col("batch_start") == F.col("added_batch")).select(
+        "user_id", "added_batch", "click_date", "ad_id", F.col("total").cast("long"))
 
 
 def stream_blacklist(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users the stream adds to the blacklist, with the batch that added them."""
-    return replay(spark, base_dir).added
+    return pipe.first_offending_batch(*_running_totals(spark, base_dir))
 
 
 def stream_ledger(spark: SparkSession, base_dir: str) -> DataFrame:

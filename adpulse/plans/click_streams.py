@@ -1,7 +1,7 @@
 """Streaming click analytics evaluated over the landed feed.
 
 The operators used here are the same ones the streaming jobs in
-``adpulse.streaming.click_streams`` run on live streams; on the landed table
+``adpulse.streaming.jobs`` run on live streams; on the landed table
 they give the final state of those streams.
 """
 

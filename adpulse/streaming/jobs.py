@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from adpulse.functions.scalar import split_fields
 from adpulse.operators import adclicks as ads
 from adpulse.operators import relational as rel
+from adpulse.plans.log_reports import DENIED_NAMES, VIEW_QUERY
 from adpulse.sources.feeds import BATCH_DEDUPE_DELAY, TOTALS_KEY, click_events, distinct_log_lines, drop_copies, parse_user_log
 from adpulse.sinks.writers import preview
 
@@ -25,8 +26,6 @@ BATCH = "10 seconds"
 # final when nothing else set a watermark; landed feeds arrive in arrival
 # order.
 BATCH_GRACE = "10 seconds"
-DENIED_NAMES = ["hadoop", "mahout"]
-VIEW_QUERY = "SELECT * FROM user_log WHERE action = 'view'"
 
 
 def start_stream(df: DataFrame, checkpoint: str, sink: str = "parquet", path: str | None = None,

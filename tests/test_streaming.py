@@ -209,3 +209,30 @@ def test_view_and_denylist_streams_resume_after_a_stop(spark, sf0001, workdir):
     assert rows_of_spark(views) == rows_of_spark(log_reports.user_log_views(spark, sf0001))
     kept = spark.read.parquet(f"{workdir}/kept")
     assert rows_of_spark(kept) == rows_of_spark(log_reports.denylist_filter(spark, sf0001))
+
+
+def test_per_batch_hands_each_file_to_the_sink(spark, workdir):
+    from adpulse.sources.connectors import from_rows
+
+    # Made-up lines, one file each.
+    for n, words in enumerate([["a", "b", "a"], ["b"]]):
+        from_rows(spark, [(w,) for w in words], "word string", partitions=1).write.mode("append").parquet(f"{workdir}/in/{n}")
+    stream = spark.readStream.schema("word string").option("maxFilesPerTrigger", 1).parquet(f"{workdir}/in/*")
+    seen = {}
+    jobs.per_batch(stream, lambda rows: rows.groupBy("word").count(),
+                   lambda result, batch: seen.update({batch: {r["word"]: r["count"] for r in result.collect()}}),
+                   f"{workdir}/ckpt", available_now=True).awaitTermination()
+    assert sorted(seen.values(), key=len) == [{"b": 1}, {"a": 2, "b": 1}]
+
+
+def test_view_stream_counts_a_line_once_and_shows_ten_rows(spark, workdir, capsys):
+    # Made-up log lines; the second file repeats the first.
+    arrival = dt.datetime(2026, 3, 2, 12)
+    lines = [(n, arrival, None, f"2026-03-02\t1772452800000\t{n}\t1\tnews\tview\t") for n in range(15)]
+    schema = "log_offset long, arrival_ts timestamp, msg_key string, value string"
+    for n in range(2):
+        spark.createDataFrame(lines, schema).coalesce(1).write.parquet(f"{workdir}/in/{n}")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{workdir}/in/*")
+    jobs.user_log_views(spark, stream, f"{workdir}/views", f"{workdir}/ckpt", available_now=True).awaitTermination()
+    assert sorted(r.user_id for r in spark.read.parquet(f"{workdir}/views").collect()) == list(range(15))
+    assert capsys.readouterr().out.count("|news") == 10
