@@ -8,6 +8,7 @@ to groups of three, two and one.
 from __future__ import annotations
 
 import re
+from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -38,14 +39,28 @@ class LogShares:
     rows: dict[str, int]
     scores: np.ndarray
 
+    def __getstate__(self) -> tuple[str, np.ndarray]:
+        """Entries travel as one text: pickling them one by one takes far more memory."""
+        return "\n".join(self.rows), self.scores
+
+    def __setstate__(self, state: tuple[str, np.ndarray]) -> None:
+        entries, self.scores = state
+        self.rows = {entry: row for row, entry in enumerate(entries.split("\n") if entries else [])}
+
     @classmethod
-    def count(cls, entries: Iterable[str], counts: np.ndarray) -> LogShares:
-        """``counts`` has a row for each of ``entries``, which may repeat."""
+    def count(cls, entries: Iterable[Iterable[str]], counts: np.ndarray) -> LogShares:
+        """Each row of ``counts`` counts for all of its ``entries``, which may repeat."""
         rows: dict[str, int] = {}
-        places = [rows.setdefault(entry, len(rows)) for entry in entries]
-        totals = np.zeros((len(rows), counts.shape[1]))
-        np.add.at(totals, places, counts)
-        return cls(rows, np.log((totals + 0.5) / (totals.sum(axis=0) + 0.5 * len(rows))).astype(np.float32))
+        places, owners = array("i"), array("i")
+        for owner, own in enumerate(entries):
+            for entry in own:
+                places.append(rows.setdefault(entry, len(rows)))
+                owners.append(owner)
+        scores = np.zeros((len(rows), counts.shape[1]), np.float32)
+        for column, n in enumerate(counts.T):
+            totals = np.bincount(places, n[owners], len(rows)) if rows else np.zeros(0)
+            scores[:, column] = np.log((totals + 0.5) / (totals.sum() + 0.5 * len(rows)))
+        return cls(rows, scores)
 
 
 @dataclass
@@ -63,12 +78,9 @@ class LanguageModel:
         columns = np.searchsorted(languages, counts["language"]) if languages else []
         table = np.zeros((len(counts), len(languages)))
         table[np.arange(len(counts)), columns] = counts["n"]
-        groups = []
-        for size in range(1, LONGEST_GROUP + 1):
-            found = [letter_groups(word, size) for word in counts["word"]]
-            owners = np.repeat(np.arange(len(found)), [len(f) for f in found])
-            groups.append(LogShares.count((g for f in found for g in f), table[owners]))
-        return cls(languages, LogShares.count(counts["word"], table), groups)
+        groups = [LogShares.count((letter_groups(word, size) for word in counts["word"]), table)
+                  for size in range(1, LONGEST_GROUP + 1)]
+        return cls(languages, LogShares.count(([word] for word in counts["word"]), table), groups)
 
     def back_off(self, word: str) -> np.ndarray:
         """Mean score of the longest letter groups of which any is known."""
