@@ -7,12 +7,13 @@ to groups of three, two and one.
 
 from __future__ import annotations
 
+import pickle
 import re
 from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -114,17 +115,19 @@ class LanguageModel:
         return predict
 
 
-def learn_languages(docs: DataFrame, language: str = "lang", sample: int = 20_000, vocabulary: int = 50_000) -> LanguageModel:
+def learn_languages(docs: DataFrame, language: str = "lang", sample: int = 20_000, vocabulary: int = 50_000) -> bytes:
     """Fit a model on about ``sample`` documents whose ``language`` is not null.
 
-    The sample is chosen by a hash of the text.  Words are counted by Spark;
-    the ``vocabulary`` most frequent words of each language reach the driver.
-    Without labelled documents, the model answers ``und`` to every text.
+    The sample is chosen by a hash of the text.  Words are counted by Spark; one
+    task builds the model from the ``vocabulary`` most frequent words of each
+    language, and the driver receives it pickled: the bytes of a
+    ``LanguageModel``.  Without labelled documents, the model answers ``und``
+    to every text.
     """
     labelled = docs.select(F.col(language).alias("language"), "text").where("language IS NOT NULL AND text IS NOT NULL")
     rows = labelled.count()
     if not rows:
-        return LanguageModel.from_counts(pd.DataFrame({"language": [], "word": [], "n": []}))
+        return pickle.dumps(LanguageModel.from_counts(pd.DataFrame({"language": [], "word": [], "n": []})))
     chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(2**31)) < int(2**31 * min(1.0, sample / rows)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,14 +143,22 @@ def learn_languages(docs: DataFrame, language: str = "lang", sample: int = 20_00
     counts = stored(chosen.mapInArrow(count, "language string, word string, n long").groupBy("language", "word").agg(
         F.sum("n").alias("n")), "word-counts")
     names = [r["language"] for r in counts.select("language").distinct().collect()]
-    return LanguageModel.from_counts(pd.concat([
-        counts.where(F.col("language") == name).orderBy(F.desc("n"), "word").limit(vocabulary).toPandas() for name in names]))
+    if not names:  # no labelled text in the sample has a word
+        return pickle.dumps(LanguageModel.from_counts(pd.DataFrame({"language": [], "word": [], "n": []})))
+    known = reduce(DataFrame.unionByName, [
+        counts.where(F.col("language") == name).orderBy(F.desc("n"), "word").limit(vocabulary) for name in names])
 
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = pa.Table.from_batches(batches).to_pandas()
+        yield pa.RecordBatch.from_pydict({"model": pa.array([pickle.dumps(LanguageModel.from_counts(words))], pa.binary())})
 
-def identify_languages(docs: DataFrame, model: LanguageModel, names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    return bytes(known.coalesce(1).mapInArrow(build, "model binary").first()["model"])
+
+
+def identify_languages(docs: DataFrame, model: bytes, names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
     """Add ``lang_pred`` and ``score`` (0 to 1), or so ``names``, to ``docs``, judging whole texts.
 
-    A null text or one without any letter is ``und`` with score 0.  Columns of
+    ``model`` comes from ``learn_languages``.  A null text or one without any letter is ``und`` with score 0.  Columns of
     those names that ``docs`` already has are replaced.
     """
     spark: SparkSession = docs.sparkSession
@@ -156,7 +167,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, names: tuple[str,
     fields = ", ".join(f"`{column}` {kind}" for column, kind in docs.select(*kept).dtypes)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        predict = shared.value.predictor()
+        predict = pickle.loads(shared.value).predictor()
         for batch in batches:
             found = [predict(text) for text in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays(

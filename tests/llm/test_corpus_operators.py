@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import pickle
 import random
 import zlib
 from collections import Counter
@@ -206,11 +207,13 @@ def test_language_of_unseen_texts(spark, docs, nothing):
     rows = [(s, name) for name, text in SENTENCES.items() for s in text.split("|")]
     seen = [r for i, r in enumerate(rows) if i % 6 < 4]
     model = language.learn_languages(spark.createDataFrame(seen, "text string, lang string"))
-    predict = model.predictor()
+    predict = pickle.loads(model).predictor()
     assert all(predict(text)[0] == name for text, name in rows)
     assert predict("Kinderbuch")[0] == "de" and 0.5 < predict("Kinderbuch")[1] <= 1
     assert predict(None) == predict("12 ½ _ !") == ("und", 0.0)
-    assert language.learn_languages(nothing).predictor()("text") == ("und", 0.0)
+    assert pickle.loads(language.learn_languages(nothing)).predictor()("text") == ("und", 0.0)
+    wordless = spark.createDataFrame([("12", "en")], "text string, lang string")
+    assert pickle.loads(language.learn_languages(wordless)).predictor()("text") == ("und", 0.0)
     kept = language.keep_known_languages(docs)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in docs.collect()} - {r.doc_id for r in kept.collect()} == {70, 71, 72, 75, 76}
