@@ -6,10 +6,24 @@ one row for each row of its table.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm import decontamination, exact_dedup, language, line_dedup, mixing, sharding, simhash, substring_dedup, url_filter
+from adpulse.llm import (
+    decontamination,
+    exact_dedup,
+    language,
+    lexical_search,
+    line_dedup,
+    mixing,
+    sharding,
+    simhash,
+    substring_dedup,
+    token_alignment,
+    url_filter,
+)
 from adpulse.sources.tables import load_table
 
 SHARDS = 24
@@ -64,3 +78,15 @@ def shards(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each document without lines that many documents share."""
     return line_dedup.line_digests(load_table(spark, base_dir, "documents"))
+
+
+def benchmark_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents closest to each benchmark item by their words."""
+    return lexical_search.search(load_table(spark, base_dir, "documents"), load_table(spark, base_dir, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How two public tokenizers' tokens correspond in each document; their files are in the folder TOKENIZER_DIR."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokenizers(
+        load_table(spark, base_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
