@@ -15,38 +15,47 @@ different part of a chunk of documents is encoded and aligned once.
 from __future__ import annotations
 
 import hashlib
-import os
+import json
 import re
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from adpulse.llm.shared import given_id, keyed, raw_texts, stored
 
-CHUNK_BYTES = 1 << 23
+CHUNK_BYTES = 1 << 22
 # The byte-level alphabet: printable Latin-1 characters stand for themselves, the others for 256 and up.
 PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_LETTERS = {chr(b): b for b in PRINTABLE} | {
     chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in PRINTABLE)}
 
+# How byte-level tokenizers split a text before they merge bytes.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
 Encoder = Callable[[list[str]], list[list[int]]]
 
 
 def byte_level_tokenizer(path: str) -> tuple[Encoder, list[bytes]]:
-    """Encodes texts as they are; the bytes of each token."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task on each core
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-    entries = {i: bytes(BYTE_LETTERS.get(c, 0) for c in entry) for entry, i in tokenizer.get_vocab().items()}
-    return (lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)],
-            [entries.get(i, b"") for i in range(max(entries) + 1)])
+    """Encodes texts as they are, special tokens included; the bytes of each token.
+
+    The file's merges must be numbered in the order in which they apply.
+    """
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    merged = ["".join(pair if isinstance(pair, list) else pair.split(" ")) for pair in model["merges"]]
+    entries = sorted((i, bytes(map(BYTE_LETTERS.get, entry))) for entry, i in model["vocab"].items() if i < 256 + len(merged))
+    if [model["vocab"][entry] for entry in merged] != [*range(256, 256 + len(merged))]:
+        raise ValueError(f"the merges of {path} are not numbered in order")
+    tokenizer = tiktoken.Encoding(path, pat_str=WORDS, mergeable_ranks={entry: i for i, entry in entries}, special_tokens={})
+    return (lambda texts: [*map(tokenizer.encode_ordinary, texts)]), [entry for _, entry in entries]
 
 
 def piece_tokenizer(path: str) -> tuple[Encoder, list[bytes]]:
@@ -97,12 +106,12 @@ def align(parts: list[str], paths: tuple[str, str]) -> dict[str, np.ndarray | li
     are not ``exact``.  ``links`` has an id pair for each link, part by part.
     """
     *sides, _, written = _tokenizers(paths)
-    ids, exact = [], np.ones(len(parts), bool)
+    ids, exact, given = [], np.ones(len(parts), bool), [part.encode() for part in parts]
     for encode, tokens in sides:
         ids.append(encode(parts))
-        exact &= [b"".join(map(tokens.__getitem__, own)) == part.encode() for own, part in zip(ids[-1], parts)]
-    counts = [np.array([len(own) for own in side], np.int64) * exact for side in ids]
-    ids = [np.array([i for own, good in zip(side, exact) if good for i in own], np.int64) for side in ids]
+        exact &= np.fromiter((b"".join(map(tokens.__getitem__, own)) == part for own, part in zip(ids[-1], given)), bool, len(parts))
+    counts = [np.fromiter(map(len, side), np.int64, len(parts)) * exact for side in ids]
+    ids = [np.fromiter(chain.from_iterable(compress(side, exact)), np.int64, n.sum()) for side, n in zip(ids, counts)]
     ends = [np.cumsum(np.array([len(t) for t in tokens])[own]) for own, (_, tokens) in zip(ids, sides)]
     starts = [np.r_[0, end[:-1]][:len(end)] for end in ends]
     last = last_of_group(starts, ends)
@@ -113,7 +122,7 @@ def align(parts: list[str], paths: tuple[str, str]) -> dict[str, np.ndarray | li
     group, of = last[order], side[order]
     same = np.r_[group[1:] == group[:-1], False][:len(order)]
     sign = np.where(same, np.r_[of[1:] != of[:-1], False][:len(order)], 2)
-    texts = [written[i] for i in (np.concatenate(ids)[order] * 3 + sign).tolist()]
+    texts = [*map(written.__getitem__, (np.concatenate(ids)[order] * 3 + sign).tolist())]
     stops = np.cumsum(counts[0] + counts[1]).tolist()
     nearest = np.searchsorted(ends[1], starts[0], "right")
     links = np.searchsorted(starts[1], ends[0]) - nearest
@@ -137,7 +146,7 @@ def _chunk(ids: np.ndarray, texts: list[bytes], paths: tuple[str, str]) -> dict:
     found = [[known.setdefault(p, len(known)) for p in cut.split(" " + text.decode())] if text else [] for text in texts]
     aligned = align([*known], paths)
     found = [own if aligned["exact"][own].all() else [] for own in found]
-    sizes, parts = np.array([len(own) for own in found]), np.array([p for own in found for p in own], np.int64)
+    sizes, parts = np.array([len(own) for own in found]), np.fromiter(chain.from_iterable(found), np.int64)
     pairs, links = np.unique(aligned["links"], return_inverse=True)
     # In how many documents each pair occurs.
     own = np.unique(np.repeat(np.arange(len(texts)), sizes) * len(known) + parts)
