@@ -18,6 +18,7 @@ from adpulse.llm import (
     lexical_search,
     line_dedup,
     mixing,
+    repeated_strings,
     sharding,
     simhash,
     substring_dedup,
@@ -90,3 +91,8 @@ def aligned_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = os.environ["TOKENIZER_DIR"]
     return token_alignment.align_tokenizers(
         load_table(spark, base_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+
+
+def repeated_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document without strings of 100 bytes that stand earlier in the corpus."""
+    return repeated_strings.string_digests(load_table(spark, base_dir, "documents"))
