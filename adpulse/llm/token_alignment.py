@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.shared import given_id, keyed, raw_texts, stored
 
-CHUNK_BYTES = 1 << 22
+CHUNK_BYTES = 1 << 21
 # The byte-level alphabet: printable Latin-1 characters stand for themselves, the others for 256 and up.
 PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_LETTERS = {chr(b): b for b in PRINTABLE} | {
@@ -99,6 +99,11 @@ def _sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return total[ends] - total[ends - sizes]
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.r_[True, values[1:] != values[:-1]][:len(values)]]
+
+
 def align(parts: list[str], paths: tuple[str, str]) -> dict[str, np.ndarray | list[str]]:
     """Tokens, groups and links of each part of a text.
 
@@ -106,10 +111,11 @@ def align(parts: list[str], paths: tuple[str, str]) -> dict[str, np.ndarray | li
     are not ``exact``.  ``links`` has an id pair for each link, part by part.
     """
     *sides, _, written = _tokenizers(paths)
-    ids, exact, given = [], np.ones(len(parts), bool), [part.encode() for part in parts]
+    ids, exact, whole = [], np.ones(len(parts), bool), "".join(parts).encode()
     for encode, tokens in sides:
         ids.append(encode(parts))
-        exact &= np.fromiter((b"".join(map(tokens.__getitem__, own)) == part for own, part in zip(ids[-1], given)), bool, len(parts))
+        if b"".join(map(tokens.__getitem__, chain.from_iterable(ids[-1]))) != whole:
+            exact &= [b"".join(map(tokens.__getitem__, own)) == part.encode() for own, part in zip(ids[-1], parts)]
     counts = [np.fromiter(map(len, side), np.int64, len(parts)) * exact for side in ids]
     ids = [np.fromiter(chain.from_iterable(compress(side, exact)), np.int64, n.sum()) for side, n in zip(ids, counts)]
     ends = [np.cumsum(np.array([len(t) for t in tokens])[own]) for own, (_, tokens) in zip(ids, sides)]
@@ -149,11 +155,11 @@ def _chunk(ids: np.ndarray, texts: list[bytes], paths: tuple[str, str]) -> dict:
     sizes, parts = np.array([len(own) for own in found]), np.fromiter(chain.from_iterable(found), np.int64)
     pairs, links = np.unique(aligned["links"], return_inverse=True)
     # In how many documents each pair occurs.
-    own = np.unique(np.repeat(np.arange(len(texts)), sizes) * len(known) + parts)
+    own = _distinct(np.repeat(np.arange(len(texts)), sizes) * len(known) + parts)
     times = aligned["n_links"][own % len(known)] if len(own) else own
     first = np.cumsum(aligned["n_links"]) - aligned["n_links"]
     at = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times) + np.repeat(first[own % max(1, len(known))], times)
-    held = np.unique(np.repeat(own // max(1, len(known)), times) * len(pairs) + links[at]) % max(1, len(pairs))
+    held = _distinct(np.repeat(own // max(1, len(known)), times) * len(pairs) + links[at]) % max(1, len(pairs))
     totals = {f"n_{name}": _sums(aligned[key][parts], sizes) for name, key in (("a", "a"), ("b", "b"), ("groups", "groups"), ("links", "n_links"))}
     written = ["".join(map(aligned["written"].__getitem__, own))[:-1] for own in found]
     return {"doc_id": ids, **totals, "groups": [hashlib.sha256(w.encode()).hexdigest() if w else "" for w in written],
@@ -180,15 +186,16 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
-            texts, ids = raw_texts(batch), batch.column("doc_id").to_numpy()
-            chunks = np.cumsum([len(text) for text in texts]) // CHUNK_BYTES
+            chunks = np.cumsum(batch.column("size").to_numpy()) // CHUNK_BYTES
             for chunk in np.unique(chunks):
                 start, stop = np.searchsorted(chunks, [chunk, chunk + 1])
-                row = _chunk(ids[start:stop], texts[start:stop], paths) | {"chunk": number}
+                own = batch.slice(start, stop - start)
+                row = _chunk(own.column("doc_id").to_numpy(), raw_texts(own), paths) | {"chunk": number}
                 yield pa.RecordBatch.from_pydict({f.name: _column(row[f.name], f.dataType.simpleString()) for f in schema})
                 number += 1
 
-    chunks = stored(keyed(docs).mapInArrow(run, CHUNK), "aligned-chunks")
+    sized = keyed(docs).withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
+    chunks = stored(sized.mapInArrow(run, CHUNK), "aligned-chunks")
     asked = chunks.select("chunk", F.posexplode(F.arrays_zip("pairs", "held")).alias("at", "pair")).select("chunk", "at", "pair.*")
     # An id of the first tokenizer has as many pairs as the second has ids at most.
     usual = asked.groupBy("pairs").agg(F.sum("held").alias("docs")).withColumn(
