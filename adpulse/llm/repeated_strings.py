@@ -104,6 +104,16 @@ def _signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
 
+def _stretches(**columns: np.ndarray) -> dict[str, np.ndarray]:
+    """Join neighbouring stretches of starts of the same text (``at``, ``start``, ``stop``, other columns of the text)."""
+    order = np.lexsort((columns["start"], columns["at"]))
+    columns = {name: values[order] for name, values in columns.items()}
+    at, start, stop = columns["at"], columns["start"], columns["stop"]
+    heads = np.flatnonzero(np.r_[True, (at[1:] != at[:-1]) | (start[1:] != stop[:-1])][:len(at)])
+    joined = {name: values[heads] for name, values in columns.items()}
+    return joined | {"stop": stop[np.r_[heads[1:], len(at)][:len(heads)] - 1]}
+
+
 def _found(table: pa.Table, run: int) -> tuple:
     """A chunk's documents, joined bytes, where each begins, its passages, and the anchors' hashes."""
     documents, _ = _documents(table)
@@ -154,11 +164,8 @@ def remove_repeated_strings(docs: DataFrame, run: int = 100) -> DataFrame:
         first[order[new]] = True
         place = lambda rows: {"doc_id": ids[of[rows]], "at": of[rows], "start": starts[rows] - begins[of[rows]], "stop": stops[rows] - begins[of[rows]]}
         one, again = np.flatnonzero(first), np.flatnonzero(~first)
-        # Copies within the chunk need no answer; neighbouring ones become one stretch.
-        joined = np.r_[False, (stops[again][:-1] == starts[again][1:]) & (of[again][:-1] == of[again][1:])][:len(again)]
-        heads = np.flatnonzero(~joined)
-        settled = place(again[heads])
-        settled["stop"] = place(again[np.r_[heads[1:], len(again)][:len(heads)] - 1])["stop"]
+        # Copies within the chunk need no answer.
+        settled = _stretches(**place(again))
         order = one[np.lexsort((_signed(high[one]), hashes[one]))]
         head = np.flatnonzero(np.r_[True, hashes[order][1:] != hashes[order][:-1]][:len(order)])
         tail = np.r_[head[1:], len(order)][:len(head)] - 1
@@ -167,7 +174,7 @@ def remove_repeated_strings(docs: DataFrame, run: int = 100) -> DataFrame:
             _rows(SENT, kind=PASSAGE, chunk=chunk, high=_signed(high[one]), low=_signed(low[one]), anchor=_signed(hashes[one]), **place(one)),
             _rows(SENT, kind=ANCHOR, chunk=chunk, high=_signed(hashes[order[head]]), anchor=_signed(hashes[order[head]]),
                   least=_signed(high[order[head]]), most=_signed(high[order[tail]]), held=tail - head + 1),
-            _rows(SENT, kind=SETTLED, chunk=chunk, high=_signed(high[again[heads]]), low=settled["start"], **settled)])
+            _rows(SENT, kind=SETTLED, chunk=chunk, high=settled["doc_id"], low=settled["start"], **settled)])
 
     sent = by_chunk.cogroup(shared.groupBy("chunk")).applyInArrow(passages_of, _schema(SENT))
     same = Window.partitionBy("kind", "high", "low")
@@ -196,10 +203,10 @@ def remove_repeated_strings(docs: DataFrame, run: int = 100) -> DataFrame:
                 rows += [(_signed(np.array([xxh64_intdigest(s)], np.uint64))[0], i, at, start + k, start + k + 1, s) for k, s in enumerate(strings)]
         chunk = table.column("chunk")[0].as_py()
         names = ("meet", "doc_id", "at", "start", "stop", "passage")
-        spread = done.column("start").to_numpy() * 31 + done.column("doc_id").to_numpy()
+        done = _stretches(**{c: done.column(c).to_numpy() for c in ("doc_id", "at", "start", "stop")})
         return pa.concat_tables([
             _rows(GATHERED, chunk=chunk, **dict(zip(names, zip(*rows)))) if rows else _rows(GATHERED),
-            _rows(GATHERED, chunk=chunk, meet=spread, **{c: done.column(c) for c in ("doc_id", "at", "start", "stop")})])
+            _rows(GATHERED, chunk=chunk, meet=done["start"] * 31 + done["doc_id"], **done)])
 
     edges = by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(edges_of, _schema(GATHERED))
 
@@ -211,10 +218,12 @@ def remove_repeated_strings(docs: DataFrame, run: int = 100) -> DataFrame:
         row = np.repeat(np.arange(len(sizes)), sizes + run - 1)[order]
         begins = np.cumsum(sizes + run - 1) - (sizes + run - 1)
         starts = left.column("start").to_numpy()[row] + order - begins[row]
+        copied = (np.bincount(number) > 1)[number] if len(number) else number
+        row, starts, number = row[copied], starts[copied], number[copied]
         by_place = np.lexsort((starts, left.column("doc_id").to_numpy()[row], number))
         again = by_place[np.r_[False, number[by_place][1:] == number[by_place][:-1]][:len(by_place)]]
-        found = {c: left.column(c).to_numpy()[row[again]] for c in ("chunk", "at")}
-        return pa.concat_tables([_rows(STRETCH, **found, start=starts[again], stop=starts[again] + 1),
+        chunk, at = (left.column(c).to_numpy()[row[again]] for c in ("chunk", "at"))
+        return pa.concat_tables([_rows(STRETCH, chunk=chunk, at=at, start=starts[again], stop=starts[again] + 1),
                                  done.select(["chunk", "at", "start", "stop"])])
 
     repeats = edges.groupBy(F.pmod("meet", chunks)).applyInArrow(repeats_of, _schema(STRETCH))

@@ -16,18 +16,36 @@ TRIGGER_BYTES, TRIGGER_EVERY = 6, 16
 
 
 def _ranks(keys: np.ndarray) -> np.ndarray:
-    return np.unique(keys, return_inverse=True)[1].astype(np.uint64)
+    """For each key, how many keys are smaller."""
+    order = np.argsort(keys)
+    return _places(order, keys[order])
+
+
+def _places(order: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    new = np.r_[True, ordered[1:] != ordered[:-1]][:len(order)]
+    ranks = np.empty(len(order), np.int64)
+    ranks[order] = np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))
+    return ranks
 
 
 def _doubled(ranks: np.ndarray, left: np.ndarray, width: int, depth: int) -> np.ndarray:
     """Ranks of suffixes by their first ``depth`` symbols, from ranks by the first ``width``.
 
-    ``left`` says how many symbols each suffix has; the end comes before any symbol.
+    ``left`` says how many symbols each suffix has; the end comes before any
+    symbol.  Only suffixes that are still tied are sorted again.
     """
-    while width < depth and len(ranks) and int(ranks.max()) + 1 < len(ranks):
-        behind = np.zeros_like(ranks)
-        behind[:-width] = np.where(left[:-width] > width, ranks[width:] + np.uint64(1), np.uint64(0))
-        ranks, width = _ranks(ranks << np.uint64(32) | behind), 2 * width
+    while width < depth:
+        tied = np.bincount(ranks, minlength=len(ranks)) > 1
+        tied &= np.bincount(ranks[left > width], minlength=len(ranks)) > 0
+        tied = np.flatnonzero(tied[ranks]) if len(ranks) else ranks
+        if not len(tied):
+            break
+        own, next_ranks = ranks[tied], np.append(ranks, np.zeros(width, np.int64))[tied + width]
+        keys = own << 32 | np.where(left[tied] > width, next_ranks + 1, 0)
+        order = np.argsort(keys)
+        # Within each tie, ranks go on from the tie's own rank.
+        ranks[tied] = own + _places(order, keys[order]) - _places(order, own[order])
+        width *= 2
     return ranks
 
 
@@ -61,10 +79,10 @@ def suffix_keys(texts: list[bytes], depth: int) -> np.ndarray:
 
     last = np.searchsorted(text, text, "right")
     follow = _doubled(_ranks(tails[places[parse]]), last - np.arange(len(parse)), 1, depth)
-    behind = np.where(more, np.r_[follow[1:], follow[:1]][:len(follow)] + np.uint64(1), np.uint64(0))
+    behind = np.where(more, np.r_[follow[1:], follow[:1]] + 1, 0)
     spans = np.r_[begins[1:], len(data)][:len(begins)] - begins
     tail = np.repeat(places[parse] - begins, spans) + np.arange(len(data))
-    return tails[tail] << np.uint64(32) | np.repeat(behind, spans)
+    return tails[tail] << 32 | np.repeat(behind, spans)
 
 
 def equal_runs(texts: list[bytes], run: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,7 +95,7 @@ def equal_runs(texts: list[bytes], run: int) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     left = np.repeat(np.cumsum(sizes), sizes) - np.arange(sizes.sum())
     order = np.flatnonzero(left >= run)
-    order = order[np.argsort(suffix_keys(texts, run)[order], kind="stable")]
+    order = order[np.argsort(suffix_keys(texts, run)[order])]
     windows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(b"".join(texts), np.uint8), run)
     new = np.ones(len(order), bool)
     for start in range(1, len(order), 1 << 16):
