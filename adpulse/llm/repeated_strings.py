@@ -34,7 +34,9 @@ from adpulse.llm.suffix_order import equal_runs
 CHUNK_BYTES = 1 << 22
 ANCHOR_BYTES = 32
 # Different passages of one anchor that one task may gather.
-MOST_PASSAGES = 256
+MOST_PASSAGES = 1024
+# Groups of anchors for each chunk of text.
+GROUPS = 8
 PASSAGE, ANCHOR, SETTLED = range(3)
 
 
@@ -105,7 +107,7 @@ def _signed(values: np.ndarray) -> np.ndarray:
 
 
 def _stretches(**columns: np.ndarray) -> dict[str, np.ndarray]:
-    """Join neighbouring stretches of starts of the same text (``at``, ``start``, ``stop``, other columns of the text)."""
+    """Join neighbouring stretches of starts: ``at``, the text's number, ``start`` and ``stop``, and columns that belong to the text."""
     order = np.lexsort((columns["start"], columns["at"]))
     columns = {name: values[order] for name, values in columns.items()}
     at, start, stop = columns["at"], columns["start"], columns["stop"]
@@ -170,9 +172,11 @@ def remove_repeated_strings(docs: DataFrame, run: int = 100) -> DataFrame:
         head = np.flatnonzero(np.r_[True, hashes[order][1:] != hashes[order][:-1]][:len(order)])
         tail = np.r_[head[1:], len(order)][:len(head)] - 1
         chunk = table.column("chunk")[0].as_py()
+        # Anchors go by their number in the chunk, which takes less room than their hash.
         return pa.concat_tables([
-            _rows(SENT, kind=PASSAGE, chunk=chunk, high=_signed(high[one]), low=_signed(low[one]), anchor=_signed(hashes[one]), **place(one)),
-            _rows(SENT, kind=ANCHOR, chunk=chunk, high=_signed(hashes[order[head]]), anchor=_signed(hashes[order[head]]),
+            _rows(SENT, kind=PASSAGE, chunk=chunk, high=_signed(high[one]), low=_signed(low[one]),
+                  anchor=np.searchsorted(hashes[order[head]], hashes[one]), **place(one)),
+            _rows(SENT, kind=ANCHOR, chunk=chunk, high=_signed(hashes[order[head]]), anchor=np.arange(len(head)),
                   least=_signed(high[order[head]]), most=_signed(high[order[tail]]), held=tail - head + 1),
             _rows(SENT, kind=SETTLED, chunk=chunk, high=settled["doc_id"], low=settled["start"], **settled)])
 
@@ -180,7 +184,7 @@ def remove_repeated_strings(docs: DataFrame, run: int = 100) -> DataFrame:
     same = Window.partitionBy("kind", "high", "low")
     earliest = F.min(F.struct("doc_id", "start")).over(same)
     answers = sent.select(
-        "chunk", "doc_id", "at", "start", "stop", "anchor",
+        "chunk", "at", "start", "stop", "anchor", F.when(F.col("kind") == ANCHOR, F.col("high")).alias("meet"),
         F.when((F.col("kind") == PASSAGE) & (earliest < F.struct("doc_id", "start")), SETTLED).otherwise(F.col("kind")).alias("kind"),
         (F.min("least").over(same) != F.max("most").over(same)).alias("differs"), F.sum("held").over(same).alias("held"),
     ).where(f"kind != {ANCHOR} OR differs")
@@ -191,22 +195,23 @@ def remove_repeated_strings(docs: DataFrame, run: int = 100) -> DataFrame:
         documents, _ = _documents(table)
         kind = answers.column("kind").to_numpy()
         done, open_anchors = answers.filter(pa.array(kind == SETTLED)), answers.filter(pa.array(kind == ANCHOR))
-        held = dict(zip(open_anchors.column("anchor").to_pylist(), open_anchors.column("held").to_pylist()))
+        held = dict(zip(*(open_anchors.column(c).to_pylist() for c in ("anchor", "held"))))
+        meet = dict(zip(*(open_anchors.column(c).to_pylist() for c in ("anchor", "meet"))))
         left = answers.filter(pa.array((kind == PASSAGE) & np.isin(answers.column("anchor").to_numpy(), np.array([*held], np.int64))))
         rows = []
-        for i, at, start, stop, anchor in zip(*(left.column(c).to_pylist() for c in ("doc_id", "at", "start", "stop", "anchor"))):
-            text = documents[at][1]
+        for at, start, stop, anchor in zip(*(left.column(c).to_pylist() for c in ("at", "start", "stop", "anchor"))):
+            i, text = documents[at]
             if held[anchor] <= MOST_PASSAGES:
-                rows.append((anchor, i, at, start, stop, text[start:stop + run - 1]))
+                rows.append((meet[anchor], i, at, start, stop, text[start:stop + run - 1]))
             else:
                 strings = [text[s:s + run] for s in range(start, stop)]
                 rows += [(_signed(np.array([xxh64_intdigest(s)], np.uint64))[0], i, at, start + k, start + k + 1, s) for k, s in enumerate(strings)]
         chunk = table.column("chunk")[0].as_py()
         names = ("meet", "doc_id", "at", "start", "stop", "passage")
-        done = _stretches(**{c: done.column(c).to_numpy() for c in ("doc_id", "at", "start", "stop")})
+        done = _stretches(**{c: done.column(c).to_numpy() for c in ("at", "start", "stop")})
         return pa.concat_tables([
             _rows(GATHERED, chunk=chunk, **dict(zip(names, zip(*rows)))) if rows else _rows(GATHERED),
-            _rows(GATHERED, chunk=chunk, meet=done["start"] * 31 + done["doc_id"], **done)])
+            _rows(GATHERED, chunk=chunk, meet=done["start"] * 31 + done["at"], **done)])
 
     edges = by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(edges_of, _schema(GATHERED))
 
@@ -226,7 +231,7 @@ def remove_repeated_strings(docs: DataFrame, run: int = 100) -> DataFrame:
         return pa.concat_tables([_rows(STRETCH, chunk=chunk, at=at, start=starts[again], stop=starts[again] + 1),
                                  done.select(["chunk", "at", "start", "stop"])])
 
-    repeats = edges.groupBy(F.pmod("meet", chunks)).applyInArrow(repeats_of, _schema(STRETCH))
+    repeats = edges.groupBy(F.pmod("meet", chunks * GROUPS)).applyInArrow(repeats_of, _schema(STRETCH))
 
     def cut(table: pa.Table, repeats: pa.Table) -> pa.Table:
         documents, times = _documents(table)
