@@ -39,11 +39,21 @@ def read_socket(spark: SparkSession, host: str, port: int = 9999) -> DataFrame:
     return spark.readStream.format("socket").option("host", host).option("port", port).load()
 
 
-def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
+              split_by: str | None = None, parts: int = 8) -> DataFrame:
     """A database table, read afresh every time the DataFrame is evaluated.
 
     Inside ``foreachBatch`` this loads the current contents for each batch.
+    With ``split_by``, a column of numbers, dates or timestamps, up to ``parts``
+    tasks each read one range of it; rows where it is null are read too.
     """
+    if split_by:
+        name = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(split_by)
+        query = f"(SELECT MIN({name}) AS lo, MAX({name}) AS hi FROM {table}) bounds"
+        low, high = spark.read.jdbc(url, query, properties=properties or {}).selectExpr("string(lo)", "string(hi)").first()
+        if low is not None:
+            ranges = {"partitionColumn": split_by, "lowerBound": low, "upperBound": high, "numPartitions": parts}
+            return spark.read.format("jdbc").options(url=url, dbtable=table, **ranges, **(properties or {})).load()
     return spark.read.jdbc(url, table, properties=properties or {})
 
 

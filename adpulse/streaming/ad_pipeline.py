@@ -224,18 +224,25 @@ LISTED_DATES = 1_000
 
 
 def _sums(keys: list[str]):
-    return lambda rows: rows.groupBy(*keys).agg(F.sum("clicks").cast("long").alias("clicks"))
+    return lambda rows: rows.groupBy(*keys).agg(F.sum("clicks").cast("long").alias("clicks")).where("clicks != 0")
 
 
-def _newest_groups(rows: DataFrame) -> DataFrame:
-    """Of each (date, province), the ranking stored last: at most ``n`` rows for each run."""
-    newest = F.max(RUN).over(Window.partitionBy("click_date", "province"))
-    return rows.withColumn("newest", newest).where(F.col(RUN) == F.col("newest")).drop(RUN, "newest")
+def _newest(keys: list[str]):
+    """Of each key, the rows stored last."""
+    def keep(rows: DataFrame) -> DataFrame:
+        newest = F.max(RUN).over(Window.partitionBy(*keys))
+        return rows.withColumn("newest", newest).where(F.col(RUN) == F.col("newest")).drop(RUN, "newest")
 
+    return keep
 
-# How the increments of each table are merged.
+
+# How the increments of each table are merged.  A ranking group or a ban that a
+# correction took back stays as a row with a null.
 MERGES = {"ledger": _sums(CLICK_KEY), "totals": _sums(TOTALS_KEY), "trend": _sums(TREND_KEY),
-          "ranking": _newest_groups, "added": lambda rows: rows.drop(RUN)}
+          "ranking": _newest(["click_date", "province"]), "added": _newest(["user_id"]), "recent": lambda rows: rows.drop(RUN)}
+GRAIN = ["batch_start", *CLICK_KEY, "minute_ms"]
+# Micro-batches for which clicks are remembered: an hour at one every 10 seconds.
+REMEMBERED = 360
 
 
 def finished_batches(feed: DataFrame, waiting: DataFrame | None, persist) -> tuple[DataFrame, DataFrame]:
@@ -268,33 +275,88 @@ def only_relevant(state: PipelineState, clicks: DataFrame) -> PipelineState:
 
 
 def stored_state(store) -> PipelineState:
-    """The tables after the last finished batch, with increments not yet summed."""
-    added = store.read("added")
+    """The stored tables, with increments not yet summed; ``listed`` is the list from before the stream."""
     return PipelineState(
-        listed=merge.union_all(store.read("listed"), added.select("user_id")), added=added,
+        listed=store.read("listed"), added=_newest(["user_id"])(store.read("added", with_run=True)).where("added_batch IS NOT NULL"),
         ledger=store.read("ledger"), totals=store.read("totals"),
-        ranking=_newest_groups(store.read("ranking", with_run=True)), trend=store.read("trend"))
+        ranking=_newest(["click_date", "province"])(store.read("ranking", with_run=True)).where("ad_id IS NOT NULL"),
+        trend=store.read("trend"))
 
 
-def current_state(store, max_clicks: int = MAX_CLICKS, threshold: int = THRESHOLD, n: int = TOP_N) -> PipelineState:
-    """The tables with every click received so far, those of the unfinished batch included."""
-    return apply_batches(click_events(store.read("waiting"), with_batch=True), stored_state(store), max_clicks, threshold, n)
+def current_state(store) -> PipelineState:
+    """The tables with every click received so far."""
+    state = stored_state(store)
+    return replace(state, listed=merge.union_all(state.listed, state.added.select("user_id")), ledger=_sums(CLICK_KEY)(state.ledger),
+                   totals=_sums(TOTALS_KEY)(state.totals), trend=_sums(TREND_KEY)(state.trend))
+
+
+def _counted(grains: DataFrame, bans: DataFrame, max_clicks: int) -> tuple[DataFrame, DataFrame]:
+    """What counts in the ledger, and what in the other tables, if users are banned after ``added_batch``."""
+    open_grains = grains.join(bans, "user_id", "left").where("added_batch IS NULL OR batch_start <= added_batch").drop("added_batch")
+    counts = open_grains.groupBy("batch_start", *CLICK_KEY).agg(F.sum("clicks").alias("clicks"))
+    return ads.drop_bursts(counts, max_clicks), open_grains
+
+
+def _difference(after: DataFrame, before: DataFrame, keys: list[str]) -> DataFrame:
+    """Clicks of each key that came with ``after``, less those of ``before``."""
+    less = before.select(*keys, (-F.col("clicks")).alias("clicks"))
+    return _sums(keys)(merge.union_all(after.select(*keys, "clicks"), less))
+
+
+def corrections(grains: DataFrame, state: PipelineState, max_clicks: int = MAX_CLICKS, threshold: int = THRESHOLD,
+                n: int = TOP_N, share=lambda df: df) -> dict[str, DataFrame]:
+    """What new clicks change in the tables, whichever 10-second batches they belong to.
+
+    ``grains`` has the click counts of each batch, key and minute of the users
+    who clicked, remembered ones and, where ``fresh``, new ones.  A user's
+    share of the tables depends on nobody else's clicks.  So it is worked out
+    with and without the new clicks, and the difference is added, which can
+    take back clicks: a late click can complete a burst, or move a ban.  A ban
+    from a batch that is no longer remembered stays.
+    """
+    known = grains.where("NOT fresh")
+    before, passed_before = _counted(known, state.added, max_clicks)
+    # The ledger as it was before the remembered clicks.
+    base = merge.union_all(state.ledger.select("user_id", "click_date", "ad_id", "clicks"),
+                           before.select("user_id", "click_date", "ad_id", (-F.col("clicks")).alias("clicks")))
+    counts = grains.groupBy("batch_start", *CLICK_KEY).agg(F.sum("clicks").alias("clicks"))
+    offenders = first_offending_batch(ads.drop_bursts(counts, max_clicks), base, threshold)
+    banning = known.select("user_id", F.col("batch_start").alias("added_batch")).distinct()
+    lasting = state.added.join(grains.select("user_id").distinct(), "user_id", "left_semi").join(
+        banning, ["user_id", "added_batch"], "left_anti")
+    bans = share(merge.union_all(offenders, lasting.select("user_id", "added_batch")).groupBy("user_id").agg(
+        F.min("added_batch").alias("added_batch")))
+    after, passed = _counted(grains, bans, max_clicks)
+
+    day, hour, minute = time_parts("minute_ms")
+    passing = share(_difference(passed, passed_before, GRAIN))
+    totals = share(_sums(TOTALS_KEY)(passing))
+    trend = _sums(TREND_KEY)(passing.select(day.alias("click_date"), hour.alias("hour"), minute.alias("minute"), "ad_id", "clicks"))
+    groups = totals.select("click_date", "province").distinct()
+    touched = _sums(TOTALS_KEY)(merge.union_all(state.totals.select(*TOTALS_KEY, "clicks"), totals)).join(
+        groups, ["click_date", "province"], "left_semi")
+    ranking = groups.join(ads.top_ads_by_province(touched, n), ["click_date", "province"], "left")
+    old = state.added.select("user_id", F.col("added_batch").alias("was")).join(grains.select("user_id").distinct(), "user_id", "left_semi")
+    moved = old.join(bans, "user_id", "full").where("NOT (was <=> added_batch)")
+    return {"ledger": _difference(after, before, CLICK_KEY), "totals": totals, "trend": trend,
+            "ranking": ranking.select(*state.ranking.columns), "added": moved.select("user_id", "added_batch")}
 
 
 def process_micro_batch(feed_batch: DataFrame, batch_id: int, store, fallback: PipelineState,
                         max_clicks: int = MAX_CLICKS, threshold: int = THRESHOLD,
-                        n: int = TOP_N) -> bool:
+                        n: int = TOP_N, remembered: int = REMEMBERED) -> bool:
     """Apply one micro-batch of landed feed rows exactly once.
 
     The tables are read afresh from the store, which starts from ``fallback``.
-    What the finished 10-second batches add, and the clicks that wait, are
-    committed under ``batch_id`` in one step; a batch delivered again after its
-    commit changes nothing.  Returns whether the batch was applied.
+    They then hold what all clicks received so far give, in whatever order they
+    came, as long as a late click's neighbours are among the last
+    ``remembered`` micro-batches.  All changes are committed under ``batch_id``
+    in one step; a batch delivered again after its commit changes nothing.
+    Returns whether the batch was applied.
     """
     if store.is_committed(batch_id):
         return False
-    if store.last_batch() is None:
-        store.commit(-1, fallback.tables(), partition_by=DATED_TABLES)
+    first = store.last_batch() is None
     held: list[DataFrame] = []
 
     def persist(df: DataFrame) -> DataFrame:
@@ -304,12 +366,23 @@ def process_micro_batch(feed_batch: DataFrame, batch_id: int, store, fallback: P
         return held[-1]
 
     try:
-        finished, waiting = finished_batches(feed_batch, store.read("waiting"), persist)
-        tables = {}
-        if not finished.isEmpty():
-            state = only_relevant(stored_state(store), finished)
-            tables = apply_batches(finished, state, max_clicks, threshold, n, materialize=persist, share=persist).deltas
-        done = store.commit(batch_id, {**tables, "waiting": waiting}, add=MERGES, partition_by=DATED_TABLES)
+        clicks = ads.exclude_listed(click_events(feed_batch, with_batch=True), fallback.listed if first else store.read("listed"), "user_id")
+        minute_ms = F.col("click_ms") - F.pmod(F.col("click_ms"), F.lit(60_000))
+        fresh = persist(clicks.groupBy("batch_start", *CLICK_KEY, minute_ms.alias("minute_ms")).agg(
+            F.count(F.lit(1)).alias("clicks"), F.lit(batch_id).cast("long").alias("landed")))
+        if first:
+            store.commit(-1, {**fallback.tables(), "recent": fresh.limit(0)}, partition_by=DATED_TABLES)
+        recent = store.read("recent").where(F.col("landed") > batch_id - remembered)
+        tables = {"recent": fresh}
+        if not fresh.isEmpty():
+            known = recent.join(fresh.select("user_id").distinct(), "user_id", "left_semi")
+            grains = persist(merge.union_all(known.withColumn("fresh", F.lit(False)), fresh.withColumn("fresh", F.lit(True))))
+            tables |= corrections(grains, only_relevant(stored_state(store), grains), max_clicks, threshold, n, persist)
+        adds = set(MERGES)
+        if batch_id % remembered == remembered - 1:  # forget what is too old
+            tables["recent"] = merge.union_all(recent, fresh)
+            adds.remove("recent")
+        done = store.commit(batch_id, tables, add=adds, partition_by=DATED_TABLES)
         for name, combine in MERGES.items():
             store.merge_runs(name, combine)
         return done

@@ -67,10 +67,14 @@ def batch_window(ts: str = "arrival_ts") -> F.Column:
     return F.window(ts, BATCH)
 
 
-def batch_token_counts(log_stream: DataFrame) -> DataFrame:
+def batch_token_counts(log_stream: DataFrame, keep_late: bool = False) -> DataFrame:
     """Tab-separated tokens per logical batch; append mode emits each batch
-    once it is closed."""
-    lines = distinct_log_lines(log_stream.select("log_offset", "arrival_ts", "value"), BATCH_DEDUPE_DELAY)
+    once it is closed, and lines that land later are dropped.
+
+    With ``keep_late`` every line counts, however late it lands: batches stay
+    open, and output mode ``update`` emits each changed count again.
+    """
+    lines = distinct_log_lines(log_stream.select("log_offset", "arrival_ts", "value"), None if keep_late else BATCH_DEDUPE_DELAY)
     tokens = lines.where(F.col("value").isNotNull()).select(
         "arrival_ts", F.explode(split_fields("value", "\t")).alias("token")
     )
@@ -83,19 +87,19 @@ def batch_token_counts(log_stream: DataFrame) -> DataFrame:
     )
 
 
-def batch_line_counts(name_stream: DataFrame) -> DataFrame:
-    """Identical whole lines per logical batch."""
+def batch_line_counts(name_stream: DataFrame, keep_late: bool = False) -> DataFrame:
+    """Identical whole lines per logical batch; ``keep_late`` as in :func:`batch_token_counts`."""
     return (
-        name_stream.withWatermark("arrival_ts", BATCH_GRACE)
+        (name_stream if keep_late else name_stream.withWatermark("arrival_ts", BATCH_GRACE))
         .groupBy(batch_window().alias("b"), "line")
         .agg(F.count(F.lit(1)).alias("count"))
         .select(F.col("b.start").alias("batch_start"), "line", "count")
     )
 
 
-def clicks_per_batch(feed_stream: DataFrame) -> DataFrame:
-    """Distinct messages received per logical batch, valid or not."""
-    msgs = drop_copies(feed_stream.select("msg_id", "arrival_ts"), "msg_id", delay=BATCH_DEDUPE_DELAY)
+def clicks_per_batch(feed_stream: DataFrame, keep_late: bool = False) -> DataFrame:
+    """Distinct messages received per logical batch, valid or not; ``keep_late`` as in :func:`batch_token_counts`."""
+    msgs = drop_copies(feed_stream.select("msg_id", "arrival_ts"), "msg_id", delay=None if keep_late else BATCH_DEDUPE_DELAY)
     return (
         msgs.groupBy(batch_window().alias("b"))
         .agg(F.count(F.lit(1)).alias("records"))

@@ -75,7 +75,7 @@ def test_feedback_scenario(spark, workdir):
         batch = _micro(spark, rows)
         assert pipe.process_micro_batch(batch, b, store, fallback, max_clicks=1, threshold=2)
         assert not pipe.process_micro_batch(batch, b, store, fallback, max_clicks=1, threshold=2)
-        state = pipe.current_state(store, max_clicks=1, threshold=2)
+        state = pipe.current_state(store)
         ledger = {r.user_id: r.clicks for r in state.ledger.collect()}
         listed = {r.user_id for r in state.added.collect()}
         total = state.totals.agg(F.sum("clicks")).first()[0]
@@ -104,7 +104,7 @@ def test_live_stream_with_restart_matches_replay(spark, data_dir, workdir):
     land_in_slices(feed_path, landing, cuts, only=[2])
     run(1)
     assert store.last_batch() == 2
-    got = _state_dicts(pipe.current_state(store, threshold=3))
+    got = _state_dicts(pipe.current_state(store))
     want = _state_dicts(_replay(spark, base, 3))
     for table in want:
         assert got[table] == want[table], table
@@ -130,11 +130,50 @@ def test_files_that_split_batches_give_the_same_tables(spark, data_dir, workdir)
     land_split_batches(feed_path, landing, only=list(range(2, files)))
     store = run()
     assert files >= 4 and store.last_batch() == files - 1
-    got, want = _state_dicts(pipe.current_state(store, threshold=3)), _state_dicts(_replay(spark, base, 3))
+    got, want = _state_dicts(pipe.current_state(store)), _state_dicts(_replay(spark, base, 3))
     for table in want:
         assert got[table] == want[table], table
 
 
+def _click(msg, second, user=1, minute=0):
+    """A click that arrives so many seconds into the day's noon."""
+    noon = dt.datetime(2026, 3, 2, 12)
+    ms = int(noon.replace(tzinfo=dt.timezone.utc).timestamp() * 1000) + minute * 60_000
+    return (msg, noon + dt.timedelta(seconds=second), ms, "10.0.0.1", user, 7, "P", "C")
+
+
+LATE = {
+    "the second click of a burst": [[_click(1, 0)], [_click(2, 15)], [_click(3, 5)]],
+    "an arrival far ahead, then a burst in two parts": [[_click(1, 9_000_000)], [_click(2, 0)], [_click(3, 1), _click(4, 12)]],
+    "a click from before the ban": [[_click(i, 10 * i) for i in range(1, 5)], [_click(5, 90)], [_click(6, 5), _click(7, 95, user=2)]],
+    "a burst that lifts a ban": [[_click(i, 10 * i) for i in range(1, 4)], [_click(4, 31)], [_click(5, 50)]],
+    "a ban that moves ahead and leaves a province": [
+        [_click(i, 10 * i) for i in range(1, 4)], [(*_click(9, 30)[:6], "Q", "C")], [_click(5, 2), _click(6, 12, minute=1), _click(7, 3, user=3)],
+        [_click(8, 0, minute=2, user=3), (*_click(10, 4)[:5], 8, "P", "C")]],
+}
+
+
+@pytest.mark.parametrize("case", LATE)
+def test_late_clicks_give_the_same_tables_as_a_replay(spark, workdir, case):
+    start = pipe.initial_state(spark, spark.createDataFrame([], "user_id long"), spark.createDataFrame([], pipe.LEDGER_SCHEMA))
+    store = TableStore(spark, f"{workdir}/store", "late")
+    for b, rows in enumerate(LATE[case]):
+        assert pipe.process_micro_batch(_micro(spark, rows), b, store, start, threshold=2)
+    everything = click_events(_micro(spark, sum(LATE[case], [])), with_batch=True)
+    assert _state_dicts(pipe.current_state(store)) == _state_dicts(pipe.apply_batches(everything, start, threshold=2))
+
+
+def test_old_clicks_are_forgotten(spark, workdir):
+    start = pipe.initial_state(spark, spark.createDataFrame([], "user_id long"), spark.createDataFrame([], pipe.LEDGER_SCHEMA))
+    store = TableStore(spark, f"{workdir}/store", "short")
+    for b in range(6):
+        pipe.process_micro_batch(_micro(spark, [_click(b, 10 * b)]), b, store, start, threshold=3, remembered=2)
+        assert store.read("recent").count() <= 3
+    state = pipe.current_state(store)
+    # The ban came with the fourth click and lasts, though its batch is forgotten.
+    assert [r.clicks for r in state.ledger.collect()] == [4] and state.added.count() == 1
+
+
 def test_small_batch_writes_only_its_increments(spark, data_dir, workdir):
     base = f"{data_dir}/sf0.001"
     feed = load_table(spark, base, "ad_click_feed")

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adpulse.functions import aggregates, scalar
+from adpulse.operators import adclicks as ads
 from adpulse.operators import relational as rel
 
 
@@ -232,3 +233,33 @@ def test_top_ads_ties_break_by_ad_and_never_add_rows(spark):
     got = sorted((r.province, r.rank, r.ad_id, r.clicks) for r in ads.top_ads_by_province(totals, 5).collect())
     assert got == [("P", 1, 1, 5), ("P", 2, 2, 5), ("P", 3, 3, 5), ("P", 4, 5, 5), ("P", 5, 7, 5),
                    ("Q", 1, 8, 3), ("Q", 2, 4, 2)]
+
+
+CLICKS = [  # day, user, ad, ip
+    (1, "ann", 7, "x"), (1, "ann", 7, "x"), (1, "ann", 7, "y"), (1, "ann", 8, "x"), (2, "ann", 7, "x"),
+    (1, "bob", 7, "x"), (1, "bob", 7, "x"), (2, "bob", 7, "y"), (1, "cat", 9, "z"),
+]
+
+
+def _small_clicks(spark):
+    return spark.createDataFrame(CLICKS, "click_date int, user_id string, ad_id int, ip string")
+
+
+def test_heavy_clickers_by_hand(spark):
+    daily = ads.daily_ad_counts(_small_clicks(spark))
+    assert [tuple(r) for r in ads.heavy_clickers(daily, 2).collect()] == [("ann", 3)]
+    assert sorted(tuple(r) for r in ads.heavy_clickers(daily, 1).collect()) == [("ann", 3), ("bob", 2)]
+    assert ads.heavy_clickers(daily, 3).isEmpty()
+
+
+def test_listed_users_by_hand(spark):
+    listed = spark.createDataFrame([("bob",), ("bob",), ("eve",)], "user_id string")
+    flagged = ads.flag_listed(_small_clicks(spark), listed).groupBy("user_id", "listed").count()
+    assert sorted(tuple(r) for r in flagged.collect()) == [("ann", False, 5), ("bob", True, 3), ("cat", False, 1)]
+    nobody = spark.createDataFrame([(None,)], "user_id string")
+    assert [tuple(r) for r in ads.flag_listed(nobody, listed).collect()] == [(None, False)]
+
+
+def test_shared_ips_by_hand(spark):
+    shared = ads.shared_ips(_small_clicks(spark))
+    assert [tuple(r) for r in shared.select("click_date", "ip", "users", "clicks").collect()] == [(1, "x", 2, 5)]

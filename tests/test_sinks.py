@@ -3,6 +3,7 @@
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from adpulse.operators import merge
 from adpulse.sinks import jdbc
@@ -127,6 +128,19 @@ def test_jdbc_append_and_merges(spark, derby):
     assert got == [("p1", 9), ("p2", 3)]
 
 
+@pytest.mark.parametrize("key", ["n", "day"])
+def test_database_table_is_read_in_ranges(spark, derby, key):
+    rows = spark.range(100).selectExpr("id AS n", "date_add(date'2026-01-01', int(id % 40)) AS day").union(
+        spark.sql("SELECT CAST(NULL AS BIGINT), CAST(NULL AS DATE)"))
+    rows.write.jdbc(derby, "SPLIT")
+    split = read_jdbc(spark, derby, "SPLIT", split_by=key, parts=5)
+    assert split.rdd.getNumPartitions() == 5
+    assert len({r[0] for r in split.select(F.spark_partition_id()).distinct().collect()}) == 5
+    assert sorted(map(str, split.collect())) == sorted(map(str, rows.collect()))
+    rows.limit(0).write.jdbc(derby, "NOTHING")
+    assert read_jdbc(spark, derby, "NOTHING", split_by=key).isEmpty()
+
+
 def test_jdbc_failure_rolls_back(spark, derby):
     rows = spark.createDataFrame([("a", 1)], "k string, clicks long")
     jdbc.jdbc_append(rows, derby, "T", column_types=TYPES)

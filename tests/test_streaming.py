@@ -101,6 +101,21 @@ def test_per_batch_counts_stream(spark, sf0001, workdir):
         assert got.count() > 0
 
 
+def test_per_batch_counts_keep_late_lines(spark, sf0001, workdir):
+    cases = [("user_log_lines", jobs.batch_token_counts, log_reports.batch_token_counts),
+             ("name_feed", jobs.batch_line_counts, log_reports.batch_line_counts)]
+    for table, streaming_job, table_job in cases:
+        stream = _stream(spark, sf0001, table, f"{workdir}/{table}")
+        for age, name in enumerate(sorted(os.listdir(f"{workdir}/{table}"))):  # the latest slice is read first
+            os.utime(f"{workdir}/{table}/{name}", (1_700_000_000 - age, 1_700_000_000 - age))
+        got = _run_complete(spark, streaming_job(stream, keep_late=True), workdir, table)
+        assert rows_of_spark(got) == rows_of_spark(table_job(spark, sf0001)), table
+
+
+def test_stream_state_is_kept_on_disk(spark):
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_denylist_stream_appends_and_counts(spark, sf0001, workdir):
     names = _stream(spark, sf0001, "name_feed", f"{workdir}/names")
     q = jobs.start_stream(jobs.denylist_filter(names), f"{workdir}/ckpt", "parquet", f"{workdir}/kept",
