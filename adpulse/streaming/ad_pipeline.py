@@ -303,12 +303,27 @@ def _difference(after: DataFrame, before: DataFrame, keys: list[str]) -> DataFra
     return _sums(keys)(merge.union_all(after.select(*keys, "clicks"), less))
 
 
+def neighbours(recent: DataFrame, fresh: DataFrame, state: PipelineState, threshold: int, share) -> DataFrame:
+    """The remembered clicks that can matter to ``fresh`` ones.
+
+    These are all clicks of users who are banned or could be by now, and of
+    the others those that share a key and batch with a new click.
+    """
+    counts = merge.union_all(state.ledger.select("user_id", "click_date", "ad_id", "clicks"), fresh.select("user_id", "click_date", "ad_id", "clicks"))
+    near = counts.groupBy("user_id", "click_date", "ad_id").agg(F.sum("clicks").alias("clicks")).where(F.col("clicks") > threshold)
+    users = share(merge.union_all(near.select("user_id"), state.added.select("user_id")).distinct().withColumn("close", F.lit(True)))
+    marked = recent.join(users, "user_id", "left")
+    others = marked.where("close IS NULL").join(fresh.select("batch_start", *CLICK_KEY).distinct(), ["batch_start", *CLICK_KEY], "left_semi")
+    whole = marked.where("close").join(fresh.select("user_id").distinct(), "user_id", "left_semi")
+    return merge.union_all(others.select(*recent.columns), whole.select(*recent.columns))
+
+
 def corrections(grains: DataFrame, state: PipelineState, max_clicks: int = MAX_CLICKS, threshold: int = THRESHOLD,
                 n: int = TOP_N, share=lambda df: df) -> dict[str, DataFrame]:
     """What new clicks change in the tables, whichever 10-second batches they belong to.
 
-    ``grains`` has the click counts of each batch, key and minute of the users
-    who clicked, remembered ones and, where ``fresh``, new ones.  A user's
+    ``grains`` has click counts of each batch, key and minute: new ones, which
+    are ``fresh``, and the remembered ones that can matter to them.  A user's
     share of the tables depends on nobody else's clicks.  So it is worked out
     with and without the new clicks, and the difference is added, which can
     take back clicks: a late click can complete a burst, or move a ban.  A ban
@@ -375,7 +390,7 @@ def process_micro_batch(feed_batch: DataFrame, batch_id: int, store, fallback: P
         recent = store.read("recent").where(F.col("landed") > batch_id - remembered)
         tables = {"recent": fresh}
         if not fresh.isEmpty():
-            known = recent.join(fresh.select("user_id").distinct(), "user_id", "left_semi")
+            known = neighbours(recent, fresh, only_relevant(stored_state(store), fresh), threshold, persist)
             grains = persist(merge.union_all(known.withColumn("fresh", F.lit(False)), fresh.withColumn("fresh", F.lit(True))))
             tables |= corrections(grains, only_relevant(stored_state(store), grains), max_clicks, threshold, n, persist)
         adds = set(MERGES)
