@@ -153,14 +153,16 @@ LATE = {
 }
 
 
-@pytest.mark.parametrize("case", LATE)
-def test_late_clicks_give_the_same_tables_as_a_replay(spark, workdir, case):
+def test_late_clicks_give_the_same_tables_as_a_replay(spark, workdir):
+    """All cases at once, each with its own users: nobody's clicks touch another's."""
     start = pipe.initial_state(spark, spark.createDataFrame([], "user_id long"), spark.createDataFrame([], pipe.LEDGER_SCHEMA))
-    store = TableStore(spark, f"{workdir}/store", "late")
-    for b, rows in enumerate(LATE[case]):
+    store, everything = TableStore(spark, f"{workdir}/store", "late"), []
+    for b in range(max(map(len, LATE.values()))):
+        rows = [(100 * c + r[0], *r[1:4], 10 * c + r[4], *r[5:]) for c, parts in enumerate(LATE.values()) for r in (parts[b] if b < len(parts) else [])]
         assert pipe.process_micro_batch(_micro(spark, rows), b, store, start, threshold=2)
-    everything = click_events(_micro(spark, sum(LATE[case], [])), with_batch=True)
-    assert _state_dicts(pipe.current_state(store)) == _state_dicts(pipe.apply_batches(everything, start, threshold=2))
+        everything += rows
+    want = pipe.apply_batches(click_events(_micro(spark, everything), with_batch=True), start, threshold=2)
+    assert _state_dicts(pipe.current_state(store)) == _state_dicts(want)
 
 
 def test_old_clicks_are_forgotten(spark, workdir):
