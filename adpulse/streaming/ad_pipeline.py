@@ -34,7 +34,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adpulse.functions.scalar import time_parts
@@ -240,7 +240,6 @@ def _newest(keys: list[str]):
 # correction took back stays as a row with a null.
 MERGES = {"ledger": _sums(CLICK_KEY), "totals": _sums(TOTALS_KEY), "trend": _sums(TREND_KEY),
           "ranking": _newest(["click_date", "province"]), "added": _newest(["user_id"]), "recent": lambda rows: rows.drop(RUN)}
-GRAIN = ["batch_start", *CLICK_KEY, "minute_ms"]
 # Micro-batches for which clicks are remembered: an hour at one every 10 seconds.
 REMEMBERED = 360
 
@@ -290,19 +289,6 @@ def current_state(store) -> PipelineState:
                    totals=_sums(TOTALS_KEY)(state.totals), trend=_sums(TREND_KEY)(state.trend))
 
 
-def _counted(grains: DataFrame, bans: DataFrame, max_clicks: int) -> tuple[DataFrame, DataFrame]:
-    """What counts in the ledger, and what in the other tables, if users are banned after ``added_batch``."""
-    open_grains = grains.join(bans, "user_id", "left").where("added_batch IS NULL OR batch_start <= added_batch").drop("added_batch")
-    counts = open_grains.groupBy("batch_start", *CLICK_KEY).agg(F.sum("clicks").alias("clicks"))
-    return ads.drop_bursts(counts, max_clicks), open_grains
-
-
-def _difference(after: DataFrame, before: DataFrame, keys: list[str]) -> DataFrame:
-    """Clicks of each key that came with ``after``, less those of ``before``."""
-    less = before.select(*keys, (-F.col("clicks")).alias("clicks"))
-    return _sums(keys)(merge.union_all(after.select(*keys, "clicks"), less))
-
-
 def neighbours(recent: DataFrame, fresh: DataFrame, state: PipelineState, threshold: int, share) -> DataFrame:
     """The remembered clicks that can matter to ``fresh`` ones.
 
@@ -329,32 +315,46 @@ def corrections(grains: DataFrame, state: PipelineState, max_clicks: int = MAX_C
     take back clicks: a late click can complete a burst, or move a ban.  A ban
     from a batch that is no longer remembered stays.
     """
-    known = grains.where("NOT fresh")
-    before, passed_before = _counted(known, state.added, max_clicks)
-    # The ledger as it was before the remembered clicks.
-    base = merge.union_all(state.ledger.select("user_id", "click_date", "ad_id", "clicks"),
-                           before.select("user_id", "click_date", "ad_id", (-F.col("clicks")).alias("clicks")))
-    counts = grains.groupBy("batch_start", *CLICK_KEY).agg(F.sum("clicks").alias("clicks"))
-    offenders = first_offending_batch(ads.drop_bursts(counts, max_clicks), base, threshold)
-    banning = known.select("user_id", F.col("batch_start").alias("added_batch")).distinct()
-    lasting = state.added.join(grains.select("user_id").distinct(), "user_id", "left_semi").join(
-        banning, ["user_id", "added_batch"], "left_anti")
-    bans = share(merge.union_all(offenders, lasting.select("user_id", "added_batch")).groupBy("user_id").agg(
-        F.min("added_batch").alias("added_batch")))
-    after, passed = _counted(grains, bans, max_clicks)
-
+    def none_after(ban: str, clicks: Column) -> Column:
+        return F.when(F.col(ban).isNull() | (F.col("batch_start") <= F.col(ban)), clicks).otherwise(0)
+
+    def no_burst(clicks: str) -> Column:
+        return F.when(F.col(clicks) <= max_clicks, F.col(clicks)).otherwise(0)
+
+    # ``known`` clicks came earlier, ``was`` is the ban that applied to them.
+    grains = grains.withColumn("known", F.when(F.col("fresh"), 0).otherwise(F.col("clicks")))
+    bans_before = state.added.select("user_id", F.col("added_batch").alias("was"))
+    counts = share(grains.join(bans_before, "user_id", "left").groupBy("batch_start", *CLICK_KEY, "was").agg(
+        F.sum("clicks").alias("clicks"), F.sum("known").alias("known")).withColumn("before", none_after("was", no_burst("known"))))
+
+    # Daily totals start from the ledger as it was before the remembered clicks.
+    ad_day = ["user_id", "click_date", "ad_id"]
+    stored = state.ledger.groupBy(*ad_day).agg(F.sum("clicks").alias("stored"))
+    per_batch = counts.groupBy(*ad_day, "batch_start", "was").agg(
+        F.sum(no_burst("clicks")).alias("valid"), F.sum("known").alias("known"), F.sum("before").alias("before"))
+    whole = Window.partitionBy(*ad_day)
+    so_far = whole.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = F.coalesce("stored", F.lit(0)) - F.sum("before").over(whole) + F.sum("valid").over(so_far)
+    offends = (F.col("valid") > 0) & (F.col("total") > threshold)
+    bans = share(per_batch.join(stored, ad_day, "left").withColumn("total", total).groupBy("user_id", "was").agg(
+        F.min(F.when(offends, F.col("batch_start"))).alias("found"),
+        F.max((F.col("known") > 0) & F.col("batch_start").eqNullSafe(F.col("was"))).alias("remembered"),
+    ).select("user_id", "was", F.least("found", F.when(~F.col("remembered"), F.col("was"))).alias("added_batch")))
+
+    ledger = counts.join(bans.select("user_id", "added_batch"), "user_id").select(
+        *CLICK_KEY, (none_after("added_batch", no_burst("clicks")) - F.col("before")).alias("clicks"))
     day, hour, minute = time_parts("minute_ms")
-    passing = share(_difference(passed, passed_before, GRAIN))
+    passing = grains.join(bans, "user_id").withColumn(
+        "clicks", none_after("added_batch", F.col("clicks")) - none_after("was", F.col("known"))).where("clicks != 0")
     totals = share(_sums(TOTALS_KEY)(passing))
     trend = _sums(TREND_KEY)(passing.select(day.alias("click_date"), hour.alias("hour"), minute.alias("minute"), "ad_id", "clicks"))
     groups = totals.select("click_date", "province").distinct()
     touched = _sums(TOTALS_KEY)(merge.union_all(state.totals.select(*TOTALS_KEY, "clicks"), totals)).join(
         groups, ["click_date", "province"], "left_semi")
     ranking = groups.join(ads.top_ads_by_province(touched, n), ["click_date", "province"], "left")
-    old = state.added.select("user_id", F.col("added_batch").alias("was")).join(grains.select("user_id").distinct(), "user_id", "left_semi")
-    moved = old.join(bans, "user_id", "full").where("NOT (was <=> added_batch)")
-    return {"ledger": _difference(after, before, CLICK_KEY), "totals": totals, "trend": trend,
-            "ranking": ranking.select(*state.ranking.columns), "added": moved.select("user_id", "added_batch")}
+    return {"ledger": _sums(CLICK_KEY)(ledger.where("clicks != 0")), "totals": totals, "trend": trend,
+            "ranking": ranking.select(*state.ranking.columns),
+            "added": bans.where("NOT (was <=> added_batch)").select("user_id", "added_batch")}
 
 
 def process_micro_batch(feed_batch: DataFrame, batch_id: int, store, fallback: PipelineState,
