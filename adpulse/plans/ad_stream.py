@@ -8,11 +8,14 @@ blacklist and ledger, yields exactly the tables the live stream ends with.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adpulse.operators import adclicks as ads
+from adpulse.operators import click_forecast as forecast
 from adpulse.plans.ad_reports import CLICKS_CTE as _CLICKS_CTE
+from adpulse.session import scratch_path
 from adpulse.sources.feeds import CLICK_KEY, click_events
 from adpulse.sources.tables import load_table
 from adpulse.streaming import ad_pipeline as pipe
@@ -101,6 +104,38 @@ def stream_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return replay(spark, base_dir).trend
 
 
+def ad_billing(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clicks to bill per day and ad: the final ledger without users who were blacklisted at any time."""
+    state = replay(spark, base_dir)
+    per_user = state.ledger.groupBy("click_date", "ad_id", "user_id").agg(F.sum("clicks").alias("clicks"))
+    accepted = F.sum("clicks")
+    refunded = F.sum(F.when(F.col("listed"), F.col("clicks")).otherwise(0))
+    return ads.flag_listed(per_user, state.listed).groupBy("click_date", "ad_id").agg(
+        accepted.alias("accepted"), refunded.alias("refunded"), (accepted - refunded).alias("billable"))
+
+
+def batch_latency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long after each 10-second batch closed its tables were committed."""
+    return pipe.batch_latency(load_table(spark, base_dir, "ad_click_feed"), load_table(spark, base_dir, "ad_batch_commits"))
+
+
+def predict_heavy_clickers(spark: SparkSession, base_dir: str, cutoff: str = "2026-03-07", threshold: int = 50,
+                           model_path: str | None = None) -> DataFrame:
+    """Score each user's day at noon: how likely will they exceed ``threshold`` clicks on one ad?
+
+    Trained on the days before ``cutoff``; later days are scored.  The model is stored at
+    ``model_path`` (default: a new folder in the shared checkpoint folder), from where
+    :func:`adpulse.streaming.jobs.likely_heavy_clickers` can load it.
+    """
+    clicks = click_events(load_table(spark, base_dir, "ad_click_feed"), keep=["click_date", "click_ms", "user_id", "ad_id"])
+    activity = forecast.daily_activity(clicks)
+    past, later = F.col("click_date") < F.lit(cutoff).cast("date"), F.col("click_date") >= F.lit(cutoff).cast("date")
+    path = model_path or scratch_path(spark, "click-forecast")
+    forecast.fit_forecast(activity.where(past), threshold).save(path)
+    scores = forecast.score_mornings(activity.where(later), PipelineModel.load(path))
+    return scores.groupBy("user_id", "click_date").agg(F.max("score").alias("score"))
+
+
 # ---------------------------------------------------------------------------
 # The same tables stated as SQL over the landed feed, for DuckDB.
 
@@ -166,3 +201,20 @@ STREAM_TREND_SQL = f"""{_STREAM_CTE}
 SELECT click_date, CAST(hour(ts) AS INTEGER) AS hour, CAST(minute(ts) AS INTEGER) AS minute, ad_id,
        CAST(count(*) AS BIGINT) AS clicks
 FROM passing GROUP BY ALL"""
+
+AD_BILLING_SQL = f"""WITH ledger AS ({STREAM_LEDGER_SQL}),
+caught AS (SELECT user_id FROM ad_blocklist UNION SELECT user_id FROM ({STREAM_BLACKLIST_SQL}))
+SELECT click_date, ad_id, CAST(sum(clicks) AS BIGINT) AS accepted,
+  CAST(coalesce(sum(clicks) FILTER (WHERE user_id IN (FROM caught)), 0) AS BIGINT) AS refunded,
+  CAST(coalesce(sum(clicks) FILTER (WHERE user_id NOT IN (FROM caught)), 0) AS BIGINT) AS billable
+FROM ledger GROUP BY click_date, ad_id"""
+
+BATCH_LATENCY_SQL = """WITH batches AS (
+  SELECT make_timestamp((epoch_us(arrival_ts) // 10000000) * 10000000) AS batch_start, count(DISTINCT msg_id) AS clicks
+  FROM ad_click_feed GROUP BY ALL),
+firsts AS (SELECT batch_start, table_name, min(committed_at) AS committed_at FROM ad_batch_commits
+  WHERE table_name IN ('blacklist', 'ledger', 'city_totals', 'top_ads', 'minute_trend') AND committed_at IS NOT NULL GROUP BY ALL),
+done AS (SELECT epoch_us(batch_start) AS started, epoch_us(max(committed_at)) AS finished FROM firsts GROUP BY batch_start HAVING count(*) = 5),
+delays AS (SELECT b.batch_start, b.clicks, CAST(floor((finished - started - 10000000) / 1000) AS BIGINT) AS delay_ms
+  FROM batches b LEFT JOIN done d ON d.started = epoch_us(b.batch_start))
+SELECT *, coalesce(delay_ms <= 10000, false) AS on_time FROM delays"""

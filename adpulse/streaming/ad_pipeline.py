@@ -33,15 +33,16 @@ execution can broadcast or split when skewed.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adpulse.functions.scalar import time_parts
+from adpulse.functions.scalar import arrival_batch, time_parts
 from adpulse.operators import adclicks as ads
 from adpulse.operators import merge
 from adpulse.sinks.store import RUN
-from adpulse.sources.feeds import CLICK_KEY, TOTALS_KEY, click_events, drop_copies
+from adpulse.sources.feeds import BATCH_SECONDS, CLICK_KEY, TOTALS_KEY, click_events, drop_copies
 
 MAX_CLICKS = 1
 THRESHOLD = 50
@@ -236,10 +237,41 @@ def _newest(keys: list[str]):
     return keep
 
 
+# The maintained tables, as the log of commits names them.
+LOGGED_TABLES = ["blacklist", "ledger", "city_totals", "top_ads", "minute_trend"]
+
+
+def batch_latency(feed: DataFrame, commits: DataFrame, budget_ms: int = 10_000) -> DataFrame:
+    """Per 10-second batch, its messages and the delay from its close to the last commit of its tables.
+
+    ``commits`` has ``batch_start``, ``table_name`` and ``committed_at``, like the
+    stored table ``commits`` of the live stream.  A table's first commit
+    counts.  ``delay_ms`` is null while one of the tables is missing.
+    """
+    clicks = feed.select(arrival_batch("arrival_ts").alias("batch_start"), "msg_id").distinct().groupBy("batch_start").agg(
+        F.count("*").alias("clicks"))
+    first = commits.where(F.col("table_name").isin(LOGGED_TABLES) & F.col("committed_at").isNotNull()).groupBy(
+        "batch_start", "table_name").agg(F.min("committed_at").alias("committed_at"))
+    done = first.groupBy("batch_start").agg(F.max(F.unix_micros("committed_at")).alias("done"), F.count("*").alias("tables"))
+    late = F.col("done") - F.unix_micros("batch_start") - BATCH_SECONDS * 1_000_000
+    delay = F.when(F.col("tables") == len(LOGGED_TABLES), F.floor(late / 1000))
+    return clicks.join(done, "batch_start", "left").select("batch_start", "clicks", delay.alias("delay_ms")).withColumn(
+        "on_time", F.coalesce(F.col("delay_ms") <= budget_ms, F.lit(False)))
+
+
+def log_commit(store, batch_id: int, received: DataFrame) -> None:
+    """Note in the store when the tables of the 10-second batches in ``received`` were committed: now."""
+    now = F.lit(datetime.now(timezone.utc))
+    batches = received.select(arrival_batch("arrival_ts").alias("batch_start")).distinct()
+    rows = batches.select("batch_start", F.explode(F.array(*map(F.lit, LOGGED_TABLES))).alias("table_name"), now.alias("committed_at"))
+    store.commit(batch_id, {"commits": rows}, add=["commits"])
+
+
 # How the increments of each table are merged.  A ranking group or a ban that a
 # correction took back stays as a row with a null.
 MERGES = {"ledger": _sums(CLICK_KEY), "totals": _sums(TOTALS_KEY), "trend": _sums(TREND_KEY),
-          "ranking": _newest(["click_date", "province"]), "added": _newest(["user_id"]), "recent": lambda rows: rows.drop(RUN)}
+          "ranking": _newest(["click_date", "province"]), "added": _newest(["user_id"]), "recent": lambda rows: rows.drop(RUN),
+          "commits": lambda rows: rows.drop(RUN)}
 # Micro-batches for which clicks are remembered: an hour at one every 10 seconds.
 REMEMBERED = 360
 
@@ -367,9 +399,13 @@ def process_micro_batch(feed_batch: DataFrame, batch_id: int, store, fallback: P
     came, as long as a late click's neighbours are among the last
     ``remembered`` micro-batches.  All changes are committed under ``batch_id``
     in one step; a batch delivered again after its commit changes nothing.
-    Returns whether the batch was applied.
+    The time of the commit is then logged in the table ``commits``; after a stop
+    between the two, the repeated batch logs it.  Returns whether the batch was
+    applied.
     """
     if store.is_committed(batch_id):
+        if not store.is_committed(batch_id, "commits"):
+            log_commit(store, batch_id, feed_batch)
         return False
     first = store.last_batch() is None
     held: list[DataFrame] = []
@@ -381,7 +417,8 @@ def process_micro_batch(feed_batch: DataFrame, batch_id: int, store, fallback: P
         return held[-1]
 
     try:
-        clicks = ads.exclude_listed(click_events(feed_batch, with_batch=True), fallback.listed if first else store.read("listed"), "user_id")
+        received = persist(feed_batch.select(*FEED_COLUMNS))
+        clicks = ads.exclude_listed(click_events(received, with_batch=True), fallback.listed if first else store.read("listed"), "user_id")
         minute_ms = F.col("click_ms") - F.pmod(F.col("click_ms"), F.lit(60_000))
         fresh = persist(clicks.groupBy("batch_start", *CLICK_KEY, minute_ms.alias("minute_ms")).agg(
             F.count(F.lit(1)).alias("clicks"), F.lit(batch_id).cast("long").alias("landed")))
@@ -398,6 +435,7 @@ def process_micro_batch(feed_batch: DataFrame, batch_id: int, store, fallback: P
             tables["recent"] = merge.union_all(recent, fresh)
             adds.remove("recent")
         done = store.commit(batch_id, tables, add=adds, partition_by=DATED_TABLES)
+        log_commit(store, batch_id, received)
         for name, combine in MERGES.items():
             store.merge_runs(name, combine)
         return done

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from adpulse.functions.scalar import split_fields
 from adpulse.operators import adclicks as ads
 from adpulse.operators import relational as rel
+from adpulse.operators.click_forecast import daily_activity, score_mornings
 from adpulse.plans.log_reports import DENIED_NAMES, VIEW_QUERY
 from adpulse.sources.feeds import BATCH_DEDUPE_DELAY, TOTALS_KEY, click_events, distinct_log_lines, drop_copies, parse_user_log
 from adpulse.sinks.writers import preview
@@ -116,6 +117,17 @@ def running_click_totals(feed_stream: DataFrame) -> DataFrame:
     return ads.city_totals(click_events(feed_stream, keep=TOTALS_KEY))
 
 
+def likely_heavy_clickers(feed_stream: DataFrame, model, at_least: float = 0.5) -> DataFrame:
+    """Users who will probably break the daily click limit, as soon as their morning shows it.
+
+    ``model`` comes from :func:`adpulse.operators.click_forecast.fit_forecast` or was
+    loaded from where it was stored.  Run with output mode ``update``; the
+    sink gets a user again when their score changes.
+    """
+    clicks = click_events(feed_stream, keep=["click_date", "click_ms", "user_id", "ad_id"])
+    return score_mornings(daily_activity(clicks), model).where(F.col("score") >= at_least)
+
+
 def click_trend(feed_stream: DataFrame, length: str = "30 minutes", slide: str = "5 minutes",
                 watermark: str | None = None) -> DataFrame:
     """Clicks per sliding event-time window and ad.  Without ``watermark``

@@ -12,6 +12,7 @@ import numpy as np
 TABLES = [
     "ad_click_feed", "user_log_lines", "ad_blocklist", "ad_click_ledger", "ad_city_totals",
     "name_feed", "friend_lists", "grid_cells", "feature_points", "page_visits",
+    "ad_batch_commits",
 ]
 
 

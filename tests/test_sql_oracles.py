@@ -13,6 +13,7 @@ MODULES = [
     "adpulse.plans.ad_stream",
     "adpulse.plans.click_streams",
     "adpulse.plans.log_reports",
+    "adpulse.plans.site_reports",
     "adpulse.plans.visit_reports",
     "adpulse.plans.graph_grid_clusters",
 ]
