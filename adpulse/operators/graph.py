@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adpulse.session import checkpoint_dir
+
 
 def clean_adjacency(adjacency: DataFrame) -> DataFrame:
     """One row per owner with their sorted, distinct friend set.
@@ -57,3 +59,39 @@ def parse_adjacency_line(col: str = "value") -> list:
         F.get(tokens, 0).alias("owner"),
         F.slice(tokens, 2, F.greatest(F.size(tokens) - 1, F.lit(0))).alias("friends"),
     ]
+
+
+def influence(adjacency: DataFrame, damping: float = 0.85, tolerance: float = 5e-4, rounds: int = 5) -> DataFrame:
+    """Score everyone by who lists them: ``(member, listed_by, score)``.
+
+    Each person hands ``damping`` of their score on, in equal parts, to those
+    they list, and everyone gets ``1 - damping`` for free.  The scores are
+    worked out in rounds, ``rounds`` of them per job, starting from the free
+    part.  They stop when no score moved by more than ``tolerance`` of that part in the last
+    round; by then each is within ``tolerance`` of its true value, because
+    what is still to come is the same sum with the last moves in place of the free parts.
+    """
+    free = 1 - damping
+    listed = adjacency.select("owner", F.explode("friends").alias("member")).where("member != owner").distinct()
+    parts = listed.groupBy("owner").agg((damping / F.count("*")).alias("part"))
+    checkpoint_dir(adjacency.sparkSession)
+    listings = listed.join(parts, "owner").checkpoint()
+
+    def next_round(scores: DataFrame, first: bool) -> DataFrame:
+        givers = scores.select(F.col("member").alias("owner"), "score", "before")
+        score = F.coalesce("score", F.lit(free))
+        before = F.coalesce("before", F.lit(0.0 if first else free))
+        return listings.join(givers, "owner", "left").groupBy("member").agg(
+            F.count("*").alias("listed_by"),
+            (F.sum(F.col("part") * score) + free).alias("score"),
+            (F.sum(F.col("part") * before) + free).alias("before"))
+
+    scores = adjacency.sparkSession.createDataFrame([], "member string, score double, before double")
+    first, moved = True, tolerance
+    while moved > tolerance * free:
+        for _ in range(rounds):
+            scores, first = next_round(scores, first), False
+        scores = scores.checkpoint()
+        moved = scores.agg(F.max(F.abs(F.col("score") - F.col("before")))).first()[0] or 0.0
+    everyone = adjacency.select(F.col("owner").alias("member")).distinct().join(scores, "member", "full")
+    return everyone.select("member", F.coalesce("listed_by", F.lit(0)).alias("listed_by"), F.coalesce("score", F.lit(free)).alias("score"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from adpulse.operators import adclicks as ads
 from adpulse.operators import click_forecast as forecast
+from adpulse.operators import click_limit
 from adpulse.plans.ad_reports import CLICKS_CTE as _CLICKS_CTE
 from adpulse.session import scratch_path
 from adpulse.sources.feeds import CLICK_KEY, click_events
@@ -119,6 +120,11 @@ def batch_latency(spark: SparkSession, base_dir: str) -> DataFrame:
     return pipe.batch_latency(load_table(spark, base_dir, "ad_click_feed"), load_table(spark, base_dir, "ad_batch_commits"))
 
 
+def temporary_click_bans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users banned for a day after more than 50 clicks within a day, and how many clicks each ban refused."""
+    return click_limit.temporary_bans(click_events(load_table(spark, base_dir, "ad_click_feed"), keep=["user_id", "arrival_ts"], with_batch=True))
+
+
 def predict_heavy_clickers(spark: SparkSession, base_dir: str, cutoff: str = "2026-03-07", threshold: int = 50,
                            model_path: str | None = None) -> DataFrame:
     """Score each user's day at noon: how likely will they exceed ``threshold`` clicks on one ad?

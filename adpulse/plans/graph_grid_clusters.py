@@ -27,6 +27,11 @@ def common_friends(spark: SparkSession, base_dir: str) -> DataFrame:
     return graph.common_friends(load_table(spark, base_dir, "friend_lists"))
 
 
+def member_influence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Everyone in the friend network with a score: a listing by an influential member counts for more."""
+    return graph.influence(load_table(spark, base_dir, "friend_lists"))
+
+
 def interior_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     """Grid cells strictly inside the border."""
     return grid.interior_cells(load_table(spark, base_dir, "grid_cells"), cols=GRID_COLUMNS)

@@ -18,6 +18,7 @@ from adpulse.functions.scalar import split_fields
 from adpulse.operators import adclicks as ads
 from adpulse.operators import relational as rel
 from adpulse.operators.click_forecast import daily_activity, score_mornings
+from adpulse.operators.click_limit import LIMIT, PERIOD_SECONDS, live_bans
 from adpulse.plans.log_reports import DENIED_NAMES, VIEW_QUERY
 from adpulse.sources.feeds import BATCH_DEDUPE_DELAY, TOTALS_KEY, click_events, distinct_log_lines, drop_copies, parse_user_log
 from adpulse.sinks.writers import preview
@@ -128,6 +129,11 @@ def likely_heavy_clickers(feed_stream: DataFrame, model, at_least: float = 0.5)
     return score_mornings(daily_activity(clicks), model).where(F.col("score") >= at_least)
 
 
+def temporary_bans(feed_stream: DataFrame, limit: int = LIMIT, period_seconds: int = PERIOD_SECONDS) -> DataFrame:
+    """Bans of users who click too often, with the clicks refused so far.  Run with output mode ``update``."""
+    return live_bans(click_events(feed_stream, keep=["user_id", "arrival_ts"], with_batch=True), limit, period_seconds)
+
+
 def click_trend(feed_stream: DataFrame, length: str = "30 minutes", slide: str = "5 minutes",
                 watermark: str | None = None) -> DataFrame:
     """Clicks per sliding event-time window and ad.  Without ``watermark``
