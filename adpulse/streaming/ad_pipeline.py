@@ -420,7 +420,9 @@ def process_micro_batch(feed_batch: DataFrame, batch_id: int, store, fallback: P
         received = persist(feed_batch.select(*FEED_COLUMNS))
         clicks = ads.exclude_listed(click_events(received, with_batch=True), fallback.listed if first else store.read("listed"), "user_id")
         minute_ms = F.col("click_ms") - F.pmod(F.col("click_ms"), F.lit(60_000))
-        fresh = persist(clicks.groupBy("batch_start", *CLICK_KEY, minute_ms.alias("minute_ms")).agg(
+        # Checkpoints keep the plans short.  Cached tables that build on each other
+        # are replanned with all they build on, which takes longer than the work itself.
+        fresh = checkpointed(clicks.groupBy("batch_start", *CLICK_KEY, minute_ms.alias("minute_ms")).agg(
             F.count(F.lit(1)).alias("clicks"), F.lit(batch_id).cast("long").alias("landed")))
         if first:
             store.commit(-1, {**fallback.tables(), "recent": fresh.limit(0)}, partition_by=DATED_TABLES)
@@ -428,7 +430,7 @@ def process_micro_batch(feed_batch: DataFrame, batch_id: int, store, fallback: P
         tables = {"recent": fresh}
         if not fresh.isEmpty():
             known = neighbours(recent, fresh, only_relevant(stored_state(store), fresh), threshold, persist)
-            grains = persist(merge.union_all(known.withColumn("fresh", F.lit(False)), fresh.withColumn("fresh", F.lit(True))))
+            grains = checkpointed(merge.union_all(known.withColumn("fresh", F.lit(False)), fresh.withColumn("fresh", F.lit(True))))
             tables |= corrections(grains, only_relevant(stored_state(store), grains), max_clicks, threshold, n, persist)
         adds = set(MERGES)
         if batch_id % remembered == remembered - 1:  # forget what is too old
