@@ -116,19 +116,19 @@ class LanguageModel:
 
 
 def learn_languages(docs: DataFrame, language: str = "lang", sample: int = 20_000, vocabulary: int = 50_000) -> bytes:
-    """Fit a model on about ``sample`` documents whose ``language`` is not null.
+    """Fit a model on about ``sample`` different texts whose ``language`` is not null.
 
-    The sample is chosen by a hash of the text.  Words are counted by Spark; one
+    The sample is chosen by a hash of the text, and repeated rows count once.  Words are counted by Spark; one
     task builds the model from the ``vocabulary`` most frequent words of each
     language, and the driver receives it pickled: the bytes of a
     ``LanguageModel``.  Without labelled documents, the model answers ``und``
     to every text.
     """
     labelled = docs.select(F.col(language).alias("language"), "text").where("language IS NOT NULL AND text IS NOT NULL")
-    rows = labelled.count()
-    if not rows:
+    texts = labelled.agg(F.approx_count_distinct(F.xxhash64("text"))).first()[0]
+    if not texts:
         return pickle.dumps(LanguageModel.from_counts(pd.DataFrame({"language": [], "word": [], "n": []})))
-    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(2**31)) < int(2**31 * min(1.0, sample / rows)))
+    chosen = labelled.where(F.pmod(F.xxhash64("text"), F.lit(2**31)) < int(2**31 * min(1.0, sample / texts))).distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

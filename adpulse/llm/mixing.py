@@ -134,9 +134,9 @@ def mix_documents(docs: DataFrame, schedules=repeating_schedules, most: int = 3)
     due = plan.where("taken > 0").select(
         F.col("doc_id").alias("planned_id"), F.slice("positions", F.lit(1), copies).alias("planned_times"))
     due = due.dropDuplicates(["planned_id"])
-    at = "planned_time"
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id"))
     return (
-        docs.join(due.hint("shuffle_hash"), docs["doc_id"].eqNullSafe(due["planned_id"]))
-        .select(*[docs[c] for c in docs.columns], F.explode("planned_times").alias(at), F.col("planned_id"))
-        .orderBy(at, "planned_id").select(*docs.columns)
+        rows.join(due.hint("shuffle_hash"), F.col("row_id").eqNullSafe(F.col("planned_id")))
+        .select("row", F.explode("planned_times").alias("planned_time"), "planned_id")
+        .orderBy("planned_time", "planned_id").select("row.*")
     )

@@ -70,8 +70,8 @@ def judge_urls(urls: DataFrame, labelled: DataFrame, rules: Mapping[str, str] =
     """Add ``host``, ``path``, ``rule`` and ``verdict`` (allow or block) to ``urls``.
 
     ``labelled`` has ``url`` and ``blocked`` (0 or 1; null rows are ignored).
-    The trees are fitted on about ``sample`` of its rows, chosen by a hash of
-    the address.  Suffixes and first path sections enter as their share of
+    The trees are fitted on about ``sample`` different addresses, chosen by a
+    hash; repeated rows count once.  Suffixes and first path sections enter as their share of
     blocked addresses, for the ``known`` most frequent of each; rarer ones get
     the overall share.  Without both labels present, every address gets the
     label that is (allow if there is none).  A null address is judged as an
@@ -80,7 +80,7 @@ def judge_urls(urls: DataFrame, labelled: DataFrame, rules: Mapping[str, str] =
     spark = urls.sparkSession
     parts = lambda df: df.withColumns(url_parts(F.col("url")))
     labelled = labelled.where("blocked IS NOT NULL").select("url", F.col("blocked").cast("double").alias("blocked"))
-    total = labelled.agg(F.count("*").alias("rows"), F.avg("blocked").alias("share")).first()
+    total = labelled.agg(F.count("*").alias("rows"), F.approx_count_distinct(F.xxhash64("url")).alias("urls"), F.avg("blocked").alias("share")).first()
     added = ["host", "path", "rule", "verdict"]
     page = F.struct(*[c for c in urls.columns if c not in added]).alias("page")
     judged = parts(urls.select(page, "url")).withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
@@ -88,8 +88,8 @@ def judge_urls(urls: DataFrame, labelled: DataFrame, rules: Mapping[str, str] =
     if not total["rows"] or total["share"] in (0.0, 1.0):
         return judged.withColumn("verdict", F.coalesce(ruled, F.lit("block" if total["share"] else "allow"))).select("page.*", *added)
 
-    keep = F.pmod(F.xxhash64("url"), F.lit(2**31)) < int(2**31 * min(1.0, sample / total["rows"]))
-    training = stored(lexical_features(parts(labelled.where(keep))), "url-features")
+    keep = F.pmod(F.xxhash64("url"), F.lit(2**31)) < int(2**31 * min(1.0, sample / total["urls"]))
+    training = stored(lexical_features(parts(labelled.where(keep).distinct())), "url-features")
 
     def shares(column: str) -> DataFrame:
         counts = training.groupBy(column).agg(F.count("*").alias("n"), F.sum("blocked").alias("bad"))

@@ -266,3 +266,21 @@ def test_transcripts_read_back_exactly(spark):
         turns = "".join(f"{role}\n{text or ''}\n" * 2 for role in ["user", "assistant", "a\n<|%0A", ""])
         assert (found[i].n_turns, found[i].turns_sha256) == (8, digest(turns))
         assert (found[i].loss_chars, found[i].loss_sha256) == (2 * len(text or ""), digest((text or "") * 2))
+
+
+def test_models_learn_from_rows_that_repeat_a_few_texts(spark):
+    many = spark.range(40_000)
+    texts = many.selectExpr("'the cat sat on the mat' AS text", "'en' AS lang")
+    assert pickle.loads(language.learn_languages(texts)).predictor()("the mat")[0] == "en"
+    labelled = many.selectExpr("if(id % 2 = 0, 'http://a.org/news/', 'http://b.biz/win/') AS url", "int(id % 2) AS blocked")
+    judged = url_filter.judge_urls(labelled.limit(2), labelled, rules={"org/open/": "allow"})
+    assert {r.verdict for r in judged.collect()} <= {"allow", "block"} and judged.count() == 2
+
+
+def test_mixed_documents_keep_columns_of_any_name(spark, docs):
+    odd = docs.selectExpr("*", "doc_id AS planned_id", "1 AS planned_time", "2 AS planned_times", "3 AS row_id", "4 AS `row`")
+    mixed = mixing.mix_documents(odd)
+    assert mixed.columns == odd.columns
+    plain = [r.doc_id for r in mixing.mix_documents(docs).collect()]
+    rows = mixed.collect()
+    assert [r.doc_id for r in rows] == plain and all(r.planned_id == r.doc_id and r.planned_time == 1 for r in rows)
