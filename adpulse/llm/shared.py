@@ -16,14 +16,15 @@ WORD = r"[^\x20\x09-\x0D]+"
 NO_ID = -(2**63)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, file_rows: int = 0) -> DataFrame:
     """Write ``df`` below the cluster's shared checkpoint folder and read it back.
 
     The table is computed once, however often it is read, and survives the
     loss of executors.  It is removed when the Python process ends.
+    ``file_rows`` limits the rows of a file, for very large rows.
     """
     path = scratch_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", file_rows).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

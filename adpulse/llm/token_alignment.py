@@ -31,7 +31,9 @@ from pyspark.sql import functions as F
 
 from adpulse.llm.shared import given_id, keyed, raw_texts, stored
 
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
+# Readers and writers hold all chunks of a file at once.
+FILE_CHUNKS = 16
 # The byte-level alphabet: printable Latin-1 characters stand for themselves, the others for 256 and up.
 PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 BYTE_LETTERS = {chr(b): b for b in PRINTABLE} | {
@@ -143,7 +145,21 @@ def align(parts: list[str], paths: tuple[str, str]) -> dict[str, np.ndarray | li
 
 
 CHUNK = """chunk long, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>,
-    groups array<string>, n_parts array<int>, parts array<int>, part_links array<int>, links array<int>, pairs array<long>, held array<long>"""
+    groups array<string>, n_parts array<int>, parts binary, part_links binary, links binary, pairs array<long>, held array<long>"""
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers below 2**32 as their width and all lowest bytes, then all next ones: small numbers compress well."""
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + values.astype("<u4").view(np.uint8).reshape(-1, 4).T[:width].tobytes()
+
+
+def _unpacked(data: pa.Buffer) -> np.ndarray:
+    width, *_ = memoryview(data)[:1]
+    values = np.frombuffer(data, np.uint8, offset=1).reshape(width, -1)
+    out = np.zeros((values.shape[1], 4), np.uint8)
+    out[:, :width] = values.T
+    return out.view("<u4").ravel()
 
 
 def _chunk(ids: np.ndarray, texts: list[bytes], paths: tuple[str, str]) -> dict:
@@ -195,7 +211,7 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame
                 number += 1
 
     sized = keyed(docs).withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"))
-    chunks = stored(sized.mapInArrow(run, CHUNK), "aligned-chunks")
+    chunks = stored(sized.mapInArrow(run, CHUNK), "aligned-chunks", FILE_CHUNKS)
     asked = chunks.select("chunk", F.posexplode(F.arrays_zip("pairs", "held")).alias("at", "pair")).select("chunk", "at", "pair.*")
     # An id of the first tokenizer has as many pairs as the second has ids at most.
     usual = asked.groupBy("pairs").agg(F.sum("held").alias("docs")).withColumn(
@@ -206,8 +222,9 @@ def align_tokenizers(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                row = {name: batch.column(name).slice(i, 1).flatten() for name in batch.schema.names if name != "chunk"}
-                get = {name: row[name].to_numpy(zero_copy_only=False) for name in ("n_parts", "parts", "part_links", "links", "docs", "best")}
+                packed = {name: _unpacked(batch.column(name)[i].as_buffer()) for name in ("parts", "part_links", "links")}
+                row = {name: batch.column(name).slice(i, 1).flatten() for name in batch.schema.names if name not in ("chunk", *packed)}
+                get = packed | {name: row[name].to_numpy(zero_copy_only=False) for name in ("n_parts", "docs", "best")}
                 sums = {}
                 for name, values in (("n_best", get["best"]), ("count_sum", get["docs"])):
                     by_part = _sums(values[get["links"]], get["part_links"]) if len(values) else np.zeros(len(get["part_links"]), np.int64)
@@ -225,5 +242,7 @@ def _column(value: object, kind: str) -> pa.Array:
     """One row of a chunk table."""
     if kind == "bigint":
         return pa.array([value], pa.int64())
+    if kind == "binary":
+        return pa.array([_packed(value)], pa.binary())
     values = pa.array(value, {"array<int>": pa.int32(), "array<bigint>": pa.int64()}.get(kind, pa.string()))
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
