@@ -32,12 +32,15 @@ def fits_timestamp(ms: Column | str) -> Column:
     return (F.col(ms) if isinstance(ms, str) else ms).between(-MAX_MS, MAX_MS)
 
 
-def drop_copies(df: DataFrame, key: str, time_col: str = "arrival_ts", delay: str | None = None) -> DataFrame:
+def drop_copies(df: DataFrame, key: str, time_col: str = "arrival_ts", delay: str | None = None,
+                deal_by: list[str] | None = None) -> DataFrame:
     """One row per ``key``, for feeds whose rows with equal ``key`` are copies.
 
     On a table this is a hash ``distinct`` over the (projected) columns:
-    copies are identical, so it keeps exactly one row per key, and the
-    shuffle is on the whole row, which spreads a hot user or ad evenly.  A
+    copies are identical, so it keeps exactly one row per key.  Rows are dealt
+    out by ``deal_by`` (default: the key) and compared only then: few are
+    copies, so a task that compared all rows it reads would fill its memory
+    and drop hardly any.  Later steps keyed by these columns need no shuffle.  A
     stream remembers every key, so a row counts however late it lands.  With
     ``delay``, a watermark on ``time_col`` bounds that state, and rows behind
     it are dropped.
@@ -46,7 +49,9 @@ def drop_copies(df: DataFrame, key: str, time_col: str = "arrival_ts", delay: st
         return df.withWatermark(time_col, delay).dropDuplicatesWithinWatermark([key])
     if df.isStreaming:
         return df.dropDuplicates([key])
-    return df.distinct()
+    # Given a number, Spark doesn't merge partitions, each of which must fit into a task's memory.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, *(deal_by or [key])).distinct()
 
 
 def click_events(feed: DataFrame, keep: list[str] | None = None,
@@ -88,7 +93,9 @@ def click_events(feed: DataFrame, keep: list[str] | None = None,
     out = clicks.select(*[cols[n].alias(n) for n in names])
     # Copies of one message are identical rows, so keeping one per msg_id
     # keeps exactly the delivered clicks.
-    return drop_copies(out, "msg_id") if dedupe else out
+    # They share batch and user too, by which jobs on batches count.
+    deal_by = ["batch_start", "user_id"] if {"batch_start", "user_id"} <= {*names} else None
+    return drop_copies(out, "msg_id", deal_by=deal_by) if dedupe else out
 
 
 def ad_click_line(feed: DataFrame) -> Column:

@@ -47,3 +47,11 @@ def test_flagship_scans_the_feed_once_with_pruned_columns(spark, sf0001, capsys)
 def test_ranking_is_a_partial_group_limit(spark, sf0001, capsys):
     plan = _plan(importlib.import_module("adpulse.plans.ad_reports").top_ads_by_province(spark, sf0001), capsys)
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@pytest.mark.parametrize("name", ["top_ads_excluding_heavy"])
+def test_copies_are_compared_after_the_shuffle(spark, sf0001, capsys, name):
+    capsys.readouterr()
+    getattr(ad_reports, name)(spark, sf0001).explain()
+    before_shuffle = capsys.readouterr().out.rpartition("Exchange")[2]
+    assert "FileScan" in before_shuffle and "Aggregate" not in before_shuffle
