@@ -49,7 +49,7 @@ def test_ranking_is_a_partial_group_limit(spark, sf0001, capsys):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-@pytest.mark.parametrize("name", ["top_ads_excluding_heavy"])
+@pytest.mark.parametrize("name", ["top_ads_excluding_heavy", "shared_ips"])
 def test_copies_are_compared_after_the_shuffle(spark, sf0001, capsys, name):
     capsys.readouterr()
     getattr(ad_reports, name)(spark, sf0001).explain()
