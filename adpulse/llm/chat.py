@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adpulse.llm.shared import stored
+from adpulse.session import stored
 
 START, END = "<|im_start|>", "<|im_end|>\n"
 

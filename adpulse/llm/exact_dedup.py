@@ -19,7 +19,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.shared import ascii_lower, given_id, keyed, raw_texts, stored
+from adpulse.llm.shared import ascii_lower, given_id, keyed, raw_texts
+from adpulse.session import stored
 
 SPARE_BITS = 8  # a fingerprint meets a different text's with a chance of 1 in 256
 

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adpulse.llm.shared import stored
+from adpulse.session import stored
 
 UNKNOWN = "und"
 LETTERS = re.compile(r"[^\W\d_]+")

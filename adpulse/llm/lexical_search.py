@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adpulse.llm.shared import given_id, keyed, raw_texts, stored
+from adpulse.llm.shared import given_id, keyed, raw_texts
+from adpulse.session import stored
 
 # A term is a run of ASCII letters, digits and non-ASCII characters; A-Z count as a-z.
 TERM_BYTES = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()

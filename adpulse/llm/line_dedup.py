@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from adpulse.llm import cuckoo
-from adpulse.llm.shared import given_id, keyed, raw_texts, scratch_folder, stored
+from adpulse.llm.shared import given_id, keyed, raw_texts
+from adpulse.session import scratch_folder, stored
 
 SPACE = b" \t\n\v\f\r"
 BROADCAST_BYTES = 64 << 20

@@ -13,7 +13,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.shared import NO_ID, WORD, given_id, running_totals, stored
+from adpulse.llm.shared import NO_ID, WORD, given_id, running_totals
+from adpulse.session import stored
 
 Schedule = Sequence[tuple[float, float]]
 

@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from adpulse.llm.shared import given_id, keyed, raw_texts, stored
+from adpulse.llm.shared import given_id, keyed, raw_texts
+from adpulse.session import stored
 
 SEGMENT_BITS = 16
 SEED = 42

@@ -29,7 +29,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adpulse.llm.shared import given_id, keyed, raw_texts, stored
+from adpulse.llm.shared import given_id, keyed, raw_texts
+from adpulse.session import stored
 
 CHUNK_BYTES = 1 << 20
 # Readers and writers hold all chunks of a file at once.

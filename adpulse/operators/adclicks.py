@@ -31,12 +31,21 @@ def click_counts(clicks: DataFrame, batch_col: str | None = "batch_start") -> Da
     return clicks.groupBy(*keys).agg(F.count(F.lit(1)).alias("clicks"))
 
 
-def drop_bursts(counts: DataFrame, max_clicks: int = 1) -> DataFrame:
+def with_key_clicks(rows: DataFrame, clicks: Column) -> DataFrame:
+    """Add ``key_clicks``, the ``clicks`` of each row's batch and click key.
+
+    Needs no shuffle after :func:`adpulse.sources.feeds.click_events`, which
+    deals out clicks by batch and user.
+    """
+    return rows.withColumn("key_clicks", F.sum(clicks).over(Window.partitionBy("batch_start", *CLICK_KEY)))
+
+
+def drop_bursts(counts: DataFrame, max_clicks: int = 1, clicks: str = "clicks") -> DataFrame:
     """Remove every per-batch key with more than ``max_clicks`` clicks.
 
     The whole key goes; this is not de-duplication.
     """
-    return counts.where(F.col("clicks") <= max_clicks)
+    return counts.where(F.col(clicks) <= max_clicks)
 
 
 def daily_ad_counts(clicks_or_counts: DataFrame, value: str | None = None) -> DataFrame:

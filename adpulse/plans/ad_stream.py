@@ -16,7 +16,7 @@ from adpulse.operators import adclicks as ads
 from adpulse.operators import click_forecast as forecast
 from adpulse.operators import click_limit
 from adpulse.plans.ad_reports import CLICKS_CTE as _CLICKS_CTE
-from adpulse.session import scratch_path
+from adpulse.session import scratch_path, stored
 from adpulse.sources.feeds import CLICK_KEY, click_events
 from adpulse.sources.tables import load_table
 from adpulse.streaming import ad_pipeline as pipe
@@ -44,24 +44,20 @@ def stream_rejected_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     ``burst``: the click's per-batch key had more than the allowed clicks.
     """
     columns = ["msg_id", "batch_start", *CLICK_KEY]
-    clicks = pipe.checkpointed(click_events(load_table(spark, base_dir, "ad_click_feed"), keep=columns, with_batch=True))
-    stored = load_table(spark, base_dir, "ad_blocklist").select("user_id").distinct()
-    added = pipe.first_offending_batch(_valid_counts(clicks, stored), load_table(spark, base_dir, "ad_click_ledger"))
-    tagged = clicks.join(stored.withColumn("stored", F.lit(True)), on="user_id", how="left").join(added, on="user_id", how="left")
-    listed = F.coalesce(F.col("stored"), F.lit(False)) | F.coalesce(F.col("batch_start") > F.col("added_batch"), F.lit(False))
-    out = tagged.withColumn("is_listed", listed)
-    open_rows = out.where(~F.col("is_listed"))
-    # Burst keys come from a map-side combined count joined back on the key,
-    # so a hot key's rows can be split across tasks by the skew-join rule.
-    keys = ["batch_start", *CLICK_KEY]
-    burst_keys = (
-        open_rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("key_clicks"))
-        .where(F.col("key_clicks") > pipe.MAX_CLICKS).select(*keys)
-    )
-    bursts = open_rows.join(burst_keys, on=keys, how="left_semi").select(
-        "msg_id", "batch_start", "user_id", F.lit("burst").alias("reason"))
-    banned = out.where(F.col("is_listed")).select("msg_id", "batch_start", "user_id", F.lit("listed").alias("reason"))
-    return banned.unionByName(bursts)
+    def keep(df: DataFrame) -> DataFrame:
+        return stored(df, "judged-clicks")
+
+    clicks = click_events(load_table(spark, base_dir, "ad_click_feed"), keep=columns, with_batch=True)
+    # A user is listed for whole batches, so a key's clicks are counted once, whoever is listed.
+    clicks = keep(ads.with_key_clicks(clicks, F.lit(1)).select(
+        "msg_id", "batch_start", "user_id", "click_date", "ad_id", "key_clicks", F.lit(1).alias("clicks")))
+    blocklist, ledger = load_table(spark, base_dir, "ad_blocklist"), load_table(spark, base_dir, "ad_click_ledger")
+    valid = ads.drop_bursts(ads.exclude_listed(clicks, blocklist), pipe.MAX_CLICKS, "key_clicks")
+    added = keep(pipe.first_offending_batch(pipe.exceeding(valid, ledger, pipe.THRESHOLD, keep), ledger))
+    banned = F.col("listed") | F.coalesce(F.col("batch_start") > F.col("added_batch"), F.lit(False))
+    reason = F.when(banned, "listed").when(F.col("key_clicks") > pipe.MAX_CLICKS, "burst")
+    return ads.flag_listed(clicks, blocklist).join(added, on="user_id", how="left").select(
+        "msg_id", "batch_start", "user_id", reason.alias("reason")).where("reason IS NOT NULL")
 
 
 def _running_totals(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -134,6 +134,19 @@ def first_offending_batch(valid_counts: DataFrame, ledger: DataFrame,
     )
 
 
+def exceeding(valid_counts: DataFrame, ledger: DataFrame, threshold: int, materialize) -> DataFrame:
+    """The counts of each (user, date, ad) whose ledger total exceeds ``threshold`` in the end.
+
+    Only these can do so after some batch.  They are few, so that
+    :func:`first_offending_batch` needn't sort all clicks.  ``valid_counts``
+    is read twice.
+    """
+    keys = ["user_id", "click_date", "ad_id"]
+    both = merge.union_all(valid_counts.select(*keys, "clicks"), ledger.select(*keys, "clicks"))
+    over = both.groupBy(*keys).agg(F.sum("clicks").alias("total")).where(F.col("total") > threshold)
+    return valid_counts.join(materialize(over.select(*keys)), on=keys, how="left_semi")
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the cluster's checkpoint folder (lineage cut)."""
     from adpulse.session import checkpoint_dir

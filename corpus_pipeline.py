@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.llm import decontamination, language, mixing, sharding, simhash
-from adpulse.llm.shared import stored
+from adpulse.session import stored
 from adpulse.sources.tables import load_table
 
 SHARDS = 24

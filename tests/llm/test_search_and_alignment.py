@@ -11,7 +11,8 @@ from collections import Counter
 
 import pytest
 
-from adpulse.llm import lexical_search, repeated_strings, shared, suffix_order, token_alignment
+from adpulse.llm import lexical_search, repeated_strings, suffix_order, token_alignment
+from adpulse.session import stored
 
 # Made-up texts: copies, a very common line, runs of one letter, and odd rows.
 WORDS = ["ta", "Ré", "lo", "mi", "ünd", "KA", "no", "sel", "12", "a-b"]
@@ -104,7 +105,7 @@ def test_alignment_keeps_few_chunks_in_a_file(docs, monkeypatch):
     paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     whole, tables = sorted(token_alignment.align_tokenizers(docs, *paths).collect()), []
     monkeypatch.setattr(token_alignment, "CHUNK_BYTES", 200)
-    monkeypatch.setattr(token_alignment, "stored", lambda *given: tables.append(shared.stored(*given)) or tables[-1])
+    monkeypatch.setattr(token_alignment, "stored", lambda *given: tables.append(stored(*given)) or tables[-1])
     assert sorted(token_alignment.align_tokenizers(docs.coalesce(1), *paths).collect()) == whole
     files = tables[0].groupBy("_metadata.file_path").count().collect()
     assert sum(f["count"] for f in files) > 32 and max(f["count"] for f in files) <= 16

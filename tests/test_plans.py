@@ -55,3 +55,12 @@ def test_copies_are_compared_after_the_shuffle(spark, sf0001, capsys, name):
     getattr(ad_reports, name)(spark, sf0001).explain()
     before_shuffle = capsys.readouterr().out.rpartition("Exchange")[2]
     assert "FileScan" in before_shuffle and "Aggregate" not in before_shuffle
+
+
+@pytest.mark.parametrize("name, shuffles", [("stream_rejected_clicks", 0)])
+def test_replays_shuffle_whole_click_keys_once_after_storing_them(spark, sf0001, capsys, name, shuffles):
+    df = getattr(ad_stream, name)(spark, sf0001)
+    capsys.readouterr()
+    df.explain()
+    lines = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert sum("province" in line for line in lines) == shuffles
