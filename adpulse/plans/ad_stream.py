@@ -28,7 +28,8 @@ def replay(spark: SparkSession, base_dir: str) -> pipe.PipelineState:
         spark, load_table(spark, base_dir, "ad_blocklist"), load_table(spark, base_dir, "ad_click_ledger")
     )
     clicks = click_events(load_table(spark, base_dir, "ad_click_feed"), with_batch=True)
-    return pipe.apply_batches(clicks, state)
+    # Compressed columns take far less disk than checkpointed rows.
+    return pipe.apply_batches(clicks, state, materialize=lambda df: stored(df, "replayed-clicks"))
 
 
 def _valid_counts(clicks: DataFrame, listed: DataFrame) -> DataFrame:

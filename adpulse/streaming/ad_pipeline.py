@@ -164,8 +164,8 @@ def apply_batches(clicks: DataFrame, state: PipelineState, max_clicks: int = MAX
     ``batch_start``.  Returns the state after the last batch.
 
     The clicks that pass the stored blacklist are counted once per
-    (batch, click key, minute) and that table is materialized with
-    ``materialize``; the burst rule, the offender search, the ledger, the
+    (batch, click key, minute), with the clicks of their batch and key beside
+    them, and that table is materialized with ``materialize``; the burst rule, the offender search, the ledger, the
     totals and the trend are all derived from it, so the feed is scanned and
     de-duplicated once however many tables are built.  ``share`` (default:
     none) is applied to the small per-batch totals and ranking that several
@@ -174,13 +174,11 @@ def apply_batches(clicks: DataFrame, state: PipelineState, max_clicks: int = MAX
     share = share or (lambda df: df)
     open_clicks = ads.exclude_listed(clicks, state.listed, "user_id")
     minute_ms = F.col("click_ms") - F.pmod(F.col("click_ms"), F.lit(60_000))
-    grains = materialize(
+    grains = materialize(ads.with_key_clicks(
         open_clicks.groupBy("batch_start", *CLICK_KEY, minute_ms.alias("minute_ms"))
-        .agg(F.count(F.lit(1)).alias("clicks"))
-    )
-    counts = grains.groupBy("batch_start", *CLICK_KEY).agg(F.sum("clicks").alias("clicks"))
-    valid = ads.drop_bursts(counts, max_clicks)
-    offenders = materialize(first_offending_batch(valid, state.ledger, threshold))
+        .agg(F.count(F.lit(1)).alias("clicks")), F.col("clicks")))
+    valid = ads.drop_bursts(grains, max_clicks, "key_clicks")
+    offenders = materialize(first_offending_batch(exceeding(valid, state.ledger, threshold, materialize), state.ledger, threshold))
 
     # A row counts when its user was not listed at the start of its batch.
     def still_open(df: DataFrame) -> DataFrame:
@@ -193,7 +191,7 @@ def apply_batches(clicks: DataFrame, state: PipelineState, max_clicks: int = MAX
     passing = still_open(grains)
 
     ledger_increments = counted.groupBy(*CLICK_KEY).agg(F.sum("clicks").cast("long").alias("clicks"))
-    ledger = merge.accumulate(state.ledger, ledger_increments, CLICK_KEY)
+    ledger = merge.accumulate(state.ledger, counted, CLICK_KEY)
     # The batch's totals feed the totals, the touched groups and the ranking;
     # they are small (one row per key the batch touched) and computed once.
     fresh_totals = share(passing.groupBy(*TOTALS_KEY).agg(F.sum("clicks").alias("clicks")))
