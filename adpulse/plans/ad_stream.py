@@ -44,10 +44,10 @@ def stream_rejected_clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     the stored list, or added by the stream in an earlier batch).
     ``burst``: the click's per-batch key had more than the allowed clicks.
     """
-    columns = ["msg_id", "batch_start", *CLICK_KEY]
     def keep(df: DataFrame) -> DataFrame:
         return stored(df, "judged-clicks")
 
+    columns = ["msg_id", "batch_start", *CLICK_KEY]
     clicks = click_events(load_table(spark, base_dir, "ad_click_feed"), keep=columns, with_batch=True)
     # A user is listed for whole batches, so a key's clicks are counted once, whoever is listed.
     clicks = keep(ads.with_key_clicks(clicks, F.lit(1)).select(
@@ -105,10 +105,9 @@ def stream_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 def ad_billing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clicks to bill per day and ad: the final ledger without users who were blacklisted at any time."""
     state = replay(spark, base_dir)
-    per_user = state.ledger.groupBy("click_date", "ad_id", "user_id").agg(F.sum("clicks").alias("clicks"))
     accepted = F.sum("clicks")
     refunded = F.sum(F.when(F.col("listed"), F.col("clicks")).otherwise(0))
-    return ads.flag_listed(per_user, state.listed).groupBy("click_date", "ad_id").agg(
+    return ads.flag_listed(state.ledger, state.listed).groupBy("click_date", "ad_id").agg(
         accepted.alias("accepted"), refunded.alias("refunded"), (accepted - refunded).alias("billable"))
 
 

@@ -57,7 +57,7 @@ def test_copies_are_compared_after_the_shuffle(spark, sf0001, capsys, name):
     assert "FileScan" in before_shuffle and "Aggregate" not in before_shuffle
 
 
-@pytest.mark.parametrize("name, shuffles", [("stream_rejected_clicks", 0), ("stream_ledger", 1)])
+@pytest.mark.parametrize("name, shuffles", [("stream_rejected_clicks", 0), ("stream_ledger", 1), ("ad_billing", 1)])
 def test_replays_shuffle_whole_click_keys_once_after_storing_them(spark, sf0001, capsys, name, shuffles):
     df = getattr(ad_stream, name)(spark, sf0001)
     capsys.readouterr()
