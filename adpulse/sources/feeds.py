@@ -23,6 +23,9 @@ BATCH_SECONDS = 10
 # forget messages after this delay; all others remember every message.
 BATCH_DEDUPE_DELAY = "1 minute"
 
+# Rows of a table that one task compares to find copies: a few hundred MB of memory.
+ROWS_PER_TASK = 500_000
+
 # The largest distance from 1970 that a timestamp (in microseconds) can hold.
 MAX_MS = (2**63 - 1) // 1000
 
@@ -33,15 +36,18 @@ def fits_timestamp(ms: Column | str) -> Column:
 
 
 def drop_copies(df: DataFrame, key: str, time_col: str = "arrival_ts", delay: str | None = None,
-                deal_by: list[str] | None = None) -> DataFrame:
+                deal_by: list[str] | None = None, rows: int = 0) -> DataFrame:
     """One row per ``key``, for feeds whose rows with equal ``key`` are copies.
 
     On a table this is a hash ``distinct`` over the (projected) columns:
     copies are identical, so it keeps exactly one row per key.  Rows are dealt
     out by ``deal_by`` (default: the key) and compared only then: few are
     copies, so a task that compared all rows it reads would fill its memory
-    and drop hardly any.  Later steps keyed by these columns need no shuffle.  A
-    stream remembers every key, so a row counts however late it lands.  With
+    and drop hardly any.  Later steps keyed by these columns need no shuffle.
+    ``rows``, the size of a large table, adds tasks so that none compares more
+    than about ``ROWS_PER_TASK``.
+
+    A stream remembers every key, so a row counts however late it lands.  With
     ``delay``, a watermark on ``time_col`` bounds that state, and rows behind
     it are dropped.
     """
@@ -50,12 +56,12 @@ def drop_copies(df: DataFrame, key: str, time_col: str = "arrival_ts", delay: st
     if df.isStreaming:
         return df.dropDuplicates([key])
     # Given a number, Spark doesn't merge partitions, each of which must fit into a task's memory.
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_TASK))
     return df.repartition(parts, *(deal_by or [key])).distinct()
 
 
 def click_events(feed: DataFrame, keep: list[str] | None = None,
-                 with_batch: bool = False, dedupe: bool = True) -> DataFrame:
+                 with_batch: bool = False, dedupe: bool = True, micro_batch: bool = False) -> DataFrame:
     """Valid clicks of the ad-click feed, one per message id.
 
     A click needs all of click_ms, ip, user_id, ad_id, province and city, and
@@ -63,7 +69,9 @@ def click_events(feed: DataFrame, keep: list[str] | None = None,
     text is kept exactly as received.  ``ts`` is the click instant and
     ``click_date`` its UTC date.  ``with_batch`` adds ``batch_start``, the
     10-second arrival interval the record was delivered in.  ``keep`` limits
-    the output columns so the scan reads only what a job needs.
+    the output columns so the scan reads only what a job needs.  A table's
+    rows are counted first, which for Parquet reads only the file footers, to
+    drop copies in enough tasks; a ``micro_batch`` is small and not counted.
     """
     cond = None
     for c in CLICK_FIELDS:
@@ -95,7 +103,10 @@ def click_events(feed: DataFrame, keep: list[str] | None = None,
     # keeps exactly the delivered clicks.
     # They share batch and user too, by which jobs on batches count.
     deal_by = ["batch_start", "user_id"] if {"batch_start", "user_id"} <= {*names} else None
-    return drop_copies(out, "msg_id", deal_by=deal_by) if dedupe else out
+    if not dedupe:
+        return out
+    rows = 0 if feed.isStreaming or micro_batch else feed.count()
+    return drop_copies(out, "msg_id", deal_by=deal_by, rows=rows)
 
 
 def ad_click_line(feed: DataFrame) -> Column:
@@ -231,4 +242,4 @@ def parse_user_log(lines: DataFrame, value_col: str = "value",
 
 def distinct_log_lines(log: DataFrame, delay: str | None = None) -> DataFrame:
     """One row per log offset: redeliveries are identical copies."""
-    return drop_copies(log, "log_offset", delay=delay)
+    return drop_copies(log, "log_offset", delay=delay, rows=0 if log.isStreaming else log.count())

@@ -298,7 +298,7 @@ def finished_batches(feed: DataFrame, waiting: DataFrame | None, persist) -> tup
     rows = feed.select(*FEED_COLUMNS)
     if waiting is not None:
         rows = merge.union_all(waiting.select(*FEED_COLUMNS), rows)
-    clicks = persist(click_events(rows, with_batch=True))
+    clicks = persist(click_events(rows, with_batch=True, micro_batch=True))
     started = F.unix_micros("batch_start")
     newest = clicks.agg(F.max(started)).first()[0]
     return clicks.where(started < F.lit(newest)), clicks.where(started == F.lit(newest)).select(*FEED_COLUMNS)
@@ -429,7 +429,8 @@ def process_micro_batch(feed_batch: DataFrame, batch_id: int, store, fallback: P
 
     try:
         received = persist(feed_batch.select(*FEED_COLUMNS))
-        clicks = ads.exclude_listed(click_events(received, with_batch=True), fallback.listed if first else store.read("listed"), "user_id")
+        clicks = ads.exclude_listed(click_events(received, with_batch=True, micro_batch=True),
+                                    fallback.listed if first else store.read("listed"), "user_id")
         minute_ms = F.col("click_ms") - F.pmod(F.col("click_ms"), F.lit(60_000))
         # Checkpoints keep the plans short.  Cached tables that build on each other
         # are replanned with all they build on, which takes longer than the work itself.
@@ -528,7 +529,7 @@ def current_jdbc_state(spark: SparkSession, url: str, names: JdbcTables | None =
     from adpulse.sources.connectors import read_jdbc
 
     names = names or JdbcTables()
-    waiting = click_events(read_jdbc(spark, url, names.waiting, properties), with_batch=True)
+    waiting = click_events(read_jdbc(spark, url, names.waiting, properties), with_batch=True, micro_batch=True)
     return apply_batches(waiting, load_jdbc_state(spark, url, names, properties), max_clicks, threshold, n)
 
 

@@ -175,7 +175,8 @@ MINUTE_KEY = ["window_start", "window_end", "ad_id"]
 def _minutes(feed: DataFrame, delay_ms: int, prior_max_ms: int | None) -> DataFrame:
     from adpulse.plans.click_streams import watermarked_minutes
 
-    clicks = click_events(feed, keep=["click_ms", "ts", "ad_id", "batch_start", "arrival_ts"], with_batch=True)
+    clicks = click_events(feed, keep=["click_ms", "ts", "ad_id", "batch_start", "arrival_ts"],
+                          with_batch=True, micro_batch=True)
     return watermarked_minutes(clicks, delay_ms, prior_max_ms)
 
 

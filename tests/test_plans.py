@@ -1,10 +1,12 @@
 """Plan shapes that keep the jobs scalable, read from ``explain`` output."""
 
 import importlib
+import re
 
 import pytest
 
 from adpulse.plans import ad_reports, ad_stream, click_streams, graph_grid_clusters, log_reports, visit_reports
+from adpulse.sources.feeds import click_events, distinct_log_lines
 
 JOBS = [
     (ad_reports, ["click_counts", "drop_bursts", "heavy_clickers", "exclude_listed_clicks", "flag_listed_clicks",
@@ -57,6 +59,18 @@ def test_copies_are_compared_after_the_shuffle(spark, sf0001, capsys, name):
     assert "FileScan" in before_shuffle and "Aggregate" not in before_shuffle
 
 
+def test_large_feeds_are_compared_in_more_tasks(spark, capsys):
+    rows = 5_000_000
+    feed = spark.range(rows).selectExpr("id AS msg_id", "id AS click_ms", "'ip' AS ip", "id AS user_id", "1 AS ad_id",
+                                        "'p' AS province", "'c' AS city")
+    log = spark.range(rows).selectExpr("id AS log_offset", "'' AS value")
+    for df in (click_events(feed, keep=["click_date", "ip", "user_id"]), distinct_log_lines(log)):
+        capsys.readouterr()
+        df.explain()
+        tasks = int(re.search(r"hashpartitioning\(\w+#\d+L, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)[1])
+        assert rows / tasks <= 500_000
+
+
 @pytest.mark.parametrize("name, shuffles", [("stream_rejected_clicks", 0), ("stream_ledger", 1), ("ad_billing", 1)])
 def test_replays_shuffle_whole_click_keys_once_after_storing_them(spark, sf0001, capsys, name, shuffles):
     df = getattr(ad_stream, name)(spark, sf0001)
