Ad registrations: shuffle each click twice instead of six times

Symptom: ad_registrations wrote and read 490 MB of shuffle data for 0.10 GB of clicks and log lines.
Evidence: the clicks were read and cleared of copies three times (82 MB each), then shuffled by user and day twice (113 and 77 MB), once for the clicks of a registration's day and once for the last click of each day, and both were joined again.
Fix: one pass over each user's day finds the click before each registration and the last click of the day; registrations then go on as counts per user, day and ad. The clicks per ad are counted from the shuffle that drops copies.
Effect: at 1 GB of input CPU 889 -> 587 s, shuffle 5.36 -> 2.12 GB, spill 0.00 -> 0.00 GB, read 1.70 -> 0.61 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 345 -> 453 MB; at 6 GB of input CPU 3462 -> 1977 s, shuffle 32.76 -> 13.11 GB, spill 0.10 -> 0.07 GB, read 10.20 -> 3.66 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 848 -> 797 MB; with hot keys, at 1 GB of input CPU 865 -> 482 s, shuffle 5.10 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 0.60 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 345 -> 470 MB.

@@ -27,24 +27,31 @@ def channel_conversion(spark: SparkSession, base_dir: str) -> DataFrame:
 def ad_registrations(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per ad, its clicks and the registrations of users whose latest click before was on it.
 
-    Clicks and registrations meet by user and day; only the last click of each
-    day is carried on to later days.  A user with very many clicks is thus
-    spread over as many tasks as there are days.
+    Clicks and registrations meet by user and day, so a user with very many
+    clicks is spread over as many tasks as there are days.  Only the last
+    click of each day is carried on to later days, and registrations go on as
+    counts per user, day and ad.
     """
     clicks = click_events(load_table(spark, base_dir, "ad_click_feed"), keep=["ts", "user_id", "ad_id"])
-    day, click = F.to_date("ts").alias("day"), F.struct("ts", "msg_id", "ad_id")
     signed = filter_action(log_reports.parse_user_log(spark, base_dir), "register")
-    events = clicks.select("user_id", day, "ts", click.alias("click"), F.lit(None).cast("long").alias("log_offset")).unionByName(
-        signed.select("user_id", day, "ts", F.lit(None).cast("struct<ts: timestamp, msg_id: bigint, ad_id: int>").alias("click"), "log_offset"))
+    # Clicks always have an ad, so the events without one are registrations.  Spark renames the columns of
+    # a union's first table; clicks come second, so that their count below reads the same shuffle.
+    events = signed.select("user_id", "ts").unionByName(clicks, allowMissingColumns=True).withColumn("day", F.to_date("ts"))
+    registration = F.col("ad_id").isNull()
 
-    past_days = Window.partitionBy("user_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = events.groupBy("user_id", "day").agg(F.max("click").alias("last")).withColumn("earlier", F.max("last").over(past_days))
     # A click at the instant of a registration counts as before it.
-    so_far = Window.partitionBy("user_id", "day").orderBy("ts").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    credited = events.withColumn("same_day", F.max("click").over(so_far)).where("log_offset IS NOT NULL").join(
-        days.select("user_id", "day", "earlier"), ["user_id", "day"]).select(
-        F.coalesce("same_day", "earlier")["ad_id"].alias("ad_id"), "user_id")
-    earned = credited.groupBy("ad_id").agg(F.count("*").alias("registrations"), F.count_distinct("user_id").alias("users"))
+    in_day = Window.partitionBy("user_id", "day").orderBy("ts", registration, "msg_id", "ad_id")
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = events.select(
+        "user_id", "day", registration.alias("registration"), F.last("ad_id", ignorenulls=True).over(so_far).alias("clicked"),
+        F.lead("ts").over(in_day).isNull().alias("ends_day")).where("registration OR ends_day").groupBy(
+        "user_id", "day", "clicked").agg(F.count_if("registration").alias("registrations"), F.bool_or("ends_day").alias("ends_day"))
+
+    # Registrations before the first click of their day come first in it, and see earlier days only.
+    past = Window.partitionBy("user_id").orderBy("day", F.asc_nulls_first("clicked")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    earlier = F.last(F.when(F.col("ends_day"), F.col("clicked")), ignorenulls=True).over(past)
+    credited = days.select("user_id", "registrations", F.coalesce("clicked", earlier).alias("ad_id")).where("registrations > 0")
+    earned = credited.groupBy("ad_id").agg(F.sum("registrations").alias("registrations"), F.count_distinct("user_id").alias("users"))
     return clicks.groupBy("ad_id").agg(F.count("*").alias("clicks")).join(earned, "ad_id", "left").fillna(0, ["registrations", "users"])
 
 

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from adpulse.plans import ad_reports, ad_stream, click_streams, graph_grid_clusters, log_reports, visit_reports
+from adpulse.plans import ad_reports, ad_stream, audience_reports, click_streams, graph_grid_clusters, log_reports, visit_reports
 from adpulse.sources.feeds import click_events, distinct_log_lines
 
 JOBS = [
@@ -46,6 +46,17 @@ def test_flagship_scans_the_feed_once_with_pruned_columns(spark, sf0001, capsys)
     assert "WindowGroupLimit" in plan
 
 
+def test_registrations_shuffle_each_click_once_to_drop_copies_and_once_by_user_and_day(spark, sf0001, capsys):
+    df = audience_reports.ad_registrations(spark, sf0001)
+    df.collect()
+    capsys.readouterr()
+    df.explain()
+    final = capsys.readouterr().out.partition("Initial Plan")[0]
+    shuffles = [line for line in final.splitlines() if "Exchange hashpartitioning" in line and "Reused" not in line]
+    assert sum("(msg_id" in line for line in shuffles) == 1
+    assert sum("(user_id" in line and "day" in line for line in shuffles) == 1
+
+
 def test_ranking_is_a_partial_group_limit(spark, sf0001, capsys):
     plan = _plan(importlib.import_module("adpulse.plans.ad_reports").top_ads_by_province(spark, sf0001), capsys)
     assert "WindowGroupLimit" in plan and "Partial" in plan

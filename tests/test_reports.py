@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from adpulse.operators import click_forecast
-from adpulse.plans import ad_stream, site_reports
+from adpulse.plans import ad_stream, audience_reports, site_reports
 from adpulse.sinks.store import TableStore
 from adpulse.streaming import ad_pipeline as pipe
 from adpulse.streaming import jobs
@@ -46,6 +46,21 @@ def test_user_retention_counts_each_user_once_a_day(spark, workdir):
     assert rows == {("2026-03-02", 0): (2, 2, 1.0), ("2026-03-02", 2): (2, 1, 0.5), ("2026-03-04", 0): (1, 1, 1.0)}
 
 
+def test_registrations_go_to_the_last_click_before(spark, workdir):
+    _log(spark, workdir, [
+        (1, 10, 1, "register"), (1, 10, 1, "register"),  # at the instant of two clicks: the larger message id
+        (1, 2890, 1, "register"),                        # two days later, before that day's first click
+        (1, 2900, 1, "register"), (1, 5800, 1, "register"),
+        (2, 5, 1, "register"),                           # before the user's only click
+        (2, 1500, 1, "register"), (3, 5, 1, "register"), (2, 1501, 1, "Register")])
+    minutes = [(1, 10, 1, 7), (2, 10, 1, 8), (2, 10, 1, 8), (3, 9, 1, 9), (4, 11, 1, 9), (5, 2895, 1, 7), (6, 6, 2, 7)]
+    rows = [_click(msg, FIRST_DAY + minute * 60_000, user, ad) for msg, minute, user, ad in minutes]
+    rows.append(_click(9, FIRST_DAY + 2889 * 60_000, 1, None))
+    spark.createDataFrame(rows, FEED).write.parquet(f"{workdir}/ad_click_feed.parquet")
+    found = {r.ad_id: tuple(r)[1:] for r in audience_reports.ad_registrations(spark, workdir).collect()}
+    assert found == {7: (3, 3, 2), 8: (1, 2, 1), 9: (2, 1, 1)}
+
+
 def test_forecast_uses_mornings_only_and_scores_streams_alike(spark, workdir):
     hour = DAY_MS // 24
     rows = []
