Decontamination: match words by a table of characters, not by ranges

Symptom: op3_decontaminate took 784 CPU seconds for each GB of documents.
Evidence: the pattern for words named its separators as ranges, which Java tests one after another for every character. Over the 0.1 GB table, counting words alone took 137 CPU seconds with ranges and 17 with the same characters listed singly; each text is matched twice, to count its words and to find passages.
Fix: one pattern lists each separator on its own, so Java looks characters up in a table. The words found are the same.
Effect: at 0.6 GB of input CPU 767 -> 461 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 35 -> 26 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 6532 -> 3269 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 86 -> 74 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 324 -> 247 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 1 -> 1 MB.

@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 from adpulse.llm.shared import ascii_lower, given_id, keyed
 from adpulse.session import stored
 
-LOWER_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-ANY_CASE_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java looks up characters listed one by one in a table, but tests ranges one after another for each character.
+WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 PLACE_BITS = 31  # a text has fewer words than bytes, and those fit into 31 bits
 BROADCAST_WINDOWS = 500_000  # about 100 MB
 
 
 def words_of(text: Column) -> Column:
     """Lower-cased words of letters and digits; none for a null text."""
-    return F.coalesce(F.regexp_extract_all(ascii_lower(text), F.lit(LOWER_WORD), 0), F.array().cast("array<string>"))
+    return F.coalesce(F.regexp_extract_all(ascii_lower(text), F.lit(WORD), 0), F.array().cast("array<string>"))
 
 
 def _groups(words: Column, length: int) -> Column:
@@ -93,7 +93,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, group
         hits = found if hits is None else hits.unionByName(found)
 
     counts = keyed(docs).select("doc_id", F.coalesce(
-        F.regexp_count("text", F.lit(ANY_CASE_WORD)), F.lit(0)).cast("long").alias("n_words"))
+        F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
     if hits is None:
         return counts.select(given_id(), "n_words", F.lit(0).cast("long").alias("n_hit"), F.array().cast("array<string>").alias("item_ids"))
     # Both sets are bounded by the length of the document and of the benchmark.

@@ -147,6 +147,14 @@ def test_contamination(spark, docs, nothing, texts):
     assert {r.n_hit for r in decontamination.contamination(docs, benchmark.limit(0)).collect()} == {0}
 
 
+def test_words_are_cut_at_single_characters_without_ranges(spark):
+    separators = [chr(code) for code in range(128) if not chr(code).isalnum()]
+    text = "Aé".join(separators) + "½9😀z\x85"
+    found = spark.createDataFrame([(text,), (None,)], "text string").select(decontamination.words_of(F.col("text")).alias("words")).collect()
+    assert [r.words for r in found] == [["aé"] * (len(separators) - 1) + ["½9😀z\x85"], []]
+    assert "-" not in decontamination.WORD
+
+
 def test_mix_meets_its_targets(docs, nothing, texts):
     rows = mixing.mixing_plan(docs).collect()
     assert {r.doc_id: r["size"] for r in rows} == {i: len((t or "").encode().split()) for i, t in texts.items()}
